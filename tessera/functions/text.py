@@ -96,8 +96,8 @@ def parse_access_log(line: Column) -> dict[str, Column]:
     name, f = regex_cascade(line, [ACCESS_LOG])
     matched = F.coalesce(name.isNotNull(), F.lit(False))
     ip = F.when(f["ip"] != "", f["ip"])
-    status = F.try_cast(f["status"], "int")
-    bytes_ = F.when(f["bytes"].rlike(r"\A\d+\z"), F.try_cast(f["bytes"], "bigint"))
+    status = f["status"].try_cast("int")
+    bytes_ = F.when(f["bytes"].rlike(r"\A\d+\z"), f["bytes"].try_cast("bigint"))
     inner = F.regexp_extract(f["time_text"], r"\A\[(.*)\]\z", 1)
     ts = F.when(matched, F.try_to_timestamp(inner, F.lit(ACCESS_LOG_TIME)))
     return {"matched": matched, "ip": ip, "client": f["client"], "user": f["user"],
@@ -109,5 +109,5 @@ def reading_message(ts: Column, event_no: Column, value: Column) -> Column:
     """``HH:mm:ss.SSS,event_no,value`` with the value truncated toward zero; nulls as empty fields."""
     pieces = [F.date_format(ts, "HH:mm:ss.SSS"),
               event_no.cast("string"),
-              F.try_cast(value, "bigint").cast("string")]
+              value.try_cast("bigint").cast("string")]
     return F.concat_ws(",", *[F.coalesce(p, F.lit("")) for p in pieces])

@@ -37,7 +37,7 @@ def band_join(facts: DataFrame, bands: DataFrame, value: str, lo: str, hi: str,
 def period_bounds(period: str):
     """Start year and two-digit end year of a ``YYYY-YY`` label, as integers."""
     parts = F.split(F.col(period), "-", -1)
-    return (F.try_cast(F.get(parts, 0), "int"), F.try_cast(F.get(parts, 1), "int"))
+    return (F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"))
 
 
 def previous_period_join(df: DataFrame, period: str, values: list[str],

@@ -70,16 +70,16 @@ def densify_series(df: DataFrame, series: str, axis: str, value: str, fill: floa
     of ordinals and resolved with two equi-joins, so no task or driver holds either
     list and no cartesian join is planned.
     """
-    series_ids = global_ordinal(df.select(series).distinct(), [series], "_sid_")
-    point_ids = global_ordinal(df.select(axis).distinct(), [axis], "_pid_")
+    series_ids = global_ordinal(df.select(series).distinct(), [series], "_series_no_")
+    point_ids = global_ordinal(df.select(axis).distinct(), [axis], "_point_no_")
     n_series = series_ids.count()
     n_points = point_ids.count()
     spark = df.sparkSession
     grid = spark.range(n_series * n_points).select(
         F.expr(f"id div {int(n_points)}").alias("_sid_0"),
         (F.col("id") % F.lit(n_points)).alias("_pid_0"))
-    grid = (grid.join(series_ids, grid["_sid_0"] + 1 == series_ids["_sid_"])
-            .join(point_ids, grid["_pid_0"] + 1 == point_ids["_pid_"])
+    grid = (grid.join(series_ids, grid["_sid_0"] + 1 == series_ids["_series_no_"])
+            .join(point_ids, grid["_pid_0"] + 1 == point_ids["_point_no_"])
             .select(series, axis))
     present = df.groupBy(series, axis).agg(F.max(value).alias("_v_"))
     return (grid.join(present, [series, axis], "left")

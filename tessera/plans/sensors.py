@@ -66,24 +66,28 @@ def sensor_foreach_sink(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(READINGS_SCHEMA).parquet(f"{base}/delivered").select(*cols)
 
 
-def sensor_minute_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Records and temperature statistics per broker minute, each window emitted once complete.
+def minute_stats_job(spark: SparkSession, stream: DataFrame, batch: DataFrame, base: str,
+                     stop_after_batches: int | None = None) -> DataFrame:
+    """Run the minute statistics over ``stream``, then close the windows still open at its end.
 
     The stream appends a window once the watermark passes its end.  When the
-    input is finite, the windows still open at its end are closed by one batch
-    query over the input after the last emitted window, so the result holds every
-    window exactly once.
+    input is finite, the windows still open at its end are computed by one batch
+    query over the rows of ``batch`` (the same input) from the end of the last
+    emitted window on, so the result holds every window exactly once.
     """
-    base = job_dir(spark, "minute-stats")
-    run(start_append(readings.minute_stats(_records(spark, root)), f"{base}/out", f"{base}/checkpoint"))
+    run(start_append(readings.minute_stats(stream), f"{base}/out", f"{base}/checkpoint"), stop_after_batches)
     emitted = spark.read.schema(MINUTE_SCHEMA).parquet(f"{base}/out")
     last_end = emitted.agg(F.max("window_end")).first()[0]
-    rest = read_table(spark, root, "sensor_messages")
-    if last_end is not None:
-        rest = rest.where(F.col("timestamp") >= F.lit(last_end))
+    rest = batch if last_end is None else batch.where(F.col("timestamp") >= F.lit(last_end))
     return emitted.unionByName(readings.minute_stats(rest))
 
 
+def sensor_minute_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Records and temperature statistics per broker minute, each window emitted once complete."""
+    return minute_stats_job(spark, _records(spark, root), read_table(spark, root, "sensor_messages"),
+                            job_dir(spark, "minute-stats"))
+
+
 def reading_conform(spark: SparkSession, root: str) -> DataFrame:
     """Parsed reading fields cast by name to the template's types; bad text becomes null."""
     parsed = readings.parse_readings(read_table(spark, root, "sensor_messages"))

@@ -28,12 +28,16 @@ def group_ranks(edges: DataFrame) -> DataFrame:
     return global_ordinal(edges.select("group").distinct(), ["group"], "rank")
 
 
+# Member ids start above every possible group rank, so a component's smallest
+# node is always its smallest-ranked group.
+MEMBER_ID_OFFSET = 1 << 40
+
+
 def node_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dense ids: groups 1..G by rank, members G+1..G+M in string order."""
+    """Dense ids: groups 1..G by rank, members above ``MEMBER_ID_OFFSET`` in string order."""
     ranks = group_ranks(edges)
     members = global_ordinal(edges.select("member").distinct(), ["member"], "member_rank")
-    g = ranks.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    member_ids = members.select("member", (F.col("member_rank") + F.lit(g)).alias("member_id"))
+    member_ids = members.select("member", (F.col("member_rank") + F.lit(MEMBER_ID_OFFSET)).alias("member_id"))
     return ranks, member_ids
 
 
@@ -61,13 +65,13 @@ def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     current = edges.select("hi", "lo").distinct().checkpoint(eager=True)
-    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        nxt_size = nxt.count()
-        changed = nxt_size != size or (
-            nxt.join(current, ["hi", "lo"], "left_anti").limit(1).count() > 0)
-        current, size = nxt, nxt_size
+        # The edge sets are equal when no edge is on one side only.
+        diff = nxt.withColumn("_n_", F.lit(True)).join(
+            current.withColumn("_c_", F.lit(True)), ["hi", "lo"], "full_outer")
+        changed = diff.where(F.col("_n_").isNull() | F.col("_c_").isNull()).limit(1).count() > 0
+        current = nxt
         if not changed:
             return current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
     raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.text import Pattern, regex_cascade
 from tessera.functions.values import null_out_range as mask_range, three_valued
 from tessera.operators.ranking import first_rows, nest_sorted, value_at_depth
+from tessera.operators.udf import map_batches
 from tessera.sources.tables import read_table
 
 GROUP = ["orderuuid", "ordervid", "side"]
@@ -99,18 +98,10 @@ def null_aware_filters(spark: SparkSession, root: str) -> DataFrame:
     return q.select(F.explode("_tags_").alias("filter"), *GROUP, "ap", "bp")
 
 
-def map_quotes(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply a caller's pandas function to each Arrow batch of rows, with a declared output schema."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield fn(batch)
-    return df.mapInPandas(run, schema)
-
-
 def spread_and_mid(batch: pd.DataFrame) -> pd.DataFrame:
     """Example caller function: quoted spread and mid price per quote."""
-    ap = batch["ap"].astype("float64")
-    bp = batch["bp"].astype("float64")
+    ap = batch["ap"].astype("Float64")
+    bp = batch["bp"].astype("Float64")
     return pd.DataFrame({"orderuuid": batch["orderuuid"], "ordervid": batch["ordervid"],
                          "side": batch["side"], "spread": ap - bp, "mid": (ap + bp) / 2.0})
 
@@ -118,7 +109,7 @@ def spread_and_mid(batch: pd.DataFrame) -> pd.DataFrame:
 def quote_map_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Quoted spread and mid price computed by a caller's pandas function over Arrow batches."""
     q = _quotes(spark, root).select(*GROUP, "ap", "bp")
-    return map_quotes(q, spread_and_mid,
+    return map_batches(q, spread_and_mid,
                       "orderuuid string, ordervid string, side string, spread double, mid double")
 
 

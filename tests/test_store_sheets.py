@@ -88,3 +88,28 @@ def test_verify_tables_and_union_many(spark):
     assert union_many([a] * 5).count() == 15
     with pytest.raises(ValueError):
         union_many([])
+
+
+def test_observed_metrics_and_side_records(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.aggregates import observe_metrics, observe_records
+
+    df = spark.createDataFrame([(i, "Rejected" if i % 4 == 0 else "New") for i in range(12)], "id int, t string")
+    observed, obs = observe_metrics(df, "m", {"rows": F.count(F.lit(1)), "twos": F.sum(F.lit(2))})
+    assert observed.count() == 12 and obs.get == {"rows": 12, "twos": 24}
+    passed, side = observe_records(df, "side", ["id"], F.col("t") == "Rejected")
+    assert passed.count() == 12
+    assert side.get["matched"] == 3 and sorted(r.id for r in side.get["records"]) == [0, 4, 8]
+
+
+def test_scalar_udf_and_batches(spark):
+    import pandas as pd
+
+    from tessera.operators.udf import map_batches, scalar_udf
+
+    df = spark.createDataFrame([(1, 2), (3, 4), (None, 1)], "n1 int, n2 int")
+    add = scalar_udf(lambda a, b: a + b, "double")
+    assert [r.s for r in df.select(add("n1", "n2").alias("s")).collect()][:2] == [3.0, 7.0]
+    out = map_batches(df, lambda b: pd.DataFrame({"m": b["n2"] * 2}), "m long")
+    assert sorted(r.m for r in out.collect()) == [2, 4, 8]

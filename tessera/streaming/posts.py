@@ -6,7 +6,7 @@ Each function works on a batch or a streaming DataFrame alike; the jobs in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tessera.functions.text import hashtags, utf16_length, words
 
@@ -54,27 +54,50 @@ def pane_counts(posts: DataFrame, slide_seconds: int = 1, lateness: str = LATENE
 
 
 def windows_from_panes(panes: DataFrame, length_seconds: int = 300, slide_seconds: int = 1,
-                       by: tuple[str, ...] = (), locality_seconds: int = 3600) -> DataFrame:
-    """Sliding-window counts from pane counts: each pane adds its count to every window holding it.
+                       by: tuple[str, ...] = (), bucket_seconds: int = 3600) -> DataFrame:
+    """Sliding-window counts from pane counts, without summing overlapping windows.
 
     Windows of ``length_seconds`` start at every multiple of ``slide_seconds``.
-    Panes are first grouped by tag and by ``locality_seconds`` of time, so the
-    overlapping windows of one tag are summed inside a task before the shuffle,
-    and a tag used by a large share of posts still spreads over many tasks.
+    Per tag, a window's count only changes where a pane enters the window (at the
+    pane's index minus the window length in slides, plus one) or leaves it (one
+    slide after the pane).  A running sum over those change points gives runs of
+    windows with one count each, and every run is exploded straight into its
+    output rows, so the output is never aggregated or shuffled.
+
+    The running sums are taken per tag and time bucket (``bucket_seconds``, at
+    least twice the window length), with the sum of all earlier buckets carried
+    in, so one heavily used tag still spreads over many tasks.
     """
     if length_seconds % slide_seconds:
         raise ValueError("window length must be a whole number of slides")
+    n = length_seconds // slide_seconds
     slide_us = slide_seconds * 1_000_000
-    pane_us = F.unix_micros(F.col("pane_start"))
-    bucket = F.floor(pane_us / F.lit(locality_seconds * 1_000_000))
-    local = panes.repartition(*by, "hashtag", bucket)
-    first = pane_us - F.lit((length_seconds // slide_seconds - 1) * slide_us)
-    starts = local.select(F.explode(F.sequence(first, pane_us, F.lit(slide_us).cast("bigint"))).alias("_ws_"),
-                          *by, "hashtag", "count")
-    counts = starts.groupBy("_ws_", *by, "hashtag").agg(F.sum("count").alias("count"))
-    return counts.select(F.timestamp_micros("_ws_").alias("window_start"),
-                         F.timestamp_micros(F.col("_ws_") + F.lit(length_seconds * 1_000_000)).alias("window_end"),
-                         *by, "hashtag", F.col("count").cast("bigint").alias("count"))
+    width = max(bucket_seconds // slide_seconds, 2 * n)
+    keys = [*by, "hashtag"]
+    pane = F.expr(f"unix_micros(pane_start) div {slide_us}")
+    changes = panes.select(*keys, F.inline(F.array(
+        F.struct((pane - n + 1).alias("e"), F.col("count").alias("d")),
+        F.struct((pane + 1).alias("e"), (-F.col("count")).alias("d")))))
+    changes = (changes.groupBy(*keys, "e").agg(F.sum("d").alias("d"))
+               .withColumn("bucket", F.expr(f"e div {width}")))
+    buckets = changes.groupBy(*keys, "bucket").agg(F.sum("d").alias("bd"), F.min("e").alias("first_e"))
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("carry", F.coalesce(F.sum("bd").over(earlier), F.lit(0)))
+    inside = Window.partitionBy(*keys, "bucket").orderBy("e")
+    runs = (changes.join(buckets.select(*keys, "bucket", "carry"), [*keys, "bucket"])
+            .select(*keys, F.col("e").alias("start"),
+                    F.coalesce(F.lead("e").over(inside), (F.col("bucket") + 1) * width).alias("stop"),
+                    (F.col("carry") + F.sum("d").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+                    .alias("level")))
+    # Windows from a bucket's start up to its first change point keep the carried count.
+    heads = buckets.select(*keys, (F.col("bucket") * width).alias("start"), F.col("first_e").alias("stop"),
+                           F.col("carry").alias("level"))
+    runs = runs.unionByName(heads).where((F.col("level") > 0) & (F.col("stop") > F.col("start")))
+    rows = runs.select(*keys, F.explode(F.sequence("start", F.col("stop") - 1)).alias("_w_"), "level")
+    start_us = F.col("_w_") * F.lit(slide_us)
+    return rows.select(F.timestamp_micros(start_us).alias("window_start"),
+                       F.timestamp_micros(start_us + F.lit(length_seconds * 1_000_000)).alias("window_end"),
+                       *by, "hashtag", F.col("level").cast("bigint").alias("count"))
 
 
 def sliding_hashtag_counts(posts: DataFrame, length_seconds: int = 300, slide_seconds: int = 1,
@@ -85,8 +108,6 @@ def sliding_hashtag_counts(posts: DataFrame, length_seconds: int = 300, slide_se
 
 def top_per_window(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent hashtags per window, ties broken by hashtag (binary order)."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("hashtag").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("window_start", "window_end", "rank", "hashtag", "count"))

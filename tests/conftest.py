@@ -75,7 +75,37 @@ def duck_rows(root, sql):
 
 
 def assert_matches_sql(df, root, sql):
-    cols, want = duck_rows(root, sql)
+    """The query's rows equal the SQL's rows as multisets; DuckDB compares both sides.
+
+    The Spark result is written to Parquet and both sides are compared with
+    EXCEPT ALL, doubles rounded to 6 places.
+    """
+    cols, _ = duck_rows(root, f"SELECT * FROM ({sql}) LIMIT 0")
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
-    got = rows_of(df)
-    assert got == want, f"extra={list((got - want).items())[:3]} missing={list((want - got).items())[:3]}"
+    out = tempfile.mkdtemp(prefix="tessera-result-")
+    df.write.mode("overwrite").parquet(out)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(root):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{root}/{f}')")
+    con.execute(f"CREATE TEMP TABLE want AS {sql}")
+    con.execute(f"CREATE TEMP TABLE got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    types = [r[1] for r in con.execute("DESCRIBE want").fetchall()]
+
+    def norm_sql(table):
+        exprs = []
+        for i, t in enumerate(types):
+            c = f'"{cols[i]}"' if table == "want" else f'"{df.columns[i]}"'
+            if t in ("DOUBLE", "FLOAT") or t.startswith("DECIMAL"):
+                exprs.append(f"round(CAST({c} AS DOUBLE), 6)")
+            elif t.startswith("TIMESTAMP"):
+                exprs.append(f"CAST({c} AS TIMESTAMPTZ)")
+            else:
+                exprs.append(c)
+        return f"SELECT {', '.join(exprs)} FROM {table}"
+
+    extra = con.execute(f"SELECT count(*) FROM ({norm_sql('got')} EXCEPT ALL {norm_sql('want')})").fetchone()[0]
+    missing = con.execute(f"SELECT count(*) FROM ({norm_sql('want')} EXCEPT ALL {norm_sql('got')})").fetchone()[0]
+    sample = con.execute(f"{norm_sql('got')} EXCEPT ALL {norm_sql('want')} LIMIT 3").fetchall() if extra else []
+    assert (extra, missing) == (0, 0), f"extra={extra} missing={missing} e.g. {sample}"

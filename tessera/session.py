@@ -77,3 +77,15 @@ def ensure_local_dir(path: str) -> str:
     plain = local_path(path)
     os.makedirs(plain, exist_ok=True)
     return plain
+
+
+def arrow_filesystem(uri: str):
+    """The Arrow filesystem and path for a local, ``file:`` or remote (``hdfs://``, ``s3://``) URI.
+
+    Used by code running inside tasks that writes files itself.
+    """
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:") or "://" not in uri:
+        return pafs.LocalFileSystem(), local_path(uri)
+    return pafs.FileSystem.from_uri(uri)

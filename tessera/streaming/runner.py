@@ -118,21 +118,12 @@ class PartitionFileWriter:
         import pyarrow as pa
         import pyarrow.parquet as pq
 
-        fs, base = _filesystem(self.out)
+        from tessera.session import arrow_filesystem
+
+        fs, base = arrow_filesystem(self.out)
         folder = f"{base}/epoch={self.epoch_id}"
         fs.create_dir(folder, recursive=True)
         cols = list(zip(*self.rows)) if self.rows else [[] for _ in self.columns]
         table = pa.table({c: pa.array([None if v is None else str(v) for v in vals], pa.string())
                           for c, vals in zip(self.columns, cols)})
         pq.write_table(table, f"{folder}/part-{self.partition_id:05d}.parquet", filesystem=fs)
-
-
-def _filesystem(uri: str):
-    """The Arrow filesystem and path for a local, ``file:`` or remote (``hdfs://``, ``s3://``) URI."""
-    import pyarrow.fs as pafs
-
-    from tessera.session import local_path
-
-    if uri.startswith("file:") or "://" not in uri:
-        return pafs.LocalFileSystem(), local_path(uri)
-    return pafs.FileSystem.from_uri(uri)

@@ -26,9 +26,14 @@ def weblog_parse(spark: SparkSession, root: str, quarantine: str | None = None)
 
 
 def status_hourly(parsed: DataFrame) -> DataFrame:
-    """Hits, bytes and byte-less hits per UTC hour and status, from parsed lines."""
+    """Hits, bytes and byte-less hits per UTC hour and status, from parsed lines.
+
+    Hours are cut on the epoch, so they are UTC hours whatever the session time zone.
+    """
     good = parsed.where(F.col("matched") & F.col("ts").isNotNull())
-    return good.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour_start"), "status").agg(
+    micros = F.unix_micros(F.col("ts"))
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    return good.groupBy(hour.alias("hour_start"), "status").agg(
         F.count(F.lit(1)).alias("hits"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.count_if(F.col("bytes").isNull()).alias("no_bytes"))

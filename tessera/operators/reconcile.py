@@ -272,3 +272,22 @@ def column_mismatch_counts(left: DataFrame, right: DataFrame, spec: ReconSpec) -
                     (F.coalesce(F.col("pairs"), F.lit(0)) - F.coalesce(F.col("equal"), F.lit(0)))
                     .cast("bigint").alias("pairs_differing"),
                     F.coalesce(F.col("null_one_side"), F.lit(0)).cast("bigint").alias("null_one_side")))
+
+
+def key_fanout(left: DataFrame, right: DataFrame, spec: ReconSpec) -> DataFrame:
+    """Keys repeated on either side, with their row counts and the pairs they produce.
+
+    One row per non-null key held by more than one row on some side:
+    ``left_rows``, ``right_rows`` (0 when absent) and ``pairs`` (their product),
+    to size and explain a reconciliation before it runs.
+    """
+    validate(left, right, spec)
+    keys = list(spec.keys)
+    notnull = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    kl = _key_counts(left.where(notnull), keys).withColumnRenamed("_n", "left_rows")
+    kr = _key_counts(right.where(notnull), keys).withColumnRenamed("_n", "right_rows")
+    both = kl.join(kr, keys, "full_outer").select(
+        *keys, F.coalesce("left_rows", F.lit(0)).alias("left_rows"),
+        F.coalesce("right_rows", F.lit(0)).alias("right_rows"))
+    return (both.where((F.col("left_rows") > 1) | (F.col("right_rows") > 1))
+            .withColumn("pairs", F.col("left_rows") * F.col("right_rows")))

@@ -71,6 +71,11 @@ def recon_column_mismatch_counts(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.column_mismatch_counts(*_sides(spark, root), SPEC)
 
 
+def recon_key_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """(name, year) keys repeated in either snapshot, with the pairs each one produces."""
+    return reconcile.key_fanout(*_sides(spark, root), SPEC)
+
+
 def fleet_dedupe_keys(spark: SparkSession, root: str) -> DataFrame:
     """One row per (name, year), the lowest by weight, then the other compared columns."""
     legacy = read_table(spark, root, "fleet_legacy")
@@ -245,3 +250,11 @@ RECON_GENERIC_ENCODE_SQL = (
     + f"\nFROM ({RECON_ONLY_LEFT_SQL})")
 
 RECON_GENERIC_DECODE_SQL = RECON_ONLY_LEFT_SQL
+
+RECON_KEY_FANOUT_SQL = """
+WITH l AS (SELECT name, year, count(*) AS n FROM fleet_legacy WHERE name IS NOT NULL AND year IS NOT NULL GROUP BY ALL),
+r AS (SELECT name, year, count(*) AS n FROM fleet_mart WHERE name IS NOT NULL AND year IS NOT NULL GROUP BY ALL),
+b AS (SELECT coalesce(l.name, r.name) AS name, coalesce(l.year, r.year) AS year, coalesce(l.n, 0) AS left_rows,
+             coalesce(r.n, 0) AS right_rows FROM l FULL OUTER JOIN r ON l.name = r.name AND l.year = r.year)
+SELECT name, year, left_rows, right_rows, left_rows * right_rows AS pairs FROM b WHERE left_rows > 1 OR right_rows > 1
+"""

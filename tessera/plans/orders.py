@@ -27,6 +27,17 @@ def order_lifecycle_durations(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle(cmds, "id", "system_create_ts", "command_type", "Amend")
 
 
+def order_final_states(spark: SparkSession, root: str) -> DataFrame:
+    """How many orders ended in each final command, and their mean lifetime in seconds.
+
+    An order's final command is its last one by time (ties: the larger command
+    text); orders without a timed command are not counted.
+    """
+    lives = order_lifecycle_durations(spark, root)
+    return lives.groupBy(F.col("last_command")).agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("lifetime_seconds").alias("mean_lifetime_seconds"))
+
+
 def order_commands_observed(spark: SparkSession, root: str) -> DataFrame:
     """Order commands written through unchanged while row count, null times, a long sum and
     the id total are observed; the metrics are logged once the write completes."""
@@ -117,3 +128,8 @@ p AS (SELECT o_orderpriority, y, (y + 1) % 100 AS e, printf('%d-%02d', y, (y + 1
 SELECT c.o_orderpriority, c.duration, c.volume, p.duration AS duration_prev, p.volume AS volume_prev
 FROM p c JOIN p ON c.o_orderpriority = p.o_orderpriority AND c.y = p.y + 1 AND c.e = p.e + 1
 """
+
+ORDER_FINAL_STATES_SQL = f"""
+SELECT last_command, count(*) AS orders, avg(lifetime_seconds) AS mean_lifetime_seconds
+FROM ({ORDER_LIFECYCLE_DURATIONS_SQL}) GROUP BY last_command
+"""

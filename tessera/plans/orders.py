@@ -50,7 +50,10 @@ def order_commands_observed(spark: SparkSession, root: str) -> DataFrame:
     })
     out = job_dir(spark, "order-commands")
     observed.write.mode("overwrite").parquet(out)
-    log.info("order_commands metrics: %s", observation.get)
+    metrics = observation.get
+    log.info("order_commands metrics: %s", metrics)
+    spark.createDataFrame([metrics], "rows bigint, null_times bigint, twos bigint, id_sum bigint") \
+        .write.mode("overwrite").parquet(f"{out}_metrics")
     return spark.read.parquet(out)
 
 

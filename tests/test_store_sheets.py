@@ -113,3 +113,29 @@ def test_scalar_udf_and_batches(spark):
     assert [r.s for r in df.select(add("n1", "n2").alias("s")).collect()][:2] == [3.0, 7.0]
     out = map_batches(df, lambda b: pd.DataFrame({"m": b["n2"] * 2}), "m long")
     assert sorted(r.m for r in out.collect()) == [2, 4, 8]
+
+
+def test_typed_tables_per_sheet_name(spark):
+    cells = spark.createDataFrame(CELLS, "book string, sheet string, row_no int, col_no int, kind string, text string")
+    tables = sheets.typed_tables(cells)
+    assert set(tables) == {"roster", "execute"}
+    roster = tables["roster"]
+    assert roster.columns == ["book", "sheet", "row_no", "student_id", "name", "percentage"]
+    assert dict(roster.dtypes)["student_id"] == "bigint" and roster.count() == 2
+    assert [r.action for r in tables["execute"].collect()] == ["run all"]
+
+
+def test_results_do_not_depend_on_partitioning(spark, tiny):
+    from tessera.plans import fleet, trades
+
+    from .conftest import rows_of
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = (rows_of(fleet.recon_summary(spark, tiny)), rows_of(trades.connected_trade_groups(spark, tiny)))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = (rows_of(fleet.recon_summary(spark, tiny)), rows_of(trades.connected_trade_groups(spark, tiny)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many

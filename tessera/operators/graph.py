@@ -42,19 +42,42 @@ def node_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    sym = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    """Each node's larger neighbours are linked to the node's smallest neighbour (or itself).
+
+    One shuffle: the symmetric edges are partitioned by node, and both the
+    minimum and the join back reuse that partitioning.
+    """
+    sym = (e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
+           .unionByName(e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+           .repartition("u"))
     m = sym.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("mv", "u").alias("m"))
     return (sym.join(m, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    down = e.join(m, "hi").select(F.col("lo").alias("v"), "m")
+    """Each node and its smaller neighbours are linked to the smallest of them."""
+    by_hi = e.repartition("hi")
+    m = by_hi.groupBy("hi").agg(F.min("lo").alias("m"))
+    down = by_hi.join(m, "hi").select(F.col("lo").alias("v"), "m")
     own = m.select(F.col("hi").alias("v"), "m")
     return (down.unionByName(own).where(F.col("v") != F.col("m"))
-            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+            .repartition("hi").dropDuplicates(["hi", "lo"]))
+
+
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every child has one parent and no parent is itself a child.
+
+    Then every component is a star around its smallest node, which is where the
+    alternating steps stop; the check needs no comparison with the last round.
+    """
+    counts = e.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("hi").alias("k")).first()
+    if counts["n"] != counts["k"]:
+        return False
+    parents = e.select(F.col("lo").alias("node")).distinct()
+    children = e.select(F.col("hi").alias("node"))
+    return parents.join(children, "node", "left_semi").limit(1).count() == 0
 
 
 def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -64,16 +87,13 @@ def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     have no row.  Raises ``RuntimeError`` if ``max_rounds`` pass without convergence.
     """
     checkpoint_root(edges.sparkSession)
-    current = edges.select("hi", "lo").distinct().checkpoint(eager=True)
+    current = edges.select("hi", "lo").repartition("hi").dropDuplicates(["hi", "lo"]).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        # The edge sets are equal when no edge is on one side only.
-        diff = nxt.withColumn("_n_", F.lit(True)).join(
-            current.withColumn("_c_", F.lit(True)), ["hi", "lo"], "full_outer")
-        changed = diff.where(F.col("_n_").isNull() | F.col("_c_").isNull()).limit(1).count() > 0
-        current = nxt
-        if not changed:
+        if _is_star_forest(current):
             return current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+    if _is_star_forest(current):
+        return current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
     raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
 
 

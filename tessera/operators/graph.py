@@ -34,10 +34,17 @@ MEMBER_ID_OFFSET = 1 << 40
 
 
 def node_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dense ids: groups 1..G by rank, members above ``MEMBER_ID_OFFSET`` in string order."""
+    """Long ids: groups 1..G by rank; members unique ids above ``MEMBER_ID_OFFSET``.
+
+    Member ids need no order, only uniqueness, so they come from
+    ``monotonically_increasing_id`` over the distinct members, checkpointed so a
+    retried stage sees the same ids.
+    """
+    checkpoint_root(edges.sparkSession)
     ranks = group_ranks(edges)
-    members = global_ordinal(edges.select("member").distinct(), ["member"], "member_rank")
-    member_ids = members.select("member", (F.col("member_rank") + F.lit(MEMBER_ID_OFFSET)).alias("member_id"))
+    member_ids = (edges.select("member").distinct()
+                  .withColumn("member_id", F.monotonically_increasing_id() + F.lit(MEMBER_ID_OFFSET))
+                  .checkpoint(eager=True))
     return ranks, member_ids
 
 

@@ -94,3 +94,20 @@ def test_minute_stats_stream_with_flush_equals_batch(spark):
     got = minute_stats_job(spark, stream, batch, job_dir(spark, "t-minutes"))
     assert rows_of(got) == rows_of(readings.minute_stats(batch))
     assert got.count() == got.select("window_start").distinct().count()
+
+
+def test_post_feed_restart_neither_loses_nor_repeats(spark):
+    from tessera.streaming.runner import start_append
+
+    rows = made_up_posts()
+    rows.append((200, T0, "u1", "Japan", "ja", "konnichiwa"))
+    rows.append((200, T0, "u1", "Japan", "ja", "konnichiwa"))
+    rows.append((201, T0, "u2", "japan", "ja", "lower-case country"))
+    folder = write_files(spark, rows)
+    base = job_dir(spark, "t-feed")
+    run(start_append(feed.post_texts(stream_of(spark, folder), "Japan"), f"{base}/out", f"{base}/ck"),
+        stop_after_batches=1)
+    run(start_append(feed.post_texts(stream_of(spark, folder), "Japan"), f"{base}/out", f"{base}/ck"))
+    got = spark.read.schema("post_id bigint, ts timestamp, text string").parquet(f"{base}/out")
+    want = [(r[0], r[1], r[5]) for r in rows if r[3] == "Japan"]
+    assert rows_of(got) == rows_of(spark.createDataFrame(want, "post_id bigint, ts timestamp, text string"))

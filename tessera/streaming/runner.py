@@ -55,12 +55,17 @@ def start_changelog(stream: DataFrame, out: str, checkpoint: str, trigger: str |
     return _trigger(w, trigger).start()
 
 
-def run(query: StreamingQuery, stop_after_batches: int | None = None, poll_seconds: float = 0.2) -> dict:
+def run(query: StreamingQuery, stop_after_batches: int | None = None, poll_seconds: float = 0.2,
+        until_caught_up: bool = False) -> dict:
     """Wait for a query to finish, or stop it after ``stop_after_batches`` batches.
 
-    Returns the last progress report (holding the event-time watermark).
+    With ``until_caught_up`` a query on a processing-time trigger is stopped once
+    it has processed everything available.  Returns the last progress report.
     """
-    if stop_after_batches is None:
+    if until_caught_up:
+        query.processAllAvailable()
+        query.stop()
+    elif stop_after_batches is None:
         query.awaitTermination()
     else:
         while query.isActive:

@@ -139,3 +139,14 @@ def test_results_do_not_depend_on_partitioning(spark, tiny):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_typed_tables_are_written_per_sheet_name(spark, odd):
+    from tessera.plans.workbooks import sheet_typed_cells
+
+    folder = job_dir(spark, "t-typed-tables")
+    cells = sheet_typed_cells(spark, odd, tables_folder=folder)
+    assert cells.count() > 0
+    roster = spark.read.parquet(f"{folder}/roster")
+    assert {"book", "sheet", "row_no", "student_id", "name", "percentage"} <= set(roster.columns)
+    assert spark.read.parquet(f"{folder}/execute").columns == ["book", "row_no", "action"]

@@ -8,9 +8,9 @@ are hashes of a seed, the row's key and the place in the text: a row is cut the
 way on every run and every machine, and another seed (an epoch, say) cuts it anew.
 
 Pieces hold spaces only at their front, so the lattice falls apart into one small lattice
-per word.  Each different word is filtered once; drawing is done for all words of many
-texts at once.  Characters outside the vocabulary become byte pieces, so decoding gives
-back the exact text.
+per word.  The lattices of all different words in a group of texts are filtered together,
+one position at a time, and drawing is done for all words of the group at once.
+Characters outside the vocabulary become byte pieces, so decoding gives back the exact text.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from __future__ import annotations
 import math
 import os
 import re
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,10 @@ WORDS = re.compile(r" *[^ ]+| +")
 # into a weight; the exponent sharpens the choice towards few, frequent pieces.
 SHARPNESS = 2.0
 RANK_OFFSET = 10.0
-# Filtered words are forgotten beyond this many positions; texts are drawn in groups of about so many characters.
-KEPT_NODES = 500_000
+# Texts are sampled in groups of about this many characters.
 GROUP_CHARS = 500_000
+HASH_BASE = 0x9E3779B97F4A7C15
+FILTER_BITS = 22
 
 
 class Vocabulary:
@@ -64,85 +65,153 @@ class Vocabulary:
             raise ValueError("the vocabulary has no piece for some bytes")
         self.longest = max(map(len, self.weights))
         self.byte_weight = min(w for _, w in self.weights.values()) - 1.0
+        # Pieces by the hash of their text, and a bit table that rules out most other strings.
+        hashes = np.array([text_hash(piece) for piece in self.weights], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.ids = np.array([i for i, _ in self.weights.values()], np.int64)[order]
+        self.log_weights = np.zeros(len(self.text))
+        self.log_weights[self.ids] = np.array([w for _, w in self.weights.values()])[order]
+        self.known = np.zeros(1 << FILTER_BITS, bool)
+        self.known[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``hashes`` has the hash of a piece, and the ids of those pieces."""
+        maybe = np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
+        hit = self.hashes[at] == hashes[maybe]
+        return maybe[hit], self.ids[at[hit]]
 
     def decode(self, ids: list[int]) -> str:
         """The exact text that was encoded; the first character is the space put before every text."""
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
-class WordLattices(dict):
-    """Filtered lattices of the words seen so far; a word maps to the node of its end.
+def text_hash(text: str) -> int:
+    """Polynomial hash of a text's code points modulo ``2 ** 64``."""
+    value = 0
+    for c in text:
+        value = (value * HASH_BASE + ord(c) + 1) % (1 << 64)
+    return value
 
-    Node ``n`` is a position in a word.  The pieces that end there lie together in one table,
-    sorted by ``n`` plus the share of the node's weight up to and including the piece, so a
-    search for ``n + u`` with uniform ``u`` draws a piece.  The node of a word's start has none.
+
+@lru_cache(maxsize=2)
+def load(model: bytes) -> Vocabulary:
+    """The vocabulary of a model file's content, built once per process."""
+    return Vocabulary(model)
+
+
+class Lattices:
+    """The filtered lattices of many different words.
+
+    A node is a position in a word; nodes are numbered by position first, so those of one position
+    lie together.  The pieces that end in node ``n`` are sorted by ``n`` plus the share of the node's
+    weight up to and including the piece: a search for ``n + u`` with uniform ``u`` draws a piece.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.nodes = 0
-        # Per piece in the lattices: cumulative share, node of its start (negative: the word's start), id.
-        self.shares, self.starts, self.ids = array("d"), array("q"), array("q")
-
-    def __missing__(self, word: str) -> int:
-        weights, longest, first = self.vocabulary.weights, self.vocabulary.longest, self.nodes
-        reach = [0.0]
-        for end in range(1, len(word) + 1):
-            ways = [(reach[start] + found[1], start, found[0]) for start in range(max(0, end - longest), end)
-                    if (found := weights.get(word[start:end]))]
-            if not ways or ways[-1][1] != end - 1:
-                # A character that is no piece is spelt in bytes; until then it is ``-1`` less its code point.
-                size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-                ways.append((reach[end - 1] + size * self.vocabulary.byte_weight, end - 1, -1 - ord(word[end - 1])))
-            top = max(ways)[0]
-            parts = [math.exp(weight - top) for weight, _, _ in ways]
-            total, share = sum(parts), 0.0
-            reach.append(top + math.log(total))
-            for part, (_, start, piece) in zip(parts, ways, strict=True):
-                share += part / total
-                self.shares.append(first + end + min(share, 1.0))
-                self.starts.append(first + start if start else -1)
-                self.ids.append(piece)
-            self.shares[-1] = first + end + 1.0
-        self.nodes = first + len(word) + 1
-        self[word] = first + len(word)
-        return self[word]
-
-    def draw(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sample every word with its own random key: all ids in text order, and where each word's ids end."""
-        node = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        shares, starts, ids = (np.frombuffer(a, a.typecode) for a in (self.shares, self.starts, self.ids))
-        open_, steps, drawn = np.arange(len(words)), np.zeros(len(words), np.int64), []
+    def __init__(self, words: list[str], vocabulary: Vocabulary):
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        # With longer words first, the words that reach a position are the first ones.
+        order = np.argsort(-sizes, kind="stable")
+        longest = int(sizes.max(initial=0))
+        reaching = np.searchsorted(-sizes[order], -np.arange(longest + 1), "right")
+        first = np.concatenate([[0], np.cumsum(reaching)])
+        place = np.repeat(np.arange(longest + 1), reaching)
+        word = np.arange(len(place)) - first[place]
+        self.end = np.empty(len(words), np.int64)
+        self.end[order] = first[sizes[order]] + np.arange(len(words))
+        self.words = len(words)
+
+        codes = np.frombuffer("".join([words[i] for i in order]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        begin = np.cumsum(sizes[order]) - sizes[order]
+        inner = slice(len(words), None)
+        code = np.zeros(len(place), np.int64)
+        code[inner] = codes[begin[word[inner]] + place[inner] - 1]
+        ids = self.pieces_by_end(vocabulary, code, place, word, first, reaching)
+        node, back = np.nonzero(ids)
+        self.ids = ids[node, back] - (ids[node, back] > 0)
+        self.start = first[place[node] - back - 1] + word[node]
+        self.share = self.filter_forward(node, self.weigh(vocabulary), first)
+
+    @staticmethod
+    def pieces_by_end(vocabulary, code, place, word, first, reaching) -> np.ndarray:
+        """Per node and length (from 1) the piece that ends there, plus one; 0 for none.
+
+        A character that is no piece is spelt in bytes later; here it is ``-1`` less its code point.
+        """
+        base = np.uint64(HASH_BASE)
+        prefix = np.zeros(len(place), np.uint64)
+        for p in range(1, len(reaching)):
+            before = prefix[first[p - 1]:first[p - 1] + reaching[p]]
+            prefix[first[p]:first[p + 1]] = before * base + code[first[p]:first[p + 1]].astype(np.uint64) + np.uint64(1)
+        ids = np.zeros((len(place), vocabulary.longest), np.int64)
+        power = np.ones(1, np.uint64)
+        for size in range(1, min(vocabulary.longest, len(reaching) - 1) + 1):
+            power = power * base
+            ends = slice(first[size], None)
+            starts = first[place[ends] - size] + word[ends]
+            at, found = vocabulary.find(prefix[ends] - prefix[starts] * power)
+            ids[first[size] + at, size - 1] = found + 1
+        single = ids[first[1]:, 0]
+        single[single == 0] = -1 - code[first[1]:][single == 0]
+        return ids
+
+    def weigh(self, vocabulary: Vocabulary) -> np.ndarray:
+        """Log weight of each piece in the lattices; a spelt character weighs as its UTF-8 bytes."""
+        point = -1 - self.ids
+        size = 1 + (point >= 0x80).astype(np.int64) + (point >= 0x800) + (point >= 0x10000)
+        return np.where(self.ids < 0, size * vocabulary.byte_weight, vocabulary.log_weights[np.maximum(self.ids, 0)])
+
+    def filter_forward(self, node: np.ndarray, weight: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Sum the weights of all ways to each node, position by position; return the cumulative shares."""
+        reach = np.zeros(first[-1])
+        share = np.empty(len(node))
+        bounds = np.searchsorted(node, first)
+        for a, b in zip(bounds[1:-1].tolist(), bounds[2:].tolist(), strict=True):
+            at = node[a:b]
+            heads = np.flatnonzero(np.diff(at, prepend=-1))
+            group = at - at[0]
+            score = reach[self.start[a:b]] + weight[a:b]
+            top = np.maximum.reduceat(score, heads)
+            running = np.cumsum(np.exp(score - top[group]))
+            tails = np.append(heads[1:], b - a) - 1
+            before = np.concatenate([[0.0], running[tails[:-1]]])
+            total = running[tails] - before
+            reach[at[heads]] = top + np.log(total)
+            part = np.minimum((running - before[group]) / total[group], 1.0)
+            part[tails] = 1.0
+            share[a:b] = at + part
+        return share
+
+    def draw(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sample each of ``words`` (numbers) backwards with its own random key: all ids in order, and each word's end."""
+        node, open_ = self.end[words], np.arange(len(words))
+        steps, drawn = np.zeros(len(words), np.int64), []
         while len(open_):
-            uniform = (mix(keys[open_] + steps[open_].astype(np.uint64)) >> np.uint64(11)) * 2.0 ** -53
-            edge = np.searchsorted(shares, node + uniform, "right")
-            drawn.append((open_, ids[edge]))
+            uniform = (mix(keys[open_] + np.uint64(len(drawn))) >> np.uint64(11)) * 2.0 ** -53
+            edge = np.searchsorted(self.share, node + uniform, "right")
+            drawn.append((open_, self.ids[edge]))
             steps[open_] += 1
-            more = starts[edge] >= 0
-            open_, node = open_[more], starts[edge][more]
+            more = self.start[edge] >= self.words
+            open_, node = open_[more], self.start[edge][more]
         ends = np.cumsum(steps)
-        pieces = np.zeros(int(ends[-1]) if len(ends) else 0, np.int64)
+        pieces = np.zeros(int(steps.sum()), np.int64)
         for step, (word, piece) in enumerate(drawn):
             pieces[ends[word] - 1 - step] = piece
-        return self.spell(pieces, ends)
-
-    def spell(self, pieces: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Replace the characters that are no pieces by the ids of their bytes."""
-        unknown = np.flatnonzero(pieces < 0)
-        if not len(unknown):
-            return pieces, ends
-        spelt = [chr(-1 - p).encode("utf-8", "surrogatepass") for p in pieces[unknown].tolist()]
-        sizes = np.ones(len(pieces), np.int64)
-        sizes[unknown] = [len(s) for s in spelt]
-        after = np.concatenate([[0], np.cumsum(sizes)])
-        out = np.repeat(pieces, sizes)
-        out[out < 0] = self.vocabulary.bytes[np.frombuffer(b"".join(spelt), np.uint8)]
-        return out, after[ends]
+        return pieces, ends
+
+
+def spell(pieces: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the characters that are no pieces by the ids of their bytes."""
+    unknown = np.flatnonzero(pieces < 0)
+    if not len(unknown):
+        return pieces, ends
+    spelt = [chr(-1 - p).encode("utf-8", "surrogatepass") for p in pieces[unknown].tolist()]
+    sizes = np.ones(len(pieces), np.int64)
+    sizes[unknown] = [len(s) for s in spelt]
+    out = np.repeat(pieces, sizes)
+    out[out < 0] = vocabulary.bytes[np.frombuffer(b"".join(spelt), np.uint8)]
+    return out, np.concatenate([[0], np.cumsum(sizes)])[ends]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -153,16 +222,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def sample_texts(lattices: WordLattices, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sample_texts(vocabulary: Vocabulary, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's ids end."""
-    if lattices.nodes > KEPT_NODES:
-        lattices.forget()
     words = [WORDS.findall(" " + text) if text else [] for text in texts]
-    counts = np.array([len(w) for w in words], np.int64)
+    counts = np.fromiter(map(len, words), np.int64, len(words))
     last = np.cumsum(counts)
     place = np.arange(int(last[-1])) - np.repeat(last - counts, counts)
-    pieces, ends = lattices.draw([w for text in words for w in text],
-                                 mix(np.repeat(keys, counts) + mix(place.astype(np.uint64))))
+    number: dict[str, int] = {}
+    numbers = np.array([number.setdefault(w, len(number)) for text in words for w in text], np.int64)
+    pieces, ends = Lattices(list(number), vocabulary).draw(
+        numbers, mix(np.repeat(keys, counts) + mix(place.astype(np.uint64))))
+    pieces, ends = spell(pieces, ends, vocabulary)
     return pieces, np.concatenate([[0], ends])[last]
 
 
@@ -186,12 +256,12 @@ def encode(docs: DataFrame, model: bytes, key: str = "doc_id", seed: int = 0, na
     seeded = docs.select(key, "text", F.xxhash64(key, F.lit(seed)).alias("_key"))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = WordLattices(Vocabulary(model))
+        vocabulary = load(model)
         for whole in batches:
             for first, end in groups(whole.column("text")) if len(whole) else ():
                 batch = whole.slice(first, end - first)
                 texts = batch.column("text")
-                ids, ends = sample_texts(lattices, texts.to_pylist(), batch.column("_key").to_numpy().view(np.uint64))
+                ids, ends = sample_texts(vocabulary, texts.to_pylist(), batch.column("_key").to_numpy().view(np.uint64))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], ends]).astype(np.int32), mask=None),
                     pa.array(ids.astype(np.int32)))
@@ -207,7 +277,7 @@ def decode(encoded: DataFrame, model: bytes, pieces: str = "pieces", name: str =
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{name}` string"
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model)
+        vocabulary = load(model)
         for batch in batches:
             texts = [vocabulary.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None
                      for ids in batch.column(pieces)]

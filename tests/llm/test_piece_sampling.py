@@ -28,7 +28,7 @@ def test_drawn_shares_equal_the_weights_of_all_segmentations(model):
             want[tuple(vocabulary.weights[p][0] for p in parts)] = math.exp(sum(vocabulary.weights[p][1] for p in parts))
     total = sum(want.values())
     n = 60_000
-    ids, ends = sampling.WordLattices(vocabulary).draw([word] * n, sampling.mix(np.arange(n, dtype=np.uint64)))
+    ids, ends = sampling.Lattices(["x", word, " longer"], vocabulary).draw(np.ones(n, np.int64), sampling.mix(np.arange(n, dtype=np.uint64)))
     got = Counter(tuple(part.tolist()) for part in np.split(ids, ends[:-1]))
     assert got.keys() <= want.keys() and len(want) > 5
     for way, weight in want.items():
@@ -55,14 +55,13 @@ def test_round_trip_and_repeatable_rows(spark, model):
     assert sampling.sample_documents(df.limit(0)).count() == 0
 
 
-def test_small_groups_and_forgotten_words_change_nothing(model, monkeypatch):
-    texts = ["some words here", None, "and others there", "some more words"] * 20
+def test_rows_do_not_depend_on_their_neighbours(model):
+    vocabulary = sampling.Vocabulary(model)
+    texts = ["some words here", None, "and others there", "some more words", ""] * 20
     keys = sampling.mix(np.arange(len(texts), dtype=np.uint64))
-    whole = sampling.sample_texts(sampling.WordLattices(sampling.Vocabulary(model)), texts, keys)
-    monkeypatch.setattr(sampling, "KEPT_NODES", 10)
-    lattices = sampling.WordLattices(sampling.Vocabulary(model))
-    parts = [sampling.sample_texts(lattices, texts[i:i + 1], keys[i:i + 1])[0] for i in range(len(texts))]
-    assert np.concatenate(parts).tolist() == whole[0].tolist()
+    whole = sampling.sample_texts(vocabulary, texts, keys)[0]
+    parts = [sampling.sample_texts(vocabulary, texts[i:i + 1], keys[i:i + 1])[0] for i in range(len(texts))]
+    assert np.concatenate(parts).tolist() == whole.tolist()
 
 
 def test_stored_documents_are_restored(spark, tiny):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, functions as F
 
 
@@ -52,32 +51,13 @@ def observe_metrics(df: DataFrame, name: str, metrics: dict[str, Column]) -> tup
     return observed, observation
 
 
-def observe_records(df: DataFrame, name: str, columns: list[str], where: Column,
-                    max_records: int = 10_000) -> tuple[DataFrame, Observation]:
-    """Pass rows through while gathering the rows matching ``where`` on the side.
-
-    The records travel with the action's metrics to the driver, so this suits
-    rare rows only: ``observation.get["records"]`` holds at most ``max_records``
-    of them and ``observation.get["matched"]`` the full count, which tells when
-    the sample is partial.  For many side rows use :func:`tee_side_records`.
-    """
-    record = F.when(F.coalesce(where, F.lit(False)), F.struct(*[F.col(c) for c in columns]))
-    return observe_metrics(df, name, {
-        "matched": F.count(record),
-        "records": F.slice(F.collect_list(record), 1, max_records),
-    })
-
-
 def tee_side_records(df: DataFrame, where: Column, main_path: str, side_path: str,
                      fmt: str = "parquet") -> None:
     """Write every row to ``main_path`` and the rows matching ``where`` to ``side_path``.
 
-    The input is read once: the rows are persisted (memory, spilling to disk) while
-    both writes run, so the side records come from the same pass.
+    The side records are read back from the written table, with the condition pushed into its
+    scan, so the input is computed once and nothing is held in memory.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept.write.mode("overwrite").format(fmt).save(main_path)
-        kept.where(F.coalesce(where, F.lit(False))).write.mode("overwrite").format(fmt).save(side_path)
-    finally:
-        kept.unpersist()
+    df.write.mode("overwrite").format(fmt).save(main_path)
+    written = df.sparkSession.read.format(fmt).schema(df.schema).load(main_path)
+    written.where(where).write.mode("overwrite").format(fmt).save(side_path)

@@ -52,20 +52,21 @@ def encode(df: DataFrame, run_id: str, stage: int, bus_dt: str, comment: str,
     return header.unionByName(data)
 
 
-def append_to_store(encoded: DataFrame, store: str, run_id: str) -> None:
-    """Write encoded rows to the store, partitioned by business date and run.
+def append_to_store(encoded: DataFrame, store: str, run_id: str, stage: int, bus_dt: str) -> None:
+    """Write one encoded result to the store, partitioned by business date, run and stage.
 
-    Partitions are replaced dynamically, so writing a run again replaces that
-    run's rows for the business dates it writes and leaves every other run alone.
+    Partitions are replaced dynamically, so storing a result again replaces just that result.
+    The header row carries a literal in ``_bus_dt_``; ``_date_`` keeps the headers of
+    different dates apart.
     """
-    (encoded.withColumn("_run_id_", F.lit(run_id))
+    (encoded.withColumns({"_run_id_": F.lit(run_id), "_stage_": F.lit(stage), "_date_": F.lit(bus_dt)})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bus_dt_", "_run_id_").parquet(store))
+     .partitionBy("_bus_dt_", "_run_id_", "_stage_", "_date_").parquet(store))
 
 
 def read_store(spark: SparkSession, store: str, width: int = WIDTH) -> DataFrame:
     """The store with text partition values (no date inference on ``_bus_dt_``)."""
-    return spark.read.schema(store_schema(width) + ", _run_id_ string").parquet(store)
+    return spark.read.schema(store_schema(width) + ", _run_id_ string, _stage_ int, _date_ string").parquet(store)
 
 
 def decode_sql(table: str, run_id: str, stage: int, bus_dt: str, schema: StructType) -> str:

@@ -23,9 +23,9 @@ def link_edges(df: DataFrame, member: str, group: str) -> DataFrame:
             .select(F.col(group).alias("group"), F.col(member).alias("member")).distinct())
 
 
-def group_ranks(edges: DataFrame) -> DataFrame:
-    """Distinct groups numbered 1..n in binary string order: ``(group, rank)``."""
-    return global_ordinal(edges.select("group").distinct(), ["group"], "rank")
+def group_ranks(groups: DataFrame) -> DataFrame:
+    """Distinct non-null values of ``group`` numbered 1..n in binary string order: ``(group, rank)``."""
+    return global_ordinal(groups.select("group").where("group IS NOT NULL").distinct(), ["group"], "rank")
 
 
 # Member ids start above every possible group rank, so a component's smallest
@@ -51,12 +51,11 @@ def node_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _large_star(e: DataFrame) -> DataFrame:
     """Each node's larger neighbours are linked to the node's smallest neighbour (or itself).
 
-    One shuffle: the symmetric edges are partitioned by node, and both the
-    minimum and the join back reuse that partitioning.
+    The minimum is aggregated before the shuffle, and a plain join brings it back to the
+    edges, so adaptive execution can split the edges of a hub over many tasks.
     """
     sym = (e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
-           .unionByName(e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-           .repartition("u"))
+           .unionByName(e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))))
     m = sym.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("mv", "u").alias("m"))
     return (sym.join(m, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
@@ -64,13 +63,11 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours are linked to the smallest of them."""
-    by_hi = e.repartition("hi")
-    m = by_hi.groupBy("hi").agg(F.min("lo").alias("m"))
-    down = by_hi.join(m, "hi").select(F.col("lo").alias("v"), "m")
+    m = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    down = e.join(m, "hi").select(F.col("lo").alias("v"), "m")
     own = m.select(F.col("hi").alias("v"), "m")
     return (down.unionByName(own).where(F.col("v") != F.col("m"))
-            .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-            .repartition("hi").dropDuplicates(["hi", "lo"]))
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -94,7 +91,7 @@ def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     have no row.  Raises ``RuntimeError`` if ``max_rounds`` pass without convergence.
     """
     checkpoint_root(edges.sparkSession)
-    current = edges.select("hi", "lo").repartition("hi").dropDuplicates(["hi", "lo"]).checkpoint(eager=True)
+    current = edges.select("hi", "lo").distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         if _is_star_forest(current):
             return current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
@@ -133,13 +130,14 @@ def component_sizes(labelled: DataFrame, member: str, group: str) -> DataFrame:
 
 
 def label_round(df: DataFrame, member: str, group: str) -> DataFrame:
-    """One round of minimum-label propagation starting from group ranks.
+    """One round of minimum-label propagation starting from the ranks of all groups.
 
     Members take the smallest rank of their groups; groups then take the smallest
-    member label.  Returns one row per distinct edge with both labels.
+    member label.  Returns one row per distinct edge with both labels.  Groups without
+    members have a rank too, though no edge.
     """
     edges = link_edges(df, member, group)
-    ranks = group_ranks(edges)
+    ranks = group_ranks(df.select(F.col(group).alias("group")))
     ranked = edges.join(ranks, "group")
     member_label = ranked.groupBy("member").agg(F.min("rank").alias("member_label"))
     group_label = (edges.join(member_label, "member")

@@ -2,36 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DataType, DateType, TimestampType
 
 from tessera.operators.ranking import global_ordinal
 
-# Band tables up to this many rows are broadcast to every task; larger ones are
-# joined through value bins so neither side has to fit in memory.
-MAX_BROADCAST_BANDS = 100_000
+# Stands for an infinite band end when bins are counted.
+LARGEST = 1.7e308
 
 
-def band_join(facts: DataFrame, bands: DataFrame, value: str, lo: str, hi: str,
-              max_broadcast_rows: int = MAX_BROADCAST_BANDS) -> DataFrame:
+def _on_scale(column: Column, kind: DataType) -> Column:
+    """A number that grows with the value; dates and times count days and microseconds."""
+    if isinstance(kind, DateType):
+        column = F.unix_date(column)
+    elif isinstance(kind, TimestampType):
+        column = F.unix_micros(column)
+    return F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), column.cast("double")))
+
+
+def band_join(facts: DataFrame, bands: DataFrame, value: str, lo: str, hi: str) -> DataFrame:
     """Inner join of each fact to every band with ``lo <= value <= hi`` (both ends inclusive).
 
-    Overlapping bands repeat a fact; a fact in a gap, a null value and a band with a
-    null end give no row.  A band table of at most ``max_broadcast_rows`` rows is
-    broadcast (its row count is checked first); a larger one is joined on integer
-    bins of width at least the widest band, so each band lands in at most two bins.
+    Numbers, dates and timestamps work.  Overlapping bands repeat a fact; a fact in a gap, a null
+    value and a band with a null end give no row.
+
+    Bands are grouped by length in powers of two, and each group has bins of that length, so
+    a band lies in two or three bins and a very long one never widens the bins of others.  A fact looks up
+    one bin per group that occurs.  This makes the join an equi-join, which Spark broadcasts when the
+    bands are few and otherwise shuffles, splitting bins that hold very many facts.
     """
-    n_bands = bands.count()
-    cond = (facts[value] >= bands[lo]) & (facts[value] <= bands[hi])
-    if n_bands <= max_broadcast_rows:
-        return facts.join(F.broadcast(bands), cond, "inner")
-    width = bands.agg(F.max(F.col(hi) - F.col(lo))).first()[0]
-    width = max(float(width or 1.0), 1e-9)
-    binned = (bands.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-              .withColumn("_bin_", F.explode(F.sequence(F.floor(F.col(lo) / width),
-                                                         F.floor(F.col(hi) / width)))))
-    keyed = facts.withColumn("_bin_", F.floor(F.col(value) / width))
-    cond = (keyed["_bin_"] == binned["_bin_"]) & (keyed[value] >= binned[lo]) & (keyed[value] <= binned[hi])
-    return keyed.join(binned, cond, "inner").drop(keyed["_bin_"]).drop(binned["_bin_"])
+    low, high = _on_scale(F.col(lo), bands.schema[lo].dataType), _on_scale(F.col(hi), bands.schema[hi].dataType)
+    # Doubles tell bins apart down to about 2 ** -50 of the values' own size.
+    length = F.greatest(high / 2 - low / 2, F.greatest(F.abs(low), F.abs(high)) * 2.0 ** -50, F.lit(2.0 ** -1000))
+    binned = (bands.where(F.col(lo) <= F.col(hi)).withColumn("_size_", F.ceil(F.log2(length)).cast("int") + 1)
+              .withColumn("_bin_", F.explode(F.sequence(F.floor(low / F.pow(F.lit(2.0), "_size_")),
+                                                        F.floor(high / F.pow(F.lit(2.0), "_size_"))))))
+    # At most one entry per power of two that a double can hold.
+    sizes = sorted(r["_size_"] for r in binned.select("_size_").distinct().collect())
+    at = _on_scale(F.col(value), facts.schema[value].dataType)
+    keyed = (facts.where(F.col(value).isNotNull())
+             .withColumn("_size_", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")))
+             .withColumn("_bin_", F.floor(at / F.pow(F.lit(2.0), "_size_"))))
+    inside = (keyed[value] >= binned[lo]) & (keyed[value] <= binned[hi])
+    return (keyed.join(binned, (keyed["_size_"] == binned["_size_"]) & (keyed["_bin_"] == binned["_bin_"]) & inside)
+            .drop("_size_", "_bin_"))
 
 
 def period_bounds(period: str):

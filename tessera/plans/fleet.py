@@ -6,6 +6,8 @@ on ``(name, year)`` and compared on seven columns.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import generic, reconcile, sets
@@ -14,6 +16,8 @@ from tessera.functions.values import stringify_columns
 from tessera.session import job_dir
 from tessera.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 KEYS = ("name", "year")
 COMPARED = ("acceleration", "cylinders", "displacement", "horsepower", "miles_per_gallon", "origin",
             "weight_in_lbs")
@@ -46,8 +50,13 @@ def recon_stacked(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.stacked_pairs(*_sides(spark, root), SPEC)
 
 
-def summary_queries(store_table: str, run_id: str, bus_dt: str) -> dict[str, str]:
-    """Drill-down SQL over the generic store for each summary line."""
+def summary_queries(store_table: str, run_id: str, bus_dt: str, n_keys: int = len(KEYS)) -> dict[str, str]:
+    """Drill-down SQL over the generic store for each summary line.
+
+    Stacked results hold the keys, the source name and then the list of differing columns.
+    """
+    mismatch = f"col{n_keys + 2}"
+
     def stored(stage: int, extra: str = "") -> str:
         return (f"SELECT * FROM {store_table} WHERE _bus_dt_ = '{bus_dt}' "
                 f"AND _id_ = '{generic.result_id(run_id, stage)}'{extra}")
@@ -55,8 +64,8 @@ def summary_queries(store_table: str, run_id: str, bus_dt: str) -> dict[str, str
         "only_left": stored(1),
         "only_right": stored(2),
         "common": stored(3),
-        "matching": stored(3, " AND col4 = ''"),
-        "mismatching": stored(3, " AND col4 <> ''"),
+        "matching": stored(3, f" AND {mismatch} = ''"),
+        "mismatching": stored(3, f" AND {mismatch} <> ''"),
     }
 
 
@@ -110,9 +119,23 @@ def fleet_union_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_verify(spark: SparkSession, root: str) -> DataFrame:
-    """Rows only in the mart (actual) or only in legacy (expected), as sets aligned by name."""
+    """Rows only in the mart (actual) or only in legacy (expected), as sets aligned by name.
+
+    Whether the check passed, and the extra rows on each side, are logged and stored beside the rows.
+    """
     legacy, mart = _sides(spark, root)
-    return sets.verify_tables(mart, legacy)
+    return verify_and_report(spark, mart, legacy, job_dir(spark, "snapshot-verify"))
+
+
+def verify_and_report(spark: SparkSession, actual: DataFrame, expected: DataFrame, folder: str) -> DataFrame:
+    """Store the differing rows in ``folder/rows`` and the one-row verdict in ``folder/report``; returns the rows."""
+    sets.verify_tables(actual, expected).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    report = sets.verification_report(rows)
+    log.info("table check %s", report)
+    spark.createDataFrame([report], "status string, extra_actual bigint, extra_expected bigint").write.parquet(
+        f"{folder}/report")
+    return rows
 
 
 def recon_generic_encode(spark: SparkSession, root: str, run_id: str = RUN_ID,
@@ -120,7 +143,7 @@ def recon_generic_encode(spark: SparkSession, root: str, run_id: str = RUN_ID,
     """Only-left rows encoded into the generic store layout, appended to a store."""
     encoded = generic.encode(recon_only_left(spark, root), run_id, stage, bus_dt, "Only in Legacy")
     store = job_dir(spark, "generic-store")
-    generic.append_to_store(encoded, store, run_id)
+    generic.append_to_store(encoded, store, run_id, stage, bus_dt)
     stored = generic.read_store(spark, store).where(F.col("_run_id_") == run_id)
     return stored.select(*generic.value_columns(), *generic.META)
 
@@ -131,9 +154,8 @@ def recon_generic_decode(spark: SparkSession, root: str, run_id: str = RUN_ID,
     left = recon_only_left(spark, root)
     right = recon_only_right(spark, root)
     store = job_dir(spark, "generic-store")
-    generic.append_to_store(
-        generic.encode(left, run_id, 1, bus_dt, "Only in Legacy").unionByName(
-            generic.encode(right, run_id, 2, bus_dt, "Only in Data_Mart")), store, run_id)
+    for stage, frame, comment in ((1, left, "Only in Legacy"), (2, right, "Only in Data_Mart")):
+        generic.append_to_store(generic.encode(frame, run_id, stage, bus_dt, comment), store, run_id, stage, bus_dt)
     return generic.decode(generic.read_store(spark, store), run_id, 1, bus_dt, left.schema)
 
 

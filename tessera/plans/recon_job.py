@@ -11,7 +11,7 @@ the key columns and the compared columns::
 
 The run validates the configuration against the declared schemas before any data
 is read, writes only-left (stage 1), only-right (stage 2) and stacked pairs
-(stage 3) into the generic store in one write, appends the five-line summary to
+(stage 3) into the generic store, appends the five-line summary to
 a summary table, and returns the summary.  Rerunning the same run id and
 business date replaces that run's stored rows.
 """
@@ -30,6 +30,7 @@ from tessera.session import job_dir
 from tessera.sources.files import CSV_OPTIONS
 from tessera.sources.tables import SCHEMAS, table_path
 
+STORE_VIEW = "generic_store"
 STAGES = {"only_left": 1, "only_right": 2, "stacked": 3}
 
 
@@ -106,11 +107,11 @@ def run_recon_job(spark: SparkSession, cfg: ReconConfig, bus_dt: str, run_id: st
         "only_right": (reconcile.only_right(left, right, spec), f"Only in {spec.right_name}"),
         "stacked": (reconcile.stacked_pairs(left, right, spec, sort=False), "Common in both"),
     }
-    encoded = None
     for key, (frame, comment) in results.items():
-        part = generic.encode(frame, run_id, STAGES[key], bus_dt, comment)
-        encoded = part if encoded is None else encoded.unionByName(part)
-    generic.append_to_store(encoded, store, run_id)
+        generic.append_to_store(generic.encode(frame, run_id, STAGES[key], bus_dt, comment), store, run_id,
+                                STAGES[key], bus_dt)
+    # The drill-down queries of the summary read the store through this view.
+    generic.read_store(spark, store).createOrReplaceTempView(STORE_VIEW)
     summary = summary_from_store(spark, store, spec, run_id, bus_dt)
     (summary.withColumn("_run_id_", F.lit(run_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bus_dt_", "_run_id_").parquet(summary_table))
@@ -121,7 +122,7 @@ def summary_from_store(spark: SparkSession, store: str, spec: reconcile.ReconSpe
                        bus_dt: str) -> DataFrame:
     """The five summary lines counted from the stored results, so they agree with the drill-downs."""
     rows = generic.read_store(spark, store).where(
-        (F.col("_bus_dt_") == bus_dt) & (F.col("_run_id_") == run_id))
+        (F.col("_date_") == bus_dt) & (F.col("_run_id_") == run_id))
     mismatch_col = f"col{len(spec.keys) + 2}"
     ids = {k: generic.result_id(run_id, s) for k, s in STAGES.items()}
     counts = rows.agg(
@@ -129,7 +130,7 @@ def summary_from_store(spark: SparkSession, store: str, spec: reconcile.ReconSpe
         F.count_if(F.col("_id_") == ids["only_right"]).alias("only_right"),
         F.count_if(F.col("_id_") == ids["stacked"]).alias("common"),
         F.count_if((F.col("_id_") == ids["stacked"]) & (F.col(mismatch_col) == "")).alias("matching"))
-    queries = summary_queries("generic_store", run_id, bus_dt)
+    queries = summary_queries(STORE_VIEW, run_id, bus_dt, len(spec.keys))
     labels = [("only_left", f"Only in {spec.left_name} Table"), ("only_right", f"Only in {spec.right_name} Table"),
               ("common", "Common in both"), ("matching", "Matching in Common"), ("mismatching", "MisMatch in Common")]
     value = {k: F.col(k) for k in ("only_left", "only_right", "common", "matching")}

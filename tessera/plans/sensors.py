@@ -39,7 +39,7 @@ def sensor_dedupe_replays(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["sensor_messages"]).parquet(f"{base}/out")
 
 
-def deliver(stream: DataFrame, writer, checkpoint: str) -> dict:
+def deliver(stream: DataFrame, writer, checkpoint: str) -> int:
     """Hand every row of ``stream`` to ``writer`` with open/process/close per partition and batch."""
     q = stream.writeStream.foreach(writer).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start()
@@ -75,7 +75,9 @@ def minute_stats_job(spark: SparkSession, stream: DataFrame, batch: DataFrame, b
     query over the rows of ``batch`` (the same input) from the end of the last
     emitted window on, so the result holds every window exactly once.
     """
-    run(start_append(readings.minute_stats(stream), f"{base}/out", f"{base}/checkpoint"), stop_after_batches)
+    read = run(start_append(readings.minute_stats(stream), f"{base}/out", f"{base}/checkpoint"), stop_after_batches)
+    if not read and not batch.isEmpty():
+        raise RuntimeError("the stream read nothing although the table has rows")
     emitted = spark.read.schema(MINUTE_SCHEMA).parquet(f"{base}/out")
     last_end = emitted.agg(F.max("window_end")).first()[0]
     rest = batch if last_end is None else batch.where(F.col("timestamp") >= F.lit(last_end))

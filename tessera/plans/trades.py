@@ -28,7 +28,7 @@ def trade_group_sizes(spark: SparkSession, root: str, max_rounds: int = 64) -> D
 
 def trade_group_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Distinct groups numbered 1..n in binary string order."""
-    ranks = graph.group_ranks(graph.link_edges(_links(spark, root), MEMBER, GROUP))
+    ranks = graph.group_ranks(_links(spark, root).withColumnRenamed(GROUP, "group"))
     return ranks.select(ranks["group"].alias(GROUP), "rank")
 
 
@@ -50,13 +50,14 @@ def trade_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 _EDGES = ("SELECT DISTINCT trade_ref_group AS g, trade_ref_id AS m FROM trade_links "
           "WHERE trade_ref_group IS NOT NULL AND trade_ref_id IS NOT NULL")
 
-TRADE_GROUP_RANKS_SQL = f"""
-SELECT g AS trade_ref_group, row_number() OVER (ORDER BY g) AS rank FROM (SELECT DISTINCT g FROM ({_EDGES}))
+TRADE_GROUP_RANKS_SQL = """
+SELECT trade_ref_group, row_number() OVER (ORDER BY trade_ref_group) AS rank
+FROM (SELECT DISTINCT trade_ref_group FROM trade_links WHERE trade_ref_group IS NOT NULL)
 """
 
 TRADE_LABEL_ROUND_SQL = f"""
 WITH e AS ({_EDGES}),
-r AS (SELECT g, row_number() OVER (ORDER BY g) AS rank FROM (SELECT DISTINCT g FROM e)),
+r AS (SELECT trade_ref_group AS g, rank FROM ({TRADE_GROUP_RANKS_SQL})),
 ml AS (SELECT m, min(rank) AS member_label FROM e JOIN r USING (g) GROUP BY m),
 gl AS (SELECT g, min(member_label) AS group_label FROM e JOIN ml USING (m) GROUP BY g)
 SELECT e.g AS trade_ref_group, e.m AS trade_ref_id, member_label, group_label

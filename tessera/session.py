@@ -8,7 +8,6 @@ is an error, because a machine-local folder would not survive a lost executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -26,12 +25,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "tessera", extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are written for."""
+    """Create or reuse a session with the settings the jobs are written for.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.  A stream keeps the number
+    it was first started with.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -72,13 +76,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder named by a ``file:`` or plain path, returning the plain path."""
-    plain = local_path(path)
-    os.makedirs(plain, exist_ok=True)
-    return plain
-
-
 def arrow_filesystem(uri: str):
     """The Arrow filesystem and path for a local, ``file:`` or remote (``hdfs://``, ``s3://``) URI.
 

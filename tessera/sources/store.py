@@ -23,12 +23,15 @@ def _check_columns(df: DataFrame, names, what: str) -> None:
 
 
 def match(df: DataFrame, criteria: dict) -> Column:
-    """True where every criterion column equals its value; null never matches."""
+    """True where every criterion column equals its value; not true where one is null.
+
+    Plain equalities reach the Parquet scan as pushed filters.
+    """
     _check_columns(df, criteria, "criteria")
     if not criteria:
         return F.lit(True)
     return reduce(lambda a, b: a & b,
-                  [F.coalesce(F.col(f"`{c}`") == F.lit(v), F.lit(False)) for c, v in criteria.items()])
+                  [F.col(f"`{c}`") == F.lit(v) for c, v in criteria.items()])
 
 
 def select_where(df: DataFrame, criteria: dict | None = None) -> DataFrame:
@@ -51,7 +54,7 @@ def delete_where(df: DataFrame, criteria: dict) -> DataFrame:
     """Rows that do not match every criterion."""
     if not criteria:
         raise ValueError("delete needs at least one criterion")
-    return df.where(~match(df, criteria))
+    return df.where(~F.coalesce(match(df, criteria), F.lit(False)))
 
 
 def write_version(df: DataFrame, path: str) -> None:

@@ -40,14 +40,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None, path: str | None = None) -> DataFrame:
-    """Read a table folder as a stream of files, oldest first, with its declared schema.
+    """Read a table, one file or a folder of part files, as a stream with its declared schema.
 
-    ``root`` may hold other tables; only files named ``<name>.parquet`` are picked
-    up unless ``path`` points at a folder of that table's own files.
+    ``path`` names a folder of the table's files elsewhere than at ``<root>/<name>.parquet``.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path is not None:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # A pattern that fits this one path: a plain path to a single file is refused by the file source.
+    return reader.parquet(path or f"{root.rstrip('/')}/{name}.{{parquet}}")

@@ -53,9 +53,21 @@ def pane_counts(posts: DataFrame, slide_seconds: int = 1, lateness: str = LATENE
             .groupBy("pane_start", *by, "hashtag").agg(F.count(F.lit(1)).alias("count")))
 
 
-def _window_rows(panes: DataFrame, length_seconds: int, slide_seconds: int, by: tuple[str, ...],
-                 bucket_seconds: int) -> DataFrame:
-    """Window rows of :func:`windows_from_panes`, with the time bucket ``_b_`` they are grouped by."""
+def windows_from_panes(panes: DataFrame, length_seconds: int = 300, slide_seconds: int = 1,
+                       by: tuple[str, ...] = (), bucket_seconds: int = 600) -> DataFrame:
+    """Sliding-window counts from pane counts, without summing overlapping windows.
+
+    Windows of ``length_seconds`` start at every multiple of ``slide_seconds``.
+    Per tag, a window's count only changes where a pane enters the window (at the
+    pane's index minus the window length in slides, plus one) or leaves it (one
+    slide after the pane).  A running sum over those change points gives runs of
+    windows with one count each, and every run is exploded straight into its
+    output rows, so the output is never aggregated or shuffled.
+
+    The running sums are taken per tag and time bucket (``bucket_seconds``, at
+    least twice the window length), with the sum of all earlier buckets carried
+    in, so one heavily used tag still spreads over many tasks.
+    """
     if length_seconds % slide_seconds:
         raise ValueError("window length must be a whole number of slides")
     n = length_seconds // slide_seconds
@@ -81,49 +93,21 @@ def _window_rows(panes: DataFrame, length_seconds: int, slide_seconds: int, by:
     heads = buckets.select(*keys, (F.col("bucket") * width).alias("start"), F.col("first_e").alias("stop"),
                            F.col("carry").alias("level"))
     runs = runs.unionByName(heads).where((F.col("level") > 0) & (F.col("stop") > F.col("start")))
-    # Every window of a bucket comes from that bucket's runs, so grouping the few
-    # run rows by bucket puts all tags of each window in one task before the
-    # (many) window rows are generated; per-window top-k then trims locally.
-    # The run rows are few, so the partition count is fixed here rather than left
-    # to adaptive coalescing, which would put all generated rows in one task.
+    # The runs are few and the window rows many, so the partition count is fixed here rather than
+    # left to adaptive coalescing, which would put all generated rows in one task.
     parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (runs.withColumn("_b_", F.expr(f"start div {width}")).repartition(parts, "_b_")
-            .select("_b_", *keys, F.explode(F.sequence("start", F.col("stop") - 1)).alias("_w_"), "level"))
+    rows = (runs.repartition(parts, *keys, F.expr(f"start div {width}"))
+            .select(*keys, F.explode(F.sequence("start", F.col("stop") - 1)).alias("_w_"), "level"))
     start_us = F.col("_w_") * F.lit(slide_us)
-    return rows.select("_b_", F.timestamp_micros(start_us).alias("window_start"),
+    return rows.select(F.timestamp_micros(start_us).alias("window_start"),
                        F.timestamp_micros(start_us + F.lit(length_seconds * 1_000_000)).alias("window_end"),
                        *by, "hashtag", F.col("level").cast("bigint").alias("count"))
 
 
-def windows_from_panes(panes: DataFrame, length_seconds: int = 300, slide_seconds: int = 1,
-                       by: tuple[str, ...] = (), bucket_seconds: int = 600) -> DataFrame:
-    """Sliding-window counts from pane counts, without summing overlapping windows.
-
-    Windows of ``length_seconds`` start at every multiple of ``slide_seconds``.
-    Per tag, a window's count only changes where a pane enters the window (at the
-    pane's index minus the window length in slides, plus one) or leaves it (one
-    slide after the pane).  A running sum over those change points gives runs of
-    windows with one count each, and every run is exploded straight into its
-    output rows, so the output is never aggregated or shuffled.
-
-    The running sums are taken per tag and time bucket (``bucket_seconds``, at
-    least twice the window length), with the sum of all earlier buckets carried
-    in, so one heavily used tag still spreads over many tasks.
-    """
-    return _window_rows(panes, length_seconds, slide_seconds, by, bucket_seconds).drop("_b_")
-
-
-def top_windows_from_panes(panes: DataFrame, k: int = 10, length_seconds: int = 300, slide_seconds: int = 1,
-                           bucket_seconds: int = 600) -> DataFrame:
-    """The ``k`` most frequent hashtags of every sliding window, straight from pane counts.
-
-    A window lies in exactly one time bucket and the window rows are already
-    grouped by bucket, so ranking per (bucket, window) needs no further shuffle.
-    """
-    rows = _window_rows(panes, length_seconds, slide_seconds, (), bucket_seconds)
-    w = Window.partitionBy("_b_", "window_start").orderBy(F.col("count").desc(), F.col("hashtag").asc())
-    return (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("window_start", "window_end", "rank", "hashtag", "count"))
+def top_windows_from_panes(panes: DataFrame, k: int = 10, length_seconds: int = 300,
+                           slide_seconds: int = 1) -> DataFrame:
+    """The ``k`` most frequent hashtags of every sliding window, straight from pane counts."""
+    return top_per_window(windows_from_panes(panes, length_seconds, slide_seconds), k)
 
 
 def sliding_hashtag_counts(posts: DataFrame, length_seconds: int = 300, slide_seconds: int = 1,
@@ -133,7 +117,10 @@ def sliding_hashtag_counts(posts: DataFrame, length_seconds: int = 300, slide_se
 
 
 def top_per_window(counts: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent hashtags per window, ties broken by hashtag (binary order)."""
+    """The ``k`` most frequent hashtags per window, ties broken by hashtag (binary order).
+
+    Spark applies the rank limit in every task before it brings the windows together.
+    """
     w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("hashtag").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("window_start", "window_end", "rank", "hashtag", "count"))
@@ -157,5 +144,9 @@ def length_stats(posts: DataFrame) -> DataFrame:
 
 
 def dedupe_posts(posts: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """One row per post id on a stream, with state bounded by the lateness allowance."""
-    return posts.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["post_id"])
+    """One row per post id on a stream, with state bounded by the lateness allowance.
+
+    Posts without a time never grow old, so the ids of those few are remembered for good.
+    """
+    timed = posts.where("ts IS NOT NULL").withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["post_id"])
+    return timed.unionByName(posts.where("ts IS NULL").dropDuplicates(["post_id"]))

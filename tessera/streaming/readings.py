@@ -19,7 +19,7 @@ LATENESS = "10 minutes"
 def payload_fields(value) -> list:
     """``date_formatted``, ``event_no`` and ``temperature``: pieces 0-2 of the payload split at ','."""
     names = ("date_formatted", "event_no", "temperature")
-    return [c.alias(n) for c, n in zip(split_fields(F.decode(value, "UTF-8"), ",", 3), names)]
+    return [c.alias(n) for c, n in zip(split_fields(value.cast("string"), ",", 3), names)]
 
 
 def topic_records(messages: DataFrame, topic: str | None = TOPIC) -> DataFrame:
@@ -47,7 +47,7 @@ def receiver_rows(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 def temperature(value) -> F.Column:
     """Piece 2 of the payload as an int when it is an optional minus and digits only."""
-    piece = split_fields(F.decode(value, "UTF-8"), ",", 3)[2]
+    piece = split_fields(value.cast("string"), ",", 3)[2]
     return F.when(piece.rlike(r"\A-?\d+\z"), piece.try_cast("int"))
 
 

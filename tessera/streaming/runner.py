@@ -55,28 +55,41 @@ def start_changelog(stream: DataFrame, out: str, checkpoint: str, trigger: str |
     return _trigger(w, trigger).start()
 
 
+class LateRowsDropped(RuntimeError):
+    """Rows arrived later than the job's lateness allowance and are missing from its result."""
+
+
 def run(query: StreamingQuery, stop_after_batches: int | None = None, poll_seconds: float = 0.2,
-        until_caught_up: bool = False) -> dict:
-    """Wait for a query to finish, or stop it after ``stop_after_batches`` batches.
+        until_caught_up: bool = False) -> int:
+    """Wait for a query to finish, or stop it after ``stop_after_batches`` batches with input.
 
-    With ``until_caught_up`` a query on a processing-time trigger is stopped once
-    it has processed everything available.  Returns the last progress report.
+    With ``until_caught_up`` a query on a processing-time trigger is stopped once it has processed
+    everything available.  Returns the number of input rows.  Raises :class:`LateRowsDropped` if rows
+    were too late for the query's watermark, so that an incomplete result never passes unnoticed.
     """
+    read: dict[int, int] = {}
+    late: dict[int, int] = {}
+
+    def look() -> None:
+        # Progress reports are kept for a limited number of batches, so they are taken up while the query runs.
+        for report in query.recentProgress:
+            read[report["batchId"]] = max(read.get(report["batchId"], 0), report["numInputRows"] or 0)
+            late[report["batchId"]] = sum(op.get("numRowsDroppedByWatermark", 0) for op in report["stateOperators"])
+
     if until_caught_up:
         query.processAllAvailable()
         query.stop()
-    elif stop_after_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive:
-            done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-            if len(done) >= stop_after_batches:
-                query.stop()
-                break
-            time.sleep(poll_seconds)
+    while query.isActive:
+        look()
+        if stop_after_batches is not None and sum(n > 0 for n in read.values()) >= stop_after_batches:
+            query.stop()
+        time.sleep(poll_seconds)
+    look()
     if query.exception() is not None:
         raise query.exception()
-    return query.lastProgress or {}
+    if any(late.values()):
+        raise LateRowsDropped(f"{sum(late.values())} rows came later than the job allows")
+    return sum(read.values())
 
 
 def latest_per_key(spark: SparkSession, out: str, schema: str, keys: list[str]) -> DataFrame:
@@ -97,38 +110,44 @@ def latest_per_key(spark: SparkSession, out: str, schema: str, keys: list[str])
 
 
 class PartitionFileWriter:
-    """A ``foreach`` writer that collects each partition's rows of a batch into one Parquet file.
+    """A ``foreach`` writer that puts each partition's rows of a batch into one Parquet file.
 
     ``open`` is called once per partition and batch, ``process`` per row and
     ``close`` at the end; the file is named by batch and partition, so a replayed
-    batch overwrites its own files.  Columns are stored as text.
+    batch overwrites its own files.  Columns are stored as text.  At most ``held_rows``
+    rows are in memory; they are written to the file as they fill up.
     """
 
-    def __init__(self, out: str, columns: list[str]):
-        self.out = out
-        self.columns = columns
+    def __init__(self, out: str, columns: list[str], held_rows: int = 10_000):
+        self.out, self.columns, self.held_rows = out, columns, held_rows
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.partition_id = partition_id
-        self.epoch_id = epoch_id
-        self.rows: list[tuple] = []
-        return True
-
-    def process(self, row) -> None:
-        self.rows.append(tuple(row[c] for c in self.columns))
-
-    def close(self, error) -> None:
-        if error is not None:
-            raise error
         import pyarrow as pa
         import pyarrow.parquet as pq
 
         from tessera.session import arrow_filesystem
 
         fs, base = arrow_filesystem(self.out)
-        folder = f"{base}/epoch={self.epoch_id}"
+        folder = f"{base}/epoch={epoch_id}"
         fs.create_dir(folder, recursive=True)
-        cols = list(zip(*self.rows)) if self.rows else [[] for _ in self.columns]
-        table = pa.table({c: pa.array([None if v is None else str(v) for v in vals], pa.string())
-                          for c, vals in zip(self.columns, cols)})
-        pq.write_table(table, f"{folder}/part-{self.partition_id:05d}.parquet", filesystem=fs)
+        self.schema = pa.schema([(c, pa.string()) for c in self.columns])
+        self.file = pq.ParquetWriter(f"{folder}/part-{partition_id:05d}.parquet", self.schema, filesystem=fs)
+        self.rows: list[dict] = []
+        return True
+
+    def process(self, row) -> None:
+        self.rows.append({c: None if row[c] is None else str(row[c]) for c in self.columns})
+        if len(self.rows) >= self.held_rows:
+            self.flush()
+
+    def flush(self) -> None:
+        import pyarrow as pa
+
+        self.file.write_table(pa.Table.from_pylist(self.rows, self.schema))
+        self.rows = []
+
+    def close(self, error) -> None:
+        if error is not None:
+            raise error
+        self.flush()
+        self.file.close()

@@ -1,7 +1,8 @@
-"""Connected groups: the worked sample, long chains, the round limit and union-find agreement."""
+"""Connected groups: a hand-worked graph, hubs, long chains, the round limit and union-find agreement."""
 
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from tessera.operators import graph
 from tessera.operators.ranking import global_ordinal
@@ -9,15 +10,11 @@ from tessera.operators.ranking import global_ordinal
 SCHEMA = "trade_ref_id string, trade_ref_group string"
 
 
-def sample_edges():
-    # Groups g1, g2, g6 and g9..g16; g1 and g2 share member m4; a chain runs g9..g16.
-    edges = [(f"m{i}", "g1") for i in range(1, 5)] + [("m4", "g2"), ("m5", "g2"), ("m6", "g2")]
-    edges += [("m7", "g6"), ("m8", "g6")]
-    chain = [("c1", ["g9", "g10"]), ("c2", ["g10", "g11"]), ("c3", ["g11", "g12"]), ("c4", ["g12", "g13", "g14"]),
-             ("c5", ["g14", "g15"]), ("c6", ["g15", "g16"]), ("c7", ["g16"])]
-    for member, groups in chain:
-        edges += [(member, g) for g in groups]
-    return edges + [("m1", "g1"), (None, "g2"), ("m9", None)]
+def desk_edges():
+    """Two desks joined by one trade, a ring of three groups, and a group that shares nothing."""
+    desks = [("swap", "east"), ("repo", "east"), ("repo", "west"), ("bond", "west"), ("bond", "west")]
+    ring = [("r1", "ring-a"), ("r1", "ring-b"), ("r2", "ring-b"), ("r2", "ring-c"), ("r3", "ring-c"), ("r3", "ring-a")]
+    return desks + ring + [("solo", "lone"), (None, "abandoned"), ("adrift", None)]
 
 
 def union_find(edges):
@@ -41,13 +38,32 @@ def union_find(edges):
     return {(g, m): best[find(("g", g))] for g, m in clean}
 
 
-def test_sample_ids_are_sparse_string_order_ranks(spark):
-    df = spark.createDataFrame(sample_edges(), SCHEMA)
-    got = graph.connected_groups(df, "trade_ref_id", "trade_ref_group").collect()
-    ids = sorted({r.group_id for r in got})
-    assert ids == [1, 2, 10]
-    sizes = {i: sum(1 for r in got if r.group_id == i) for i in ids}
-    assert sizes == {1: 7, 2: 14, 10: 2}
+def test_ids_are_the_smallest_rank_of_each_component(spark):
+    df = spark.createDataFrame(desk_edges(), SCHEMA)
+    got = {(r.trade_ref_group, r.trade_ref_id): r.group_id
+           for r in graph.connected_groups(df, "trade_ref_id", "trade_ref_group").collect()}
+    # Ranks among linked groups: east 1, lone 2, ring-a 3, ring-b 4, ring-c 5, west 6.
+    assert len(got) == 11
+    assert {g: i for (g, _), i in got.items()} == {
+        "east": 1, "west": 1, "lone": 2, "ring-a": 3, "ring-b": 3, "ring-c": 3}
+
+
+def test_hub_with_many_members_gets_one_id(spark):
+    # One group with 20,000 members, each of which also sits in a group of its own.
+    members = spark.range(20_000).select(F.concat(F.lit("m"), "id").alias("trade_ref_id"), F.col("id"))
+    df = (members.select("trade_ref_id", F.lit("hub").alias("trade_ref_group"))
+          .unionByName(members.select("trade_ref_id", F.concat(F.lit("own"), "id").alias("trade_ref_group"))))
+    ids = graph.connected_groups(df, "trade_ref_id", "trade_ref_group").groupBy("group_id").count().collect()
+    assert [tuple(r) for r in ids] == [(1, 40_000)]
+
+
+def test_groups_without_members_have_ranks(spark):
+    df = spark.createDataFrame([("t", "b"), (None, "a"), ("t", "c"), ("u", None)], SCHEMA)
+    ranks = {r["group"]: r["rank"] for r in graph.group_ranks(df.withColumnRenamed("trade_ref_group", "group")).collect()}
+    assert ranks == {"a": 1, "b": 2, "c": 3}
+    got = {r.trade_ref_group: (r.member_label, r.group_label)
+           for r in graph.label_round(df, "trade_ref_id", "trade_ref_group").collect()}
+    assert got == {"b": (2, 2), "c": (2, 2)}
 
 
 def test_long_chain_converges(spark):

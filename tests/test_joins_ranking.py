@@ -1,5 +1,8 @@
 """Band and previous-period joins, densification, depth picks and first-by-order."""
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import band_join, densify_series, previous_period_join
@@ -14,8 +17,28 @@ def test_band_join_edges_overlap_gaps_and_nulls(spark):
     bands = spark.createDataFrame(BANDS, "grade string, lo double, hi double")
     got = sorted((r.id, r.grade) for r in band_join(facts, bands, "p", "lo", "hi").collect())
     assert got == [(1, "A"), (1, "A+"), (4, "A+"), (4, "HON"), (5, "B")]
-    binned = sorted((r.id, r.grade) for r in band_join(facts, bands, "p", "lo", "hi", max_broadcast_rows=0).collect())
-    assert binned == got
+
+
+def test_band_join_equals_all_comparisons_for_lengths_of_any_size(spark):
+    rnd = random.Random(3)
+    inf = float("inf")
+    bands = [(i, lo := rnd.uniform(-1e3, 1e3), lo + 10 ** rnd.uniform(-9, 5)) for i in range(60)]
+    bands += [(60, 5.0, 5.0), (61, -inf, 0.0), (62, 0.0, inf), (63, 3.0, 1.0), (64, None, 9.0), (65, 1e-12, 2e-12)]
+    values = [rnd.uniform(-1e3, 1e3) for _ in range(200)] + [5.0, 0.0, 1.5e-12, inf, None, bands[0][1], bands[0][2]]
+    got = band_join(spark.createDataFrame(list(enumerate(values)), "id int, v double"),
+                    spark.createDataFrame(bands, "band int, lo double, hi double"), "v", "lo", "hi")
+    want = sorted((i, b) for i, v in enumerate(values) for b, lo, hi in bands
+                  if v is not None and lo is not None and lo <= v <= hi)
+    assert sorted((r.id, r.band) for r in got.collect()) == want
+
+
+def test_band_join_on_dates_with_open_ended_bands(spark):
+    day = dt.date
+    facts = spark.createDataFrame([(1, day(2024, 2, 29)), (2, day(2026, 1, 1)), (3, None)], "id int, d date")
+    bands = spark.createDataFrame([("y", day(2024, 1, 1), day(2024, 12, 31)), ("open", day(2024, 2, 29), day(9999, 12, 31)),
+                                   ("day", day(2026, 1, 1), day(2026, 1, 1))], "b string, lo date, hi date")
+    got = sorted((r.id, r.b) for r in band_join(facts, bands, "d", "lo", "hi").collect())
+    assert got == [(1, "open"), (1, "y"), (2, "day"), (2, "open")]
 
 
 def test_previous_period_needs_both_years_to_rise(spark):

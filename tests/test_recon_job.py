@@ -36,3 +36,24 @@ def test_bad_configs_fail_before_reading(spark, tiny):
         validate_config(spark, load_config(text + "inclusion: [x]\n"))
     with pytest.raises(ValueError):
         validate_config(spark, load_config(text.replace("weight_in_lbs]", "weight]")))
+
+
+@pytest.mark.parametrize("keys", [["name"], ["name", "year"], ["name", "year", "origin"]])
+def test_drill_down_queries_return_the_counted_rows(spark, tiny, keys):
+    text = YAML.format(root=tiny).replace("join_columns: [name, year]", f"join_columns: [{', '.join(keys)}]")
+    cfg = load_config(text.replace("origin, weight_in_lbs]", "weight_in_lbs]"))
+    base = job_dir(spark, "t-drill")
+    lines = run_recon_job(spark, cfg, "2026-01-31", "drill", f"{base}/store", f"{base}/summary").collect()
+    assert len(lines) == 5 and any(line["value"] for line in lines)
+    for line in lines:
+        assert spark.sql(line["query"]).count() == line["value"], line["particular"]
+
+
+def test_table_check_reports_passed_or_failed(spark):
+    left = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "x int, y string")
+    right = spark.createDataFrame([(2, None), (3, "c"), (4, "d")], "x int, y string")
+    for actual, expected, verdict in ((left, left, ("passed", 0, 0)), (left, right, ("failed", 1, 2))):
+        folder = job_dir(spark, "t-verify")
+        rows = fleet.verify_and_report(spark, actual, expected, folder)
+        assert rows.count() == verdict[1] + verdict[2]
+        assert tuple(spark.read.parquet(f"{folder}/report").first()) == verdict

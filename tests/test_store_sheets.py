@@ -24,6 +24,12 @@ def test_select_update_delete(spark):
         store.delete_where(df, {})
 
 
+def test_criteria_reach_the_scan(spark, tiny):
+    found = store.select_where(spark.read.parquet(f"{tiny}/students.parquet"), {"name": "x", "student_id": 3})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(name,x)" in plan and "EqualTo(student_id,3)" in plan
+
+
 def test_truncate_overwrite_append(spark):
     table = job_dir(spark, "t-students")
     spark.createDataFrame(ROWS, SCHEMA).write.parquet(table)
@@ -43,9 +49,14 @@ def test_generic_round_trip_and_width_limit(spark):
     header = enc.where("_id_ = '_id_'").first()
     assert (header.col1, header.col3, header._bus_dt_) == ("a", "c", "_bus_dt_")
     store_path = job_dir(spark, "t-generic")
-    generic.append_to_store(enc, store_path, "r")
-    back = generic.decode(generic.read_store(spark, store_path), "r", 4, "2026-01-01", df.schema)
+    generic.append_to_store(enc, store_path, "r", 4, "2026-01-01")
+    # Other stages and dates of the run are stored on their own, and storing again replaces only one result.
+    for stage, date in ((5, "2026-01-01"), (4, "2026-01-02"), (5, "2026-01-01")):
+        generic.append_to_store(generic.encode(df.limit(1), "r", stage, date, "x"), store_path, "r", stage, date)
+    stored = generic.read_store(spark, store_path)
+    back = generic.decode(stored, "r", 4, "2026-01-01", df.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    assert stored.where("_id_ = '_id_'").count() == 3 and stored.count() == 7
     wide = spark.range(1).selectExpr(*[f"id as c{i}" for i in range(51)])
     with pytest.raises(ValueError):
         generic.encode(wide, "r", 1, "d", "x")
@@ -93,14 +104,15 @@ def test_verify_tables_and_union_many(spark):
 def test_observed_metrics_and_side_records(spark):
     from pyspark.sql import functions as F
 
-    from tessera.operators.aggregates import observe_metrics, observe_records
+    from tessera.operators.aggregates import observe_metrics, tee_side_records
 
     df = spark.createDataFrame([(i, "Rejected" if i % 4 == 0 else "New") for i in range(12)], "id int, t string")
     observed, obs = observe_metrics(df, "m", {"rows": F.count(F.lit(1)), "twos": F.sum(F.lit(2))})
     assert observed.count() == 12 and obs.get == {"rows": 12, "twos": 24}
-    passed, side = observe_records(df, "side", ["id"], F.col("t") == "Rejected")
-    assert passed.count() == 12
-    assert side.get["matched"] == 3 and sorted(r.id for r in side.get["records"]) == [0, 4, 8]
+    base = job_dir(spark, "t-tee")
+    tee_side_records(df, F.col("t") == "Rejected", f"{base}/main", f"{base}/side")
+    assert spark.read.parquet(f"{base}/main").count() == 12
+    assert sorted(r.id for r in spark.read.parquet(f"{base}/side").collect()) == [0, 4, 8]
 
 
 def test_scalar_udf_and_batches(spark):

@@ -71,3 +71,20 @@ def first_by_order(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
         F.min(F.struct(*[F.col(f"`{c}`") for c in (*order, *rest)])).alias("_best_"))
     return best.select(*[F.col(f"`{k}`") if k in keys else F.col(f"_best_.`{k}`").alias(k)
                          for k in df.columns])
+
+
+def with_next(df: DataFrame, keys: list[str], order: list[str], values: list[str], bucket: Column,
+              name: str = "next") -> DataFrame:
+    """Add the ``values`` of the row that follows within ``keys`` in ``order``, as a struct (null for the last).
+
+    ``bucket`` never falls as ``order`` rises, such as the day of a time.  Rows are compared inside
+    their bucket, and only the first row of each bucket is compared across buckets, so a key with very many
+    rows spreads over many tasks.
+    """
+    rows = df.withColumn("_bucket_", bucket)
+    inside = Window.partitionBy(*keys, "_bucket_").orderBy(*order)
+    heads = rows.groupBy(*keys, "_bucket_").agg(F.min_by(F.struct(*values), F.struct(*order)).alias("_head_"))
+    later = heads.select(*keys, "_bucket_", F.lead("_head_").over(
+        Window.partitionBy(*keys).orderBy("_bucket_")).alias("_later_"))
+    return (rows.withColumn(name, F.lead(F.struct(*values)).over(inside)).join(later, [*keys, "_bucket_"])
+            .withColumn(name, F.coalesce(name, "_later_")).drop("_bucket_", "_later_"))

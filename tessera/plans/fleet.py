@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.operators import generic, reconcile, sets
 from tessera.operators.ranking import first_by_order
@@ -127,6 +128,64 @@ def snapshot_verify(spark: SparkSession, root: str) -> DataFrame:
     return verify_and_report(spark, mart, legacy, job_dir(spark, "snapshot-verify"))
 
 
+CHECK_SCHEMA = "`check` string, outcome string, extra_actual bigint, extra_expected bigint, details string"
+
+
+def recon_control_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the reconciliation's results account for every source row: one verdict per check.
+
+    The report is stored as a table, and the extra rows of each check that could compare its tables beside it.
+    """
+    legacy, mart = _sides(spark, root)
+    stacked = recon_stacked(spark, root)
+
+    def accounted(only: DataFrame, source: str) -> DataFrame:
+        return only.unionByName(stacked.where(F.col("_source_table_") == source).drop("_source_table_", "mismatch"))
+
+    checks = {
+        "snapshots": (mart, legacy),
+        "legacy_accounted": (accounted(recon_only_left(spark, root), SPEC.left_name), legacy),
+        "mart_accounted": (accounted(recon_only_right(spark, root), SPEC.right_name), mart),
+        "stacked_layout": (stacked, legacy),
+    }
+    folder, report = job_dir(spark, "recon-control"), []
+    for name, (actual, expected) in checks.items():
+        unlike = sorted(set(actual.columns) ^ set(expected.columns))
+        if unlike:
+            report.append((name, "failed", None, None, f"columns on one side only: {', '.join(unlike)}"))
+            continue
+        verify_and_report(spark, actual, expected, f"{folder}/check={name}")
+        found = spark.read.parquet(f"{folder}/check={name}/report").first()
+        report.append((name, found["status"], found["extra_actual"], found["extra_expected"],
+                       f"extra rows in {folder}/check={name}/rows"))
+    spark.createDataFrame(report, CHECK_SCHEMA).write.parquet(f"{folder}/report")
+    return spark.read.parquet(f"{folder}/report")
+
+
+def simplified(name: Column) -> Column:
+    """A name in Unicode form NFC and lower case, with runs of white space as one space and none at the ends."""
+
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    return F.trim(F.regexp_replace(F.lower(composed(name)), "[ \\t\\r\\n\u00a0]+", " "))
+
+
+def recon_near_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Unmatched keys of the two snapshots that differ only in white space, case or Unicode form."""
+    legacy, mart = (side.where("name IS NOT NULL AND year IS NOT NULL").groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows"))
+                    for side in _sides(spark, root))
+
+    def unmatched(keys: DataFrame, others: DataFrame, label: str) -> DataFrame:
+        return keys.join(others, list(KEYS), "left_anti").select(
+            "year", simplified(F.col("name")).alias("_plain_"), F.col("name").alias(f"{label}_name"),
+            F.col("rows").alias(f"{label}_rows"))
+
+    return (unmatched(legacy, mart, "legacy").join(unmatched(mart, legacy, "data_mart"), ["year", "_plain_"])
+            .select("year", "legacy_name", "data_mart_name", "legacy_rows", "data_mart_rows"))
+
+
 def verify_and_report(spark: SparkSession, actual: DataFrame, expected: DataFrame, folder: str) -> DataFrame:
     """Store the differing rows in ``folder/rows`` and the one-row verdict in ``folder/report``; returns the rows."""
     sets.verify_tables(actual, expected).write.parquet(f"{folder}/rows")
@@ -280,3 +339,32 @@ b AS (SELECT coalesce(l.name, r.name) AS name, coalesce(l.year, r.year) AS year,
              coalesce(r.n, 0) AS right_rows FROM l FULL OUTER JOIN r ON l.name = r.name AND l.year = r.year)
 SELECT name, year, left_rows, right_rows, left_rows * right_rows AS pairs FROM b WHERE left_rows > 1 OR right_rows > 1
 """
+
+
+def _sides_differ_sql(actual: str, expected: str) -> str:
+    return f"(SELECT count(*) FROM (SELECT {_COLS} FROM {actual} EXCEPT SELECT {_COLS} FROM {expected}))"
+
+
+# Without ``details``, whose wording is free.
+RECON_CONTROL_JOB_SQL = f"""
+WITH c AS (SELECT {_sides_differ_sql("fleet_mart", "fleet_legacy")} AS a, {_sides_differ_sql("fleet_legacy", "fleet_mart")} AS e)
+SELECT 'snapshots' AS "check", CASE WHEN a + e = 0 THEN 'passed' ELSE 'failed' END AS outcome,
+       a AS extra_actual, e AS extra_expected FROM c
+UNION ALL VALUES ('legacy_accounted', 'passed', 0, 0), ('mart_accounted', 'passed', 0, 0),
+                 ('stacked_layout', 'failed', NULL, NULL)
+"""
+
+_PLAIN_SQL = r"trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\r\n' || chr(160) || ']+', ' ', 'g'), ' ')"
+
+
+def _keys_sql(table: str) -> str:
+    return (f"SELECT name, year, count(*) AS n, {_PLAIN_SQL} AS plain FROM {table} "
+            "WHERE name IS NOT NULL AND year IS NOT NULL GROUP BY ALL")
+
+
+RECON_NEAR_MATCHES_SQL = f"""
+WITH l AS ({_keys_sql("fleet_legacy")}), m AS ({_keys_sql("fleet_mart")})
+SELECT l.year, l.name AS legacy_name, m.name AS data_mart_name, l.n AS legacy_rows, m.n AS data_mart_rows
+FROM l ANTI JOIN fleet_mart x ON x.name = l.name AND x.year = l.year
+JOIN (SELECT * FROM m ANTI JOIN fleet_legacy x ON x.name = m.name AND x.year = m.year) m ON m.year = l.year AND m.plain = l.plain
+"""

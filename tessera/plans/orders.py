@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators.aggregates import first_last_by_time, lifecycle, observe_metrics, tee_side_records
 from tessera.operators.joins import previous_period_join
-from tessera.operators.ranking import nest_sorted
+from tessera.operators.ranking import nest_sorted, with_next
 from tessera.session import job_dir
 from tessera.sources.tables import read_table
 
@@ -38,6 +38,18 @@ def order_final_states(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.avg("lifetime_seconds").alias("mean_lifetime_seconds"))
 
 
+def order_command_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of commands that follow each other in an order: steps, orders and mean seconds between them."""
+    commands = (read_table(spark, root, "order_commands")
+                .where("system_create_ts IS NOT NULL AND command_type IS NOT NULL").distinct())
+    order = ["system_create_ts", "command_type"]
+    steps = with_next(commands, ["id"], order, order, F.to_date("system_create_ts")).where("next IS NOT NULL")
+    micros = F.unix_micros("next.system_create_ts") - F.unix_micros("system_create_ts")
+    return steps.groupBy(F.col("command_type").alias("from_command"), F.col("next.command_type").alias("to_command")).agg(
+        F.count(F.lit(1)).alias("steps"), F.count_distinct("id").alias("orders"),
+        F.avg(micros / F.lit(1_000_000.0)).alias("avg_seconds"))
+
+
 def order_commands_observed(spark: SparkSession, root: str) -> DataFrame:
     """Order commands written through unchanged while row count, null times, a long sum and
     the id total are observed; the metrics are logged once the write completes."""
@@ -136,3 +148,13 @@ ORDER_FINAL_STATES_SQL = f"""
 SELECT last_command, count(*) AS orders, avg(lifetime_seconds) AS mean_lifetime_seconds
 FROM ({ORDER_LIFECYCLE_DURATIONS_SQL}) GROUP BY last_command
 """
+
+ORDER_COMMAND_TRANSITIONS_SQL = """
+WITH c AS (SELECT DISTINCT id, command_type, system_create_ts AS ts FROM order_commands
+           WHERE command_type IS NOT NULL AND system_create_ts IS NOT NULL),
+n AS (SELECT *, lead(command_type) OVER w AS to_command, lead(ts) OVER w AS later FROM c
+      WINDOW w AS (PARTITION BY id ORDER BY ts, command_type))
+SELECT command_type AS from_command, to_command, count(*) AS steps, count(DISTINCT id) AS orders,
+       avg((epoch_us(later) - epoch_us(ts)) / 1000000.0) AS avg_seconds
+FROM n WHERE to_command IS NOT NULL GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.values import conform_schema
+from tessera.operators.ranking import with_next
 from tessera.session import job_dir
 from tessera.sources.tables import SCHEMAS, read_table, stream_table
 from tessera.streaming import readings
@@ -90,6 +91,18 @@ def sensor_minute_stats(spark: SparkSession, root: str) -> DataFrame:
                             job_dir(spark, "minute-stats"))
 
 
+def sensor_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of offsets missing from a topic partition, with the broker times just before and after."""
+    records = read_table(spark, root, "sensor_messages").groupBy("topic", "partition", "offset").agg(
+        F.min("timestamp").alias("ts_before"))
+    follow = with_next(records, ["topic", "partition"], ["offset"], ["offset", "ts_before"],
+                       F.expr("`offset` div 1000000"))
+    missing = F.col("next.offset") - F.col("offset") - 1
+    return follow.where(missing > 0).select(
+        "topic", "partition", (F.col("offset") + 1).alias("first_missing"), (F.col("next.offset") - 1).alias("last_missing"),
+        missing.alias("missing"), "ts_before", F.col("next.ts_before").alias("ts_after"))
+
+
 def reading_conform(spark: SparkSession, root: str) -> DataFrame:
     """Parsed reading fields cast by name to the template's types; bad text becomes null."""
     parsed = readings.parse_readings(read_table(spark, root, "sensor_messages"))
@@ -148,3 +161,12 @@ WITH m AS (SELECT concat_ws(',', coalesce(strftime(ts, '%H:%M:%S.%g'), ''), coal
                           coalesce(CAST(TRY_CAST(trunc(value) AS BIGINT) AS VARCHAR), '')) AS msg FROM events)
 SELECT 'temperature' AS topic, msg AS key, msg AS value FROM m
 """
+
+SENSOR_OFFSET_GAPS_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM sensor_messages GROUP BY ALL),
+n AS (SELECT *, lead("offset") OVER w AS later, lead(ts) OVER w AS ts_after FROM r
+      WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", "offset" + 1 AS first_missing, later - 1 AS last_missing, later - "offset" - 1 AS missing,
+       ts AS ts_before, ts_after
+FROM n WHERE later > "offset" + 1
+"""

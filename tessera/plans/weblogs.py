@@ -44,6 +44,17 @@ def weblog_status_hourly(spark: SparkSession, root: str) -> DataFrame:
     return status_hourly(parse_lines(read_table(spark, root, "weblog_lines")))
 
 
+def weblog_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Requests grouped into visits: runs of one address with at most 30 minutes between requests."""
+    good = parse_lines(read_table(spark, root, "weblog_lines")).where("matched AND ip IS NOT NULL AND ts IS NOT NULL")
+    # A session window ends before its gap has passed, so a request after exactly 30 minutes needs a little more.
+    visits = good.groupBy("ip", F.session_window("ts", "30 minutes 1 microsecond")).agg(
+        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status") >= 400).alias("errors"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"))
+    return visits.drop("session_window")
+
+
+
 _LOG = r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$'
 
 WEBLOG_PARSE_SQL = f"""
@@ -71,3 +82,12 @@ SELECT date_trunc('hour', ts) AS hour_start, status, count(*) AS hits,
        coalesce(sum(bytes), 0) AS total_bytes, count(*) FILTER (WHERE bytes IS NULL) AS no_bytes
 FROM p WHERE matched AND ts IS NOT NULL GROUP BY 1, 2
 """
+
+WEBLOG_VISITS_SQL = f"""
+WITH p AS (SELECT * FROM ({WEBLOG_PARSE_SQL}) WHERE matched AND ip IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY ip ORDER BY ts) + INTERVAL 30 MINUTE, true) AS opens FROM p),
+v AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY ip ORDER BY ts) AS visit FROM g)
+SELECT ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requests,
+       count(*) FILTER (WHERE status >= 400) AS errors, coalesce(sum(bytes), 0)::BIGINT AS total_bytes
+FROM v GROUP BY ip, visit
+"""

@@ -84,6 +84,8 @@ ACCESS_LOG = Pattern(
     r'(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"',
     ("ip", "client", "user", "time_text", "request", "status", "bytes", "referer", "agent"),
 )
+# Control characters in an order that no log line holds.
+SEPARATOR = "\x1e\x1f\x1e"
 ACCESS_LOG_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
@@ -93,12 +95,15 @@ def parse_access_log(line: Column) -> dict[str, Column]:
     Unmatched lines give nulls; a missing address is null; ``bytes`` is null for
     ``-`` or anything but digits; ``ts`` parses the bracketed time, null if invalid.
     """
-    name, f = regex_cascade(line, [ACCESS_LOG])
-    matched = F.coalesce(name.isNotNull(), F.lit(False))
+    # One pass puts every group behind a separator; lines that do not fit stay as they are.
+    marks = "".join(f"{SEPARATOR}${i}" for i in range(1, len(ACCESS_LOG.fields) + 1))
+    parts = F.split(F.regexp_replace(line, rf"\A(?:{ACCESS_LOG.regex})\z", marks), SEPARATOR)
+    matched = F.coalesce(F.size(parts) > 1, F.lit(False))
+    f = {name: F.when(matched, F.get(parts, i)) for i, name in enumerate(ACCESS_LOG.fields, 1)}
     ip = F.when(f["ip"] != "", f["ip"])
     status = f["status"].try_cast("int")
     bytes_ = F.when(f["bytes"].rlike(r"\A\d+\z"), f["bytes"].try_cast("bigint"))
-    inner = F.regexp_extract(f["time_text"], r"\A\[(.*)\]\z", 1)
+    inner = F.substring(f["time_text"], F.lit(2), F.length(f["time_text"]) - 2)
     ts = F.when(matched, F.try_to_timestamp(inner, F.lit(ACCESS_LOG_TIME)))
     return {"matched": matched, "ip": ip, "client": f["client"], "user": f["user"],
             "time_text": f["time_text"], "request": f["request"], "status": status, "bytes": bytes_,

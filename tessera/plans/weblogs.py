@@ -11,18 +11,23 @@ from tessera.sources.tables import read_table
 FIELDS = ["matched", "ip", "client", "user", "time_text", "request", "status", "bytes", "referer", "agent", "ts"]
 
 
-def parse_lines(lines: DataFrame, column: str = "value") -> DataFrame:
-    """The access-log fields of every line; unmatched lines keep only ``matched = false``."""
+def parse_lines(lines: DataFrame, column: str = "value", *kept: str) -> DataFrame:
+    """The access-log fields of every line; unmatched lines keep only ``matched = false``.
+
+    ``kept`` names columns of ``lines`` that stay beside the fields.
+    """
     f = parse_access_log(F.col(column))
-    return lines.select(*[f[k].alias(k) for k in FIELDS])
+    return lines.select(*kept, *[f[k].alias(k) for k in FIELDS])
 
 
 def weblog_parse(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Parse every log line; lines that do not fit the format also go to a quarantine folder."""
-    lines = read_table(spark, root, "weblog_lines")
-    target = quarantine or job_dir(spark, "weblog-quarantine")
-    lines.where(~parse_access_log(F.col("value"))["matched"]).write.mode("overwrite").text(target)
-    return parse_lines(lines)
+    """Parse every log line once; lines that do not fit the format also go to a quarantine folder."""
+    parsed = job_dir(spark, "weblog-parsed")
+    parse_lines(read_table(spark, root, "weblog_lines"), "value", "value").write.parquet(parsed)
+    stored = spark.read.parquet(parsed)
+    (stored.where("NOT matched").select("value").write.mode("overwrite")
+     .text(quarantine or job_dir(spark, "weblog-quarantine")))
+    return stored.select(*FIELDS)
 
 
 def status_hourly(parsed: DataFrame) -> DataFrame:

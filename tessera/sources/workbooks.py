@@ -97,9 +97,9 @@ def _cell(c, shared: list[str]) -> tuple[str, str | None]:
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [cell for path, content in zip(batch["path"], batch["content"])
-                for cell in workbook_cells(path, content)]
-        yield pd.DataFrame(rows, columns=["book", "sheet", "row_no", "col_no", "kind", "text"])
+        for path, content in zip(batch["path"], batch["content"]):
+            yield pd.DataFrame(workbook_cells(path, content),
+                               columns=["book", "sheet", "row_no", "col_no", "kind", "text"])
 
 
 def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:

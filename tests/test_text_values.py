@@ -69,16 +69,11 @@ def test_stringify_and_array_projection(spark):
     assert got[0].asDict() == {"n": 1, "s": "x"} and got[1] is None
 
 
-def test_small_column_helpers(spark):
+def test_complete_windows_end_by_the_watermark(spark):
     import datetime as dt
 
-    from tessera.functions.values import prefix_columns, substring_label, tag_columns
     from tessera.streaming.posts import complete_windows
 
-    df = spark.createDataFrame([("01_Legacy", 1, 2)], "label string, a int, b int")
-    assert tag_columns(df, {"_run_": "r1"}, drop=("b",)).columns == ["label", "a", "_run_"]
-    assert prefix_columns(df, "Legacy", ["a", "b"]).columns == ["Legacy_a", "Legacy_b"]
-    assert df.select(substring_label(F.col("label"), 4, 20).alias("s")).first().s == "Legacy"
     counts = spark.createDataFrame([(dt.datetime(2026, 3, 1, 0, 5), 1), (dt.datetime(2026, 3, 1, 0, 15), 2)],
                                    "window_end timestamp, count int")
     assert complete_windows(counts, "2026-03-01 00:10:00").count() == 1

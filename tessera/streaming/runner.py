@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,17 +40,29 @@ def start_append(stream: DataFrame, out: str, checkpoint: str, trigger: str | No
     return _trigger(w, trigger).start(out)
 
 
-def _write_batch(out: str):
+# After so many batches of a changelog its current rows are written as a snapshot, from which reading starts.
+SNAPSHOT_EVERY = 50
+
+
+def _write_batch(out: str, keys: list[str] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        if keys is not None and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
+            current = latest_per_key(batch.sparkSession, out, schema, keys, before=batch_id)
+            current.write.mode("overwrite").parquet(f"{out}-snapshots/upto={batch_id}")
     return write
 
 
 def start_changelog(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                    mode: str = "update", name: str | None = None) -> StreamingQuery:
-    """Start writing each micro-batch's changed rows to ``out/batch_id=<n>``."""
+                    mode: str = "update", name: str | None = None, keys: list[str] | None = None) -> StreamingQuery:
+    """Start writing each micro-batch's changed rows to ``out/batch_id=<n>``.
+
+    With ``keys`` the current row per key is also written now and then, so the time to read the
+    result does not grow with the job's age.
+    """
     w = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(_write_batch(out)))
+         .foreachBatch(_write_batch(out, keys)))
     if name:
         w = w.queryName(name)
     return _trigger(w, trigger).start()
@@ -92,13 +105,27 @@ def run(query: StreamingQuery, stop_after_batches: int | None = None, poll_secon
     return sum(read.values())
 
 
-def latest_per_key(spark: SparkSession, out: str, schema: str, keys: list[str]) -> DataFrame:
+def _last_snapshot(spark: SparkSession, out: str, before: int | None) -> int | None:
+    try:
+        found = spark.read.schema("upto bigint").parquet(f"{out}-snapshots")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return found.where(F.lit(True) if before is None else F.col("upto") < before).agg(F.max("upto")).first()[0]
+
+
+def latest_per_key(spark: SparkSession, out: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
     """The current result of a changelog: per key, the row of the highest batch id.
 
-    ``schema`` is the row layout without ``batch_id``.  An empty changelog gives
-    an empty result.
+    ``schema`` is the row layout without ``batch_id``.  Reading starts at the last snapshot, with
+    ``before`` at the last one older than that batch.  An empty changelog gives an empty result.
     """
     log = spark.read.schema(schema + ", batch_id bigint").parquet(out)
+    upto = _last_snapshot(spark, out, before)
+    if upto is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{out}-snapshots/upto={upto}")
+        log = log.where(F.col("batch_id") > upto).unionByName(snapshot.withColumn("batch_id", F.lit(upto).cast("bigint")))
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     if not keys:
         top = log.agg(F.max("batch_id").alias("_top_"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.plans import posts, sensors
 from tessera.session import job_dir
 from tessera.sources.tables import SCHEMAS, stream_table
-from tessera.streaming import posts as feed, readings
+from tessera.streaming import posts as feed, readings, runner
 from tessera.streaming.runner import LateRowsDropped, PartitionFileWriter, run, start_append
 
 from .conftest import rows_of
@@ -97,6 +97,23 @@ def test_complete_windows_appear_once_while_the_feed_runs(spark):
     assert len(batches) >= 3 and last > T0 + dt.timedelta(seconds=1_200)
 
 
+def test_results_are_read_from_the_last_snapshot(spark, monkeypatch):
+    monkeypatch.setattr(runner, "SNAPSHOT_EVERY", 2)
+    parts = [[post(10 * i + j, i, f"w{j} w{i} all") for j in range(4)] for i in range(5)]
+    root = in_files(spark, "posts", parts)
+    base = job_dir(spark, "t-snapshots")
+    stream = feed.word_counts(stream_table(spark, root, "posts", max_files_per_trigger=1))
+    run(runner.start_changelog(stream, f"{base}/log", f"{base}/checkpoint", keys=["word"]))
+    got = runner.latest_per_key(spark, f"{base}/log", "word string, count bigint", ["word"])
+    rows = [r for part in parts for r in part]
+    assert rows_of(got) == rows_of(feed.word_counts(spark.createDataFrame(rows, SCHEMAS["posts"])))
+    assert runner._last_snapshot(spark, f"{base}/log", None) == 3
+    stats = runner.start_changelog(feed.length_stats(stream_table(spark, root, "posts", max_files_per_trigger=1)),
+                                   f"{base}/stats", f"{base}/stats-checkpoint", keys=[])
+    run(stats)
+    assert runner.latest_per_key(spark, f"{base}/stats", posts.STATS_SCHEMA, []).first()["total_posts"] == 20
+
+
 def test_partition_writer_holds_few_rows(tmp_path, spark):
     writer = PartitionFileWriter(str(tmp_path), ["a"], held_rows=10)
     writer.open(0, 7)

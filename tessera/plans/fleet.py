@@ -132,7 +132,7 @@ CHECK_SCHEMA = "`check` string, outcome string, extra_actual bigint, extra_expec
 
 
 def recon_control_job(spark: SparkSession, root: str) -> DataFrame:
-    """Whether the reconciliation's results account for every source row: one verdict per check.
+    """Whether the reconciliation's results account for every source row: one outcome per check.
 
     The report is stored as a table, and the extra rows of each check that could compare its tables beside it.
     """
@@ -187,7 +187,7 @@ def recon_near_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_and_report(spark: SparkSession, actual: DataFrame, expected: DataFrame, folder: str) -> DataFrame:
-    """Store the differing rows in ``folder/rows`` and the one-row verdict in ``folder/report``; returns the rows."""
+    """Store the differing rows in ``folder/rows`` and the one-row outcome in ``folder/report``; returns the rows."""
     sets.verify_tables(actual, expected).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
     report = sets.verification_report(rows)

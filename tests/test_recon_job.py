@@ -52,8 +52,8 @@ def test_drill_down_queries_return_the_counted_rows(spark, tiny, keys):
 def test_table_check_reports_passed_or_failed(spark):
     left = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "x int, y string")
     right = spark.createDataFrame([(2, None), (3, "c"), (4, "d")], "x int, y string")
-    for actual, expected, verdict in ((left, left, ("passed", 0, 0)), (left, right, ("failed", 1, 2))):
+    for actual, expected, outcome in ((left, left, ("passed", 0, 0)), (left, right, ("failed", 1, 2))):
         folder = job_dir(spark, "t-verify")
         rows = fleet.verify_and_report(spark, actual, expected, folder)
-        assert rows.count() == verdict[1] + verdict[2]
-        assert tuple(spark.read.parquet(f"{folder}/report").first()) == verdict
+        assert rows.count() == outcome[1] + outcome[2]
+        assert tuple(spark.read.parquet(f"{folder}/report").first()) == outcome

@@ -11,7 +11,7 @@ set sizes give.  The matrix is cut into blocks so that no product spans the corp
 1. Documents with equal sets become one row, however many there are.
 2. Linked sets of sizes ``a`` and ``b`` differ in at most
    ``(100 - p) / (100 + p) * (a + b)`` shingles.  Shingles are dealt by hash into
-   more parts than that, so linked sets agree in at least one whole part.  Rows
+   more parts than that, so linked sets agree in several whole parts.  Rows
    that share a part, directly or through others, form a block; a pair in
    different blocks cannot link.
 3. Each block is multiplied in one task.  A block above ``BLOCK_SHINGLES`` is cut
@@ -32,12 +32,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.operators.graph import component_roots
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, job_dir
 from tessera.sources.tables import read_table
 
 # Shingles multiplied in one task: about 100 bytes of memory each at the peak.
 BLOCK_SHINGLES = 3_000_000
 MAX_CACHED_WORDS = 500_000
+# Documents in which frequent shingles are looked for, in how many of them a shingle counts as
+# frequent, and the longest list of such shingles (8 bytes each in every task).
+SAMPLE_DOCS = 10_000
+SAMPLE_REPEATS = 3
+MAX_FREQUENT = 500_000
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -96,19 +101,24 @@ def class_parts(percent: int, cls: int, first: int) -> tuple[np.ndarray, np.ndar
     """
     small = first - 1
     differ = (100 - percent) * (small + small * 100 // percent) // (100 + percent)
-    spare = -(-differ // 16)
+    spare = -(-differ // 6)
     parts = differ + 1 + spare
     cuts = np.array([i * (1 << 64) // parts for i in range(1, parts)], np.uint64)
     salts = scramble(np.arange(parts, dtype=np.uint64) + np.uint64((cls + 1) << 32))
     return cuts, salts, spare
 
 
-def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+def part_keys(grams: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """Keys of the parts of a sorted shingle set; linked sets have one in common.
 
-    Empty parts are left out unless there are more of them than spare parts, in
-    which case the agreeing parts could all be empty ones.
+    Parts without a shingle outside ``frequent`` (sorted) say little, since unlike documents share
+    them with a common passage.  They are left out unless there are more of them than spare parts, in which
+    case the agreeing parts could all be such ones.
     """
+    rare = np.ones(len(grams), bool)
+    if len(frequent):
+        rare = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] != grams
+    rare_before = np.concatenate([[0], np.cumsum(rare)])
     starts = size_classes(percent, 1 << len(grams).bit_length())
     own = int(np.searchsorted(starts, len(grams), "right")) - 1
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(grams), dtype=np.uint64)])
@@ -116,34 +126,67 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     for cls in (own, own + 1):
         cuts, salts, spare = class_parts(percent, cls, starts[cls])
         bounds = np.concatenate([[0], np.searchsorted(grams, cuts), [len(grams)]])
-        full = np.diff(bounds) > 0
+        telling = np.diff(rare_before[bounds]) > 0
         key = scramble(running[bounds[1:]] - running[bounds[:-1]] + salts)
-        keys.append(key[full] if len(full) - np.count_nonzero(full) <= spare else key)
+        keys.append(key[telling] if len(telling) - np.count_nonzero(telling) <= spare else key)
     return np.concatenate(keys)
 
 
-def set_features(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``parts``."""
+def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles`` and ``set_key``, which is equal for equal sets."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, set_keys, parts = [], [], []
+            sets = (shingle_set(text.as_py(), words, hashes) for text in batch.column("text"))
+            rows = np.array([(len(grams), digest(grams.tobytes())) for grams in sets], np.uint64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *[pa.array(side.view(np.int64)) for side in np.ascontiguousarray(rows.T)]],
+                names=["doc_id", "n_shingles", "set_key"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        compute, "doc_id bigint, n_shingles bigint, set_key bigint")
+
+
+def frequent_shingles(docs: DataFrame, n_docs: int, words: int) -> np.ndarray:
+    """Sorted shingles that occur in several documents of a sample of about ``SAMPLE_DOCS``.
+
+    They only decide which parts are worth a comparison; any list keeps the join exact.
+    """
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words, hashes) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64))],
+                                             names=["shingle"])
+
+    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(-(-n_docs // SAMPLE_DOCS) or 1)) == 0)
+    counted = sample.distinct().mapInArrow(compute, "shingle bigint").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    often = counted.where(F.col("n") >= SAMPLE_REPEATS).orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).select("shingle")
+    return np.sort(often.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def set_parts(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """Rows ``(part, set_key)`` for the parts of every different set; a task gives those of equal texts once."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, seen = WordHashes(), set()
+        for batch in batches:
+            keys, parts = [], [np.empty(0, np.uint64)]
             for text in batch.column("text"):
                 grams = shingle_set(text.as_py(), words, hashes)
-                sizes.append(len(grams))
-                set_keys.append(digest(grams.tobytes()))
-                parts.append(part_keys(grams, percent) if len(grams) else grams)
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-            flat = np.concatenate(parts) if parts else np.empty(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(sizes, pa.int64()),
-                pa.array(np.array(set_keys, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))],
-                names=["doc_id", "n_shingles", "set_key", "parts"])
+                key = digest(grams.tobytes())
+                if len(grams) and key not in seen:
+                    seen.add(key)
+                    keys.append(key)
+                    parts.append(part_keys(grams, percent, frequent))
+            owner = np.repeat(np.array(keys, np.uint64), [len(p) for p in parts[1:]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(parts).view(np.int64)), pa.array(owner.view(np.int64))],
+                names=["part", "set_key"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        compute, "doc_id bigint, n_shingles bigint, set_key bigint, parts array<bigint>")
+    return docs.where("doc_id IS NOT NULL").select("text").mapInArrow(compute, "part bigint, set_key bigint")
 
 
 def linked_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -217,15 +260,14 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     repeat a ``doc_id`` are judged by their own texts.
     """
     checkpoint_root(docs.sparkSession)
-    features = set_features(docs, words, percent).checkpoint(eager=True)
+    features = shingle_counts(docs, words).checkpoint(eager=True)
     usable = features.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("first")).select(
         "set_key", "first.doc_id", "first.n_shingles")
 
     # Rows that share a part are chained to the part's smallest key.
-    parts = (usable.select("set_key", "parts").dropDuplicates(["set_key"])
-             .select("set_key", F.explode("parts").alias("part")))
-    together = parts.withColumn("lo", F.first("set_key").over(Window.partitionBy("part").orderBy("set_key")))
+    frequent = frequent_shingles(docs, features.count(), words)
+    together = set_parts(docs, words, percent, frequent).withColumn("lo", F.first("set_key").over(Window.partitionBy("part").orderBy("set_key")))
     blocks = component_roots(together.where("set_key > lo").select(F.col("set_key").alias("hi"), "lo"))
     inside = blocks.select(F.col("node").alias("set_key"), F.col("root").alias("block"))
     inside = inside.unionByName(inside.select(F.col("block").alias("set_key"), "block").distinct()).join(sets, "set_key")
@@ -254,8 +296,12 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 def keep_one_per_component(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that link to one with a smaller ``doc_id``, columns unchanged."""
-    copies = (link_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = link_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    # As a stored table its size is known, and a small one spares the texts a shuffle.
+    folder = job_dir(docs.sparkSession, "near-duplicates")
+    copies.write.parquet(folder)
+    return docs.join(docs.sparkSession.read.schema("doc_id bigint").parquet(folder), "doc_id", "left_anti").select(
+        *docs.columns)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

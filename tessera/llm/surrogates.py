@@ -6,7 +6,8 @@ equal surrogates everywhere, different ones stay different, and separators, case
 check digits survive.  E-mail surrogates end in the reserved domain ``.example``.
 
 People named after a title get names from a pool of their gender and script, word by
-word, so that a full name and a surname alone still agree.  A pool is finite: name words of the
+word, and the same words are replaced wherever else the text has them, so that a full name, a
+surname alone and a mention without title still agree.  A pool is finite: name words of the
 corpus that draw the same pool name are found and told apart by further names after a hyphen.
 
 Without the key, surrogates cannot be traced back.
@@ -29,27 +30,57 @@ HEX = "0123456789abcdef"
 ALPHABETS = [DIGITS, "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßÿ",
              "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
 
-# Titles by the gender they imply.
+# Titles by the gender they imply; "n" is for those that imply none.
 TITLES = {
-    "m": ["Mr", "Herr", "Señor", "Monsieur", "Господин"],
-    "f": ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Mme", "Госпожа"],
+    "m": ["Mr", "Herr", "Herrn", "Señor", "Sr", "Don", "don", "Monsieur", "M", "Господин"],
+    "f": ["Mrs", "Ms", "Miss", "Frau", "Fräulein", "Señora", "Sra", "Señorita", "Srta", "Doña", "doña", "Doctora", "Dra",
+          "Profesora", "Professorin", "Madame", "Mme", "Mademoiselle", "Mlle", "Госпожа"],
+    "n": ["Mx", "Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Profesor", "Professeur", "Доктор", "Профессор"],
 }
+GENDERS = {t.lower(): g for g, titles in TITLES.items() for t in titles}
 # Replacement names by script: given names of each gender, and surnames.
 NAMES = {
     "latin": {
         "m": ["Adrian", "Bruno", "Daniel", "Elias", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Paul", "Simon"],
         "f": ["Alma", "Clara", "Diana", "Elena", "Flora", "Greta", "Irene", "Julia", "Laura", "Marta", "Nora", "Sofia"],
+        "n": ["Alex", "Charlie", "Dominique", "Jamie", "Kim", "Luca", "Noa", "Robin", "Sacha", "Sam", "Toni", "Yael"],
         "surname": ["Adler", "Berg", "Costa", "Duran", "Ferrer", "Garner", "Holt", "Keller", "Lang", "Marin", "Norden",
                     "Ortega", "Prado", "Quint", "Roth", "Serra", "Talbot", "Vidal", "Weber", "Zeller"],
     },
     "cyrillic": {
         "m": ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Олег"],
         "f": ["Алла", "Вера", "Дарья", "Елена", "Инна", "Мария", "Нина", "Ольга"],
+        "n": ["Валя", "Женя", "Паша", "Саша", "Слава", "Шура"],
         "surname": ["Белых", "Громов", "Зимин", "Котов", "Лавров", "Морозов", "Орлов", "Седых"],
     },
 }
 
-WORD = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+# Words that begin sentences or follow names, and are no names unless right behind a title.
+COMMON_WORDS = frozenset("""
+a after all also an and are as at because before but by can did do does for from had has have he her here his how i if in
+is it its may my no not of on or our she so thank thanks that the their then there these they this those to was we were
+what when where which while who why will with would yes yesterday you your jr ii iii iv phd md
+aber als am an auch auf aus bei bis da danach dann das dem den der des die dies diese dieser doch ein eine er es für gestern
+hat heute ich ihr ihre im ist ja mit nach nein nicht nun ob oder sein seine sie sind so und uns unser vom von vor war warum
+was weil wenn wer wie wir wo zu zum zur
+al algunos aquí aunque ayer como con cuando de del desde dice donde el ella ellos en entonces era es esta este esto estos
+fue ha hay hoy la las le lo los más mi muy no nos para pero por porque que qué se si sin sobre su sus también tras un una y ya yo
+alors après au aussi aux avant avec car ce cela ces cette chez comme dans depuis des donc du elle elles est et hier il ils
+je les leur lorsque mais ne notre nous on ou où par parce pas pendant pour puis quand qui sa ses son sous sur tu une vous
+""".split())
+LOWER = "".join(c for c in map(chr, range(0x530)) if c.islower())
+# Full titles also stand in lower or upper case; a single letter is a title only with its full stop.
+TITLE = "|".join(sorted({rf"{t}(?=\.)" if len(t) == 1 else t for ts in TITLES.values() for title in ts
+                         for t in ([title, title.lower(), title.upper()] if len(title) > 4 else [title])}))
+TITLE = rf"(?:{TITLE})(?!\w)"
+WORD = r"[^\W\d_]+(?:[-'’](?![sS]\b)[^\W\d_]+)*"
+# A capitalised word or initials.
+NAME_WORD = rf"(?<!\w)(?![{LOWER}])(?:[^\W\d_]\.(?:[ -]?[^\W\d_]\.)*|{WORD})"
+PARTICLES = ("(?:(?:von|vom|van|der|den|dem|de|del|della|di|da|do|dos|das|du|des|la|las|le|los|y|zu|zum|zur|ten|ter|bin|ibn|al)"
+             r"\s{1,3}|[dl]['’])*")
+TITLES_BEFORE = rf"(?:{TITLE}(?:\.\s{{0,3}}|\s{{1,3}})(?:(?:h\. ?c|med|phil|jur|rer|nat|pol|ing)\.\s{{1,3}})*)+"
+NAME = (rf"(?<!\w){TITLES_BEFORE}{PARTICLES}(?!{TITLE}){NAME_WORD}"
+        rf"(?:(?:[^\S\n]{{1,3}}|[^\S\n]?\n){PARTICLES}(?!{TITLE})(?!(?i:{'|'.join(sorted(COMMON_WORDS))})(?!\w|\.)){NAME_WORD})*")
 ENTITIES = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+)",
     r"(?P<secret>(?<!\w)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?!\w))",
@@ -58,11 +89,14 @@ ENTITIES = re.compile("|".join([
     r"(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
     r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-]))",
     r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
-    rf"(?P<name>(?<!\w)(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? (?=[^\W\d_a-zа-я]){WORD}"
-    rf"(?: (?=[^\W\d_a-zà-ÿа-я]){WORD})?)",
+    rf"(?P<name>{NAME})",
 ]))
 # A text without any of these holds no entity.
-HINT = re.compile(rf"[@\d]|{'|'.join(t for ts in TITLES.values() for t in ts)}|[a-fA-F]{{32}}")
+HINT = re.compile(rf"[@\d]|\b{TITLE}|[a-fA-F]{{32}}")
+# In texts with titled names every capitalised word can be a further mention.
+MENTIONS = re.compile(rf"{ENTITIES.pattern}|(?P<mention>(?<!\w)(?![{LOWER}]){WORD})")
+# What inflection adds to names.
+ENDINGS = ("s", "ого", "ому", "ыми", "ами", "ым", "ом", "ой", "ых", "ем", "а", "у", "ы", "е", "я", "ю")
 
 
 def keyed_hash(key: bytes, *parts: object) -> int:
@@ -142,25 +176,61 @@ def ip_surrogate(text: str, key: bytes) -> str:
     return ".".join(str(value >> shift & 255) for shift in (24, 16, 8, 0))
 
 
-def name_words(text: str) -> list[tuple[str, str, str]]:
-    """The words of a titled name as ``(script, role, word)``; the last word is the surname."""
-    title, *words = text.split(" ")
-    gender = next(g for g, titles in TITLES.items() if title.rstrip(".") in titles)
-    roles = [gender] * (len(words) - 1) + ["surname"]
-    return [("cyrillic" if re.search("[а-яА-Я]", w) else "latin", r, w) for r, w in zip(roles, words, strict=True)]
+def name_words(text: str) -> dict[str, str]:
+    """The words of a titled name in lower case, without initials, and their roles; the last word is the surname."""
+    head = re.match(TITLES_BEFORE, text)[0]
+    gender = next((g for t in re.findall(TITLE, head) if (g := GENDERS[t.lower()]) != "n"), "n")
+    words = [w.lower() for w in re.findall(NAME_WORD, text[len(head):]) if len(w) > 1 and not w.endswith(".")]
+    return {w: "surname" if w == words[-1] else gender for w in words}
 
 
-def pool_name(script: str, role: str, word: str, key: bytes, number: int = 0) -> str:
-    """The pool name that a word draws; ``number`` > 0 spells a further name after a hyphen."""
-    pool = NAMES[script][role]
-    names = [pool[keyed_hash(key, script, role, word) % len(pool)]]
+def script_of(word: str) -> str:
+    return "cyrillic" if re.search("[а-яё]", word) else "latin"
+
+
+def pool_name(role: str, word: str, key: bytes, number: int = 0) -> str:
+    """The pool name that a word draws, never itself; ``number`` > 0 spells a further name after a hyphen."""
+    pool = NAMES[script_of(word)][role]
+    others = [n for n in pool if n.lower() != word]
+    names = [others[keyed_hash(key, script_of(word), role, word) % len(others)]]
     while number:
         number, digit = divmod(number - 1, len(pool))
         names.append(pool[digit])
     return "-".join(names)
 
 
-def surrogate(match: re.Match, key: bytes, numbers: dict[str, int]) -> str:
+def name_surrogate(text: str, key: bytes, names: dict[str, tuple[str, int]]) -> str:
+    """A titled name with other words; title, particles and spacing stay."""
+    roles = name_words(text)
+
+    def other(match: re.Match) -> str:
+        word = match[0]
+        if (low := word.lower()) not in roles:
+            return rewrite(word, key, "initial")
+        role, number = names.get(low, (roles[low], 0))
+        name = pool_name(role, low, key, number)
+        return name.upper() if word.isupper() else name
+
+    head = re.match(TITLES_BEFORE, text)[0]
+    return head + re.sub(NAME_WORD, other, text[len(head):])
+
+
+def mention_surrogate(word: str, key: bytes, names: dict[str, tuple[str, int]]) -> str:
+    """The surrogate of a word that a titled name of the same text has, inflected or in a compound too; others stay."""
+    low = word.lower()
+    if low in COMMON_WORDS:
+        return word
+    for ending in ("", *ENDINGS):
+        stem = low.removesuffix(ending)
+        if stem in names and low.endswith(ending) and (not ending or len(stem) > 2):
+            role, number = names[stem]
+            name = pool_name(role, stem, key, number) + ending
+            return name.upper() if word.isupper() and len(word) > 1 else name
+    return "-".join(mention_surrogate(part, key, names) for part in word.split("-")) if "-" in word else word
+
+
+def surrogate(match: re.Match, key: bytes, names: dict[str, tuple[str, int]]) -> str:
+    """The replacement of a found entity; ``names`` has role and number of the name words of the text."""
     kind, text = match.lastgroup, match[0]
     if kind == "email":
         return rewrite(text.lower(), key, kind) + ".example"
@@ -169,45 +239,54 @@ def surrogate(match: re.Match, key: bytes, numbers: dict[str, int]) -> str:
     if kind == "ip":
         return ip_surrogate(text, key)
     if kind == "name":
-        words = [pool_name(*w, key, numbers.get("\x1f".join(w), 0)) for w in name_words(text)]
-        return " ".join([text.split(" ")[0], *words])
+        return name_surrogate(text, key, names)
+    if kind == "mention":
+        return mention_surrogate(text, key, names)
     return number_surrogate(kind, text, key)
 
 
-def colliding_names(docs: DataFrame, key: bytes) -> DataFrame:
-    """Per text with such names: ``text_key`` and a map from name word to the number that tells it apart.
+def titled_names(docs: DataFrame, key: bytes) -> DataFrame:
+    """Per text with titled names: ``text_key`` and a map from name word to its role and the number that tells it apart.
 
-    Name words of one script and role that draw the same pool name are numbered in keyed order; the first needs no number.
+    A word has one role in all texts, the one it is seen in most.  Words of one script and role that
+    draw the same pool name are numbered in keyed order from 0.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = re.compile(NAME)
         for batch in batches:
             rows = []
             for text_key, text in zip(batch.column("text_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                words = {w for m in ENTITIES.finditer(text) if m.lastgroup == "name" for w in name_words(m[0])}
-                rows += [(text_key, "\x1f".join(w), "\x1f".join((*w[:2], pool_name(*w, key))),
-                          keyed_hash(key, "order", *w) >> 193) for w in sorted(words)]
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
+                words = {w for m in name.finditer(text) for w in name_words(m[0]).items()}
+                # Parts of a double name can be mentioned alone.
+                words |= {(part, role) for w, role in words for part in w.split("-") if len(part) > 1}
+                rows += [(text_key, w, role, "\x1f".join((script_of(w), role, pool_name(role, w, key))),
+                          keyed_hash(key, "order", w) >> 193) for w, role in sorted(words)]
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.string(), pa.string(), pa.int64()], strict=True)],
-                names=["text_key", "word", "drawn", "order"])
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), *[pa.string()] * 3, pa.int64()], strict=True)],
+                names=["text_key", "word", "role", "drawn", "order"])
 
-    titled = docs.where(F.col("text").rlike("|".join(t for ts in TITLES.values() for t in ts)))
+    titled = docs.where(F.col("text").rlike(rf"(?U)\b{TITLE}"))
     words = titled.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        found, "text_key bigint, word string, drawn string, `order` bigint").distinct()
-    numbered = words.select("word", "drawn", "order").distinct().withColumn(
-        "number", F.row_number().over(Window.partitionBy("drawn").orderBy("order", "word")) - 1).where("number > 0")
-    return (words.join(numbered.select("word", "number"), "word").groupBy("text_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct("word", "number"))).alias("numbers")))
+        found, "text_key bigint, word string, role string, drawn string, `order` bigint").distinct()
+    # A role without gender counts only where no other is known.
+    roles = words.groupBy("word", "role", "drawn", "order").agg(F.count(F.lit(1)).alias("n")).groupBy("word").agg(
+        F.max(F.struct(F.col("role") != "n", "n", "role", "drawn", "order")).alias("most"))
+    numbered = roles.select("word", "most.role", "most.drawn", "most.order").withColumn(
+        "number", F.row_number().over(Window.partitionBy("drawn").orderBy("order", "word")) - 1)
+    return (words.select("text_key", "word").distinct().join(numbered.select("word", "role", "number"), "word")
+            .groupBy("text_key").agg(F.map_from_entries(F.collect_list(
+                F.struct("word", F.struct("role", "number").alias("as")))).alias("names")))
 
 
 def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with the entities in ``text`` replaced by surrogates, columns unchanged.
 
     Texts without entities, empty and null ones stay as they are.  The result depends on the key, the
-    text and, for name words that collide, on the other names in ``docs``.
+    text and, for the words of titled names, on the other names in ``docs``.
     """
-    numbers = colliding_names(docs, key)
+    names = titled_names(docs, key)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
                        if len(docs.columns) > 1 else F.lit(None).cast("struct<x:int>").alias("rest"),
                        "text", F.xxhash64("text").alias("text_key"))
@@ -215,14 +294,14 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            known = batch.column("numbers")
+            known = batch.column("names")
             for i, text in enumerate(texts):
                 if text and HINT.search(text):
-                    names = dict(known[i].as_py() or ())
-                    texts[i] = ENTITIES.sub(lambda m, names=names: surrogate(m, key, names), text)
+                    names = {word: (said["role"], said["number"]) for word, said in known[i].as_py() or ()}
+                    texts[i] = (MENTIONS if names else ENTITIES).sub(lambda m, names=names: surrogate(m, key, names), text)
             yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], names=["rest", "text"])
 
-    joined = rows.join(numbers, "text_key", "left").select("rest", "text", "numbers")
+    joined = rows.join(names, "text_key", "left").select("rest", "text", "names")
     replaced = joined.mapInArrow(replace, f"rest {rows.schema['rest'].dataType.simpleString()}, text string")
     return replaced.select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns])
 

@@ -81,13 +81,34 @@ PARTICLES = ("(?:(?:von|vom|van|der|den|dem|de|del|della|di|da|do|dos|das|du|des
 TITLES_BEFORE = rf"(?:{TITLE}(?:\.\s{{0,3}}|\s{{1,3}})(?:(?:h\. ?c|med|phil|jur|rer|nat|pol|ing)\.\s{{1,3}})*)+"
 NAME = (rf"(?<!\w){TITLES_BEFORE}{PARTICLES}(?!{TITLE}){NAME_WORD}"
         rf"(?:(?:[^\S\n]{{1,3}}|[^\S\n]?\n){PARTICLES}(?!{TITLE})(?!(?i:{'|'.join(sorted(COMMON_WORDS))})(?!\w|\.)){NAME_WORD})*")
+IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
+# What may stand before a further digit of a phone number; an address after a space is no part of it.
+GAP = rf"(?:[ \u00a0\u202f](?!{IP})(?:[-‐‑–/] ?)?|[-‐‑–/] ?|\.)?"
+DIGIT = rf"{GAP}\(?\d\)?"
+PHONES = [
+    # Area code in brackets.
+    r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)",
+    rf"(?<!\w)(?:[78]{GAP})?\(\d{{2,5}}\)(?:{GAP}\d){{6,8}}(?!\w)",
+    # Country code: numbers of fixed length first, so that a number after them stays apart.
+    rf"(?<!\w)(?:\+|00)(?:1(?:{DIGIT}){{10}}|3[34](?:{GAP}\(0\))?(?:{DIGIT}){{9}}|4[14](?:{GAP}\(0\))?(?:{DIGIT}){{9,10}})(?!\w)",
+    rf"(?<!\w)(?:\+\d|00[1-9])(?:{DIGIT}){{4,14}}(?!\w)",
+    # France, in pairs; then area codes with a leading zero, as in Germany and Britain.
+    rf"(?<![\w+])(?<!\d[.,/-])0[1-9](?:(?:{GAP[:-1]}\d\d){{4}}|\d{{8}})(?!\w)",
+    rf"(?<![\w+])(?<!\d[.,/-])0[1-9]\d{{1,3}}(?:{GAP}\d){{5,9}}(?!\w)",
+    # Spain; nine digits in threes are no part of a longer number.
+    rf"(?<![\w+])(?<!\d[ .,/-])[6-9]\d\d(?:\d{{6}}| \d{{3}} \d{{3}}|-\d{{3}}-\d{{3}})(?!\w|[.,]\d|[ -](?!{IP})\d{{3}}(?!\d))",
+    r"(?<![\w+])(?<!\d[.,/-])[6-9]\d\d(?:[ .-]\d\d){3}(?!\w)",
+    r"(?<![\w+])(?<!\d[.,/-])[89]\d[ .-]\d{3}(?:[ .-]\d\d){2}(?!\w)",
+    # North America.
+    r"(?<![\w.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
+]
 ENTITIES = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+)",
     r"(?P<secret>(?<!\w)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?!\w))",
-    r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))",
-    r"(?P<card>(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w))",
-    r"(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
-    r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-]))",
+    rf"(?P<ip>(?<![\w.]){IP})",
+    # Short groups after 00 and a country code are a phone number.
+    rf"(?P<card>(?<![\w+])(?!00[1-9]\d{{0,2}}[ -]\d{{1,3}}[ -])\d(?:(?: (?!{IP})|-)?\d){{12,18}}(?!\w))",
+    rf"(?P<phone>(?=[+(\d])(?:{'|'.join(PHONES)}))",
     r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
     rf"(?P<name>{NAME})",
 ]))
@@ -155,6 +176,10 @@ def put_digits(form: str, digits: str) -> str:
     return "".join(next(left) if c in DIGITS else c for c in form)
 
 
+# A country code says where a number is valid, and a zero before the area code how it is dialled; both stay.
+DIALLED = re.compile(r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:\D{0,2}\(0\))?|\(?0")
+
+
 def number_surrogate(kind: str, text: str, key: bytes) -> str:
     """Rewrite the digits of a number, however it is punctuated."""
     digits = "".join(c for c in text if c in DIGITS)
@@ -162,9 +187,8 @@ def number_surrogate(kind: str, text: str, key: bytes) -> str:
         head = rewrite(digits[:-1], key, kind)
         # The last digit keeps a valid number valid, and others as wrong as they were.
         return put_digits(text, head + str((luhn(digits) - luhn(head + "0")) % 10))
-    # A country code says where a number is valid and stays.
-    code = len(re.match(r"\+\d*", text)[0]) - 1 if text.startswith("+") else 0
-    code = min(code, len(digits) - 4)
+    dialled = DIALLED.match(text) if kind == "phone" else None
+    code = min(sum(c in DIGITS for c in dialled[0]) if dialled else 0, len(digits) - 4)
     return put_digits(text, digits[:code] + rewrite(digits[code:], key, kind))
 
 

@@ -9,6 +9,9 @@ the key columns and the compared columns::
     columns_to_compare: [acceleration, cylinders, displacement, horsepower,
                          miles_per_gallon, origin, weight_in_lbs]
 
+A CSV source whose quoted fields hold line breaks also sets ``multi_line: true``; each of
+its files is then read by one task.
+
 The run validates the configuration against the declared schemas before any data
 is read, writes only-left (stage 1), only-right (stage 2) and stacked pairs
 (stage 3) into the generic store, appends the five-line summary to
@@ -40,6 +43,7 @@ class Source:
     path: str
     source_type: str = "parquet"
     schema: str | None = None
+    multi_line: bool = False
 
 
 @dataclass
@@ -89,7 +93,7 @@ def validate_config(spark: SparkSession, cfg: ReconConfig) -> tuple[StructType,
 
 def read_source(spark: SparkSession, src: Source, schema: StructType) -> DataFrame:
     if src.source_type == "csv":
-        return spark.read.options(**CSV_OPTIONS).schema(schema).csv(src.path)
+        return spark.read.options(**CSV_OPTIONS, multiLine=src.multi_line).schema(schema).csv(src.path)
     return spark.read.schema(schema).parquet(src.path)
 
 

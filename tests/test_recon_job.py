@@ -3,8 +3,9 @@
 import pytest
 
 from tessera.plans import fleet
-from tessera.plans.recon_job import load_config, run_recon_job, validate_config
+from tessera.plans.recon_job import Source, load_config, read_source, run_recon_job, validate_config
 from tessera.session import job_dir
+from tessera.sources.files import write_csv
 
 from .conftest import rows_of
 
@@ -57,3 +58,10 @@ def test_table_check_reports_passed_or_failed(spark):
         rows = fleet.verify_and_report(spark, actual, expected, folder)
         assert rows.count() == outcome[1] + outcome[2]
         assert tuple(spark.read.parquet(f"{folder}/report").first()) == outcome
+
+
+def test_csv_source_with_line_breaks_in_fields(spark, tmp_path):
+    df = spark.createDataFrame([("two\nlines", 1), ("one", 2)], "name string, year int")
+    write_csv(df, str(tmp_path / "cars"))
+    source = Source("Cars", str(tmp_path / "cars"), "csv", "name string, year int", multi_line=True)
+    assert rows_of(read_source(spark, source, df.schema)) == rows_of(df)

@@ -82,8 +82,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``.  ``score`` is the inner product in double
     precision; equal scores rank by ``vec_id``.  Rows without id, and vectors that are null,
-    all zero or hold null or non-finite components, take no part; nor do vectors whose length
-    is not that of the pivots.  With fewer than ``k`` candidates all are returned.
+    all zero or hold null or non-finite components, take no part; nor do vectors of another length
+    than most have.  With fewer than ``k`` candidates all are returned.
     """
     # Double precision makes 0.0 and equal values of either float type one vector.
     clean = (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
@@ -95,13 +95,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                 .groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids")))
     checkpoint_root(vectors.sparkSession)
     distinct = distinct.withColumn("first", F.col("ids")[0]).checkpoint(eager=True)
-    sample = (distinct.orderBy(F.xxhash64("embedding"), "first").limit(PIVOTS).select("embedding").collect())
-    if not sample:
+    widths = clean.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).head(1)
+    if not widths:
         return clean.limit(0).select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id",
                                      F.lit(0.0).alias("score"))
-    width = len(sample[0]["embedding"])
-    pivots = np.array([r["embedding"] for r in sample if len(r["embedding"]) == width])
-    distinct = distinct.where(F.size("embedding") == width)
+    distinct = distinct.where(F.size("embedding") == widths[0]["width"])
+    sample = distinct.orderBy(F.xxhash64("embedding"), "first").limit(PIVOTS).select("embedding").collect()
+    pivots = np.array([r["embedding"] for r in sample])
 
     asking = clean.where("asks").select("vec_id", "embedding").distinct()
     asked = asking.join(distinct.select("embedding", "first"), "embedding").select("vec_id", "first")

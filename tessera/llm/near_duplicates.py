@@ -259,6 +259,11 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     ``doc_id`` links with nothing and gets a null ``component_id``.  Rows that
     repeat a ``doc_id`` are judged by their own texts.
     """
+    return linked_rows(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``link_documents`` with their ``set_key`` and ``root``, a set key that stands for the component."""
     checkpoint_root(docs.sparkSession)
     features = shingle_counts(docs, words).checkpoint(eager=True)
     usable = features.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -287,21 +292,48 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     rooted = sets.join(roots, sets["set_key"] == roots["node"], "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    labels = rooted.join(smallest, "root").select("set_key", "component_id")
+    labels = rooted.join(smallest, "root").select("set_key", "root", "component_id")
     return (features.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
-            .select("doc_id", "n_shingles", F.when(
+            .select("doc_id", "n_shingles", "set_key", "root", F.when(
                 F.col("doc_id").isNotNull(),
                 F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))).alias("component_id")))
 
 
 def keep_one_per_component(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that link to one with a smaller ``doc_id``, columns unchanged."""
-    copies = link_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    """``docs`` with one row of each component, the one with the smallest ``doc_id``; columns unchanged.
+
+    Rows that repeat a ``doc_id`` are judged by their own texts.  Rows without ``doc_id`` come after all
+    others.  Texts without shingles all stay.
+    """
+    # Ids for rows without one are large and may repeat.
+    spare = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), spare))
+    repeated = F.count(F.lit(1)).over(Window.partitionBy("doc_id")) > 1
+    marked = (linked_rows(named.select(F.col("_id").alias("doc_id"), "text"), words, percent)
+              .withColumn("repeated", repeated).where("repeated OR doc_id <> component_id")
+              .select(F.col("doc_id").alias("_id"), "repeated",
+                      *[F.when(F.col("repeated"), F.col(c)).alias(c) for c in ("set_key", "root", "component_id")]))
     # As a stored table its size is known, and a small one spares the texts a shuffle.
     folder = job_dir(docs.sparkSession, "near-duplicates")
-    copies.write.parquet(folder)
-    return docs.join(docs.sparkSession.read.schema("doc_id bigint").parquet(folder), "doc_id", "left_anti").select(
-        *docs.columns)
+    marked.write.parquet(folder)
+    marked = docs.sparkSession.read.schema(marked.schema).parquet(folder)
+    single = named.join(marked.select("_id"), "_id", "left_anti").select(*docs.columns)
+    several = marked.where("repeated").distinct()
+    if several.isEmpty():
+        return single
+
+    @F.pandas_udf("bigint")
+    def set_key(texts: pd.Series) -> pd.Series:
+        hashes = WordHashes()
+        keys = [digest(shingle_set(text, words, hashes).tobytes()) for text in texts]
+        return pd.Series(np.array(keys, np.uint64).view(np.int64))
+
+    own = (named.join(several.select("_id").distinct(), "_id", "left_semi").withColumn("_set", set_key("text"))
+           .join(several.select("_id", F.col("set_key").alias("_set"), F.col("root").alias("_root"),
+                                F.col("component_id").alias("_smallest")), ["_id", "_set"]))
+    first = F.row_number().over(Window.partitionBy("_root").orderBy("_set", "text"))
+    filled = own.where("_root IS NOT NULL AND _id = _smallest").withColumn("_row", first).where("_row = 1")
+    return single.unionByName(filled.select(*docs.columns)).unionByName(own.where("_root IS NULL").select(*docs.columns))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

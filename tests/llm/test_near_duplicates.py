@@ -91,6 +91,15 @@ def test_missing_and_repeated_ids_and_extra_columns(spark):
     assert near.link_documents(df.limit(0), 3, 90).count() == 0
 
 
+def test_rows_with_repeated_or_missing_ids_are_kept_by_their_own_texts(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(2, a), (3, a), (3, "unlike all others"), (4, b), (4, b), (4, b + " end"), (None, c), (None, c), (None, a),
+            (5, None), (None, None), (None, None)]
+    kept = near.keep_one_per_component(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    texts = sorted((r["doc_id"] or 0, (r["text"] or "")[:2]) for r in kept)
+    assert texts == [(0, ""), (0, ""), (0, "c0"), (2, "a0"), (3, "un"), (4, "b0"), (5, "")]
+
+
 def test_one_document_of_each_component_stays(spark):
     long = " ".join(f"w{i}" for i in range(50))
     df = spark.createDataFrame([(7, long, "a"), (4, long + " end", "b"), (9, "else", "c"), (8, None, None)],

@@ -37,20 +37,21 @@ def _pane_start_us(ts: Column, slide_us: int) -> Column:
     return micros - F.pmod(micros, F.lit(slide_us))
 
 
-def pane_counts(posts: DataFrame, slide_seconds: int = 1, lateness: str = LATENESS,
+def pane_counts(posts: DataFrame, slide_seconds: int = 1, lateness: str | None = None,
                 by: tuple[str, ...] = ()) -> DataFrame:
     """Hashtag counts per event-time pane of one slide (a tumbling window).
 
-    This is all a sliding-window job needs to keep in state: every sliding
-    window is a run of whole panes, so the state holds one row per (pane, tag)
-    instead of one per (window, tag).  The watermark on the pane start bounds the
-    state by the lateness allowance.
+    This is all a sliding-window job needs to keep: every sliding
+    window is a run of whole panes, so there is one row per (pane, tag)
+    instead of one per (window, tag).  On a stream, a ``lateness`` allowance bounds the
+    state by a watermark on the pane start.
     """
     occ = hashtag_occurrences(posts, *by)
     panes = occ.select(F.timestamp_micros(_pane_start_us(F.col("ts"), slide_seconds * 1_000_000))
                        .alias("pane_start"), *by, "hashtag")
-    return (panes.withWatermark("pane_start", lateness)
-            .groupBy("pane_start", *by, "hashtag").agg(F.count(F.lit(1)).alias("count")))
+    if lateness:
+        panes = panes.withWatermark("pane_start", lateness)
+    return panes.groupBy("pane_start", *by, "hashtag").agg(F.count(F.lit(1)).alias("count"))
 
 
 def windows_from_panes(panes: DataFrame, length_seconds: int = 300, slide_seconds: int = 1,
@@ -126,6 +127,35 @@ def top_per_window(counts: DataFrame, k: int = 10) -> DataFrame:
             .select("window_start", "window_end", "rank", "hashtag", "count"))
 
 
+def recent_tags(posts: DataFrame, length_seconds: int = 300) -> DataFrame:
+    """Hashtag counts per exact post time over the last ``length_seconds``: ``ts, hashtag, count``.
+
+    A row without hashtag marks the time of the latest post that has a text, from which the seconds count.
+    """
+    latest = posts.where("text IS NOT NULL").agg(F.max("ts").alias("ts")).where("ts IS NOT NULL").select(
+        "ts", F.lit(None).cast("string").alias("hashtag"), F.lit(0).cast("bigint").alias("count"))
+    counted = hashtag_occurrences(posts).groupBy("ts", "hashtag").agg(F.count(F.lit(1)).alias("count"))
+    return last_seconds(counted.unionByName(latest), length_seconds)
+
+
+def last_seconds(tags: DataFrame, length_seconds: int = 300) -> DataFrame:
+    """Tag counts later than ``length_seconds`` before the latest one, added up per time and tag."""
+    latest = tags.agg((F.max("ts") - F.make_interval(secs=F.lit(length_seconds))).alias("_from_"))
+    return (tags.join(F.broadcast(latest), F.col("ts") > F.col("_from_"))
+            .groupBy("ts", "hashtag").agg(F.sum("count").alias("count")))
+
+
+def slide_tops(tags: DataFrame, after, upto, k: int = 10) -> DataFrame:
+    """The top hashtags of the windows that end later than ``after`` (None: of all) and not later than ``upto``.
+
+    ``tags`` has tag counts by time, at least from one window's length before ``after`` on.
+    """
+    panes = tags.where("hashtag IS NOT NULL").groupBy(F.date_trunc("second", "ts").alias("pane_start"), "hashtag").agg(
+        F.sum("count").alias("count"))
+    tops = complete_windows(top_windows_from_panes(panes, k), upto)
+    return tops if after is None else tops.where(F.col("window_end") > F.lit(after).cast("timestamp"))
+
+
 def complete_windows(counts: DataFrame, watermark) -> DataFrame:
     """Windows that can no longer change: those ending at or before the watermark."""
     return counts.where(F.col("window_end") <= F.lit(watermark).cast("timestamp"))

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
+    """Process what is available and end, or go on at an interval such as ``"1 second"``."""
     if trigger in (None, "availableNow"):
         return writer.trigger(availableNow=True)
     if trigger == "once":
@@ -37,7 +38,7 @@ def start_append(stream: DataFrame, out: str, checkpoint: str, trigger: str | No
     w = stream.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return _trigger(w, trigger).start(out)
+    return with_trigger(w, trigger).start(out)
 
 
 # After so many batches of a changelog its current rows are written as a snapshot, from which reading starts.
@@ -65,7 +66,7 @@ def start_changelog(stream: DataFrame, out: str, checkpoint: str, trigger: str |
          .foreachBatch(_write_batch(out, keys)))
     if name:
         w = w.queryName(name)
-    return _trigger(w, trigger).start()
+    return with_trigger(w, trigger).start()
 
 
 class LateRowsDropped(RuntimeError):
@@ -105,7 +106,8 @@ def run(query: StreamingQuery, stop_after_batches: int | None = None, poll_secon
     return sum(read.values())
 
 
-def _last_snapshot(spark: SparkSession, out: str, before: int | None) -> int | None:
+def last_snapshot(spark: SparkSession, out: str, before: int | None) -> int | None:
+    """The last batch that a stored snapshot of ``out`` covers, if any, with ``before`` among earlier batches."""
     try:
         found = spark.read.schema("upto bigint").parquet(f"{out}-snapshots")
     except AnalysisException as missing:
@@ -122,7 +124,7 @@ def latest_per_key(spark: SparkSession, out: str, schema: str, keys: list[str],
     ``before`` at the last one older than that batch.  An empty changelog gives an empty result.
     """
     log = spark.read.schema(schema + ", batch_id bigint").parquet(out)
-    upto = _last_snapshot(spark, out, before)
+    upto = last_snapshot(spark, out, before)
     if upto is not None:
         snapshot = spark.read.schema(schema).parquet(f"{out}-snapshots/upto={upto}")
         log = log.where(F.col("batch_id") > upto).unionByName(snapshot.withColumn("batch_id", F.lit(upto).cast("bigint")))

@@ -107,7 +107,7 @@ def test_results_are_read_from_the_last_snapshot(spark, monkeypatch):
     got = runner.latest_per_key(spark, f"{base}/log", "word string, count bigint", ["word"])
     rows = [r for part in parts for r in part]
     assert rows_of(got) == rows_of(feed.word_counts(spark.createDataFrame(rows, SCHEMAS["posts"])))
-    assert runner._last_snapshot(spark, f"{base}/log", None) == 3
+    assert runner.last_snapshot(spark, f"{base}/log", None) == 3
     stats = runner.start_changelog(feed.length_stats(stream_table(spark, root, "posts", max_files_per_trigger=1)),
                                    f"{base}/stats", f"{base}/stats-checkpoint", keys=[])
     run(stats)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.text import Pattern, regex_cascade
 from tessera.functions.values import null_out_range as mask_range, three_valued
 from tessera.operators.ranking import first_rows, nest_sorted, value_at_depth
-from tessera.operators.udf import map_batches
+from tessera.operators.udf import expand_rows, map_batches
 from tessera.sources.tables import read_table
 
 GROUP = ["orderuuid", "ordervid", "side"]
@@ -68,6 +68,29 @@ def instrument_parse(spark: SparkSession, root: str) -> DataFrame:
                        total.cast("int").alias("total"))
 
 
+def instrument_legs(pattern: str | None, *legs: str) -> set[tuple[str, str]]:
+    """The distinct (index, tenor) legs of a parsed instrument: two, one or none."""
+    count = {"two_leg": 2, "one_leg": 1}.get(pattern, 0)
+    return {legs[2 * i:2 * i + 2] for i in range(count)}
+
+
+def instrument_leg_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per floating index and tenor: the instruments, order versions and quotes with such a leg.
+
+    An instrument counts once for a leg that it has twice.
+    """
+    parsed = instrument_parse(spark, root)
+    legs = expand_rows(parsed, instrument_legs, ["pattern", "leg1_index", "leg1_tenor", "leg2_index", "leg2_tenor"],
+                       "leg_index string, leg_tenor string").select("instrument", "leg_index", "leg_tenor")
+    # Quotes repeat their description, so they are counted per order version first.
+    quoted = _quotes(spark, root).groupBy("instrument", "orderuuid", "ordervid").agg(F.count(F.lit(1)).alias("n"))
+    by_order = quoted.join(legs, "instrument").groupBy("leg_index", "leg_tenor", "orderuuid", "ordervid").agg(F.sum("n").alias("n"))
+    orders = by_order.groupBy("leg_index", "leg_tenor").agg(F.count(F.lit(1)).alias("order_versions"), F.sum("n").alias("quotes"))
+    instruments = legs.groupBy("leg_index", "leg_tenor").agg(F.count(F.lit(1)).alias("instruments"))
+    return instruments.join(orders, ["leg_index", "leg_tenor"]).select(
+        "leg_index", "leg_tenor", "instruments", "order_versions", "quotes")
+
+
 def quote_size_total(spark: SparkSession, root: str) -> DataFrame:
     """Ask plus bid size as a 32-bit integer; null on overflow or a null size."""
     return _quotes(spark, root).select(*GROUP, "as", "bs", F.try_add(F.col("as"), F.col("bs")).alias("total_size"))
@@ -192,3 +215,12 @@ UNION ALL SELECT 'ne', orderuuid, ordervid, side, ap, bp FROM book_quotes WHERE
 UNION ALL SELECT 'eq_null', orderuuid, ordervid, side, ap, bp FROM book_quotes WHERE ap = NULL
 UNION ALL SELECT 'ap_is_null', orderuuid, ordervid, side, ap, bp FROM book_quotes WHERE ap IS NULL
 """
+
+INSTRUMENT_LEG_USAGE_SQL = f"""
+WITH l AS (SELECT instrument, leg1_index AS leg_index, leg1_tenor AS leg_tenor FROM ({INSTRUMENT_PARSE_SQL})
+           WHERE pattern IN ('one_leg', 'two_leg')
+           UNION SELECT instrument, leg2_index, leg2_tenor FROM ({INSTRUMENT_PARSE_SQL}) WHERE pattern = 'two_leg')
+SELECT leg_index, leg_tenor, count(DISTINCT instrument) AS instruments, count(DISTINCT (orderuuid, ordervid)) AS order_versions,
+       count(*) AS quotes
+FROM book_quotes JOIN l USING (instrument) GROUP BY ALL
+"""

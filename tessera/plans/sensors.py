@@ -14,7 +14,8 @@ from tessera.operators.ranking import with_next
 from tessera.session import job_dir
 from tessera.sources.tables import SCHEMAS, read_table, stream_table
 from tessera.streaming import readings
-from tessera.streaming.runner import PartitionFileWriter, run, start_append
+from tessera.streaming.readings import DAY_US
+from tessera.streaming.runner import PartitionFileWriter, run, start_append, with_trigger
 
 READINGS_SCHEMA = "date_formatted string, event_no string, temperature string"
 MINUTE_SCHEMA = ("window_start timestamp, window_end timestamp, records bigint, readings bigint, "
@@ -91,6 +92,50 @@ def sensor_minute_stats(spark: SparkSession, root: str) -> DataFrame:
                             job_dir(spark, "minute-stats"))
 
 
+INGESTED_SCHEMA = ("`partition` int, `offset` bigint, `timestamp` timestamp, produced_at timestamp, event_no bigint, "
+                   "temperature int")
+# Offsets of one range are stored together, so that a batch is compared with the ranges it touches only.
+OFFSET_RANGE = 1_000_000
+
+
+def ingest_readings(spark: SparkSession, stream: DataFrame, base: str, trigger: str | None = None,
+                    stop_after_batches: int | None = None) -> None:
+    """Split the temperature topic into typed readings and a quarantine of unreadable records, each record once.
+
+    ``<base>/readings`` and ``<base>/quarantine`` are partitioned by batch and offset range.  A record is new if neither
+    has its partition and offset from an earlier batch, so replays are dropped however late they come.  A batch
+    that is repeated after a failure replaces its own files, and a stopped job goes on from its checkpoint.
+    """
+    tables = {f"{base}/readings": INGESTED_SCHEMA, f"{base}/quarantine": SCHEMAS["sensor_messages"]}
+    for path, schema in tables.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1/offset_range=0")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = readings.topic_records(batch).dropDuplicates(["partition", "offset"]).withColumn(
+            "offset_range", F.expr(f"`offset` div {OFFSET_RANGE}")).persist()
+        touched = records.agg(F.min("offset_range").alias("first"), F.max("offset_range").alias("last")).first()
+        if touched["first"] is not None:
+            stored = [spark.read.schema(schema + ", batch_id bigint, offset_range bigint").parquet(path).where(
+                (F.col("batch_id") < batch_id) & F.col("offset_range").between(touched["first"], touched["last"]))
+                .select("partition", "offset") for path, schema in tables.items()]
+            new = readings.typed_readings(records.join(stored[0].unionByName(stored[1]), ["partition", "offset"], "left_anti"))
+            for (path, _), rows in zip(tables.items(), (
+                    new.where("produced_at IS NOT NULL").drop("topic", "key", "value"),
+                    new.where("produced_at IS NULL").drop("produced_at", "event_no", "temperature")), strict=True):
+                rows.write.mode("overwrite").partitionBy("offset_range").parquet(f"{path}/batch_id={batch_id}")
+        records.unpersist()
+
+    query = with_trigger(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write), trigger)
+    run(query.start(), stop_after_batches, until_caught_up=trigger is not None and stop_after_batches is None)
+
+
+def sensor_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed readings of the temperature topic with full production times; unreadable records go to a quarantine."""
+    base = job_dir(spark, "sensor-ingest")
+    ingest_readings(spark, _records(spark, root), base)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{base}/readings").drop("batch_id", "offset_range")
+
+
 def sensor_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of offsets missing from a topic partition, with the broker times just before and after."""
     records = read_table(spark, root, "sensor_messages").groupBy("topic", "partition", "offset").agg(
@@ -170,3 +215,19 @@ SELECT topic, "partition", "offset" + 1 AS first_missing, later - 1 AS last_miss
        ts AS ts_before, ts_after
 FROM n WHERE later > "offset" + 1
 """
+
+_PIECE = r"trim({}, E' \t\r\n')"
+
+SENSOR_INGEST_JOB_SQL = rf"""
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp", {_PIECES} AS p FROM sensor_messages WHERE topic = 'temperature'),
+t AS (SELECT *, CASE WHEN regexp_full_match({_PIECE.format('p[1]')}, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{{3}}')
+                     THEN epoch_us(CAST('1970-01-01 ' || {_PIECE.format('p[1]')} AS TIMESTAMP)) END AS of_day,
+             epoch_us("timestamp") AS us, {_integral_sql('p[2]', 'BIGINT')} AS event_no,
+             {_integral_sql('p[3]', 'INTEGER')} AS temperature FROM r),
+c AS (SELECT *, list_transform([-1, 0, 1], lambda k: (us // {DAY_US} + k) * {DAY_US} + of_day) AS days FROM t
+      WHERE of_day IS NOT NULL AND event_no IS NOT NULL AND temperature IS NOT NULL)
+SELECT "partition", "offset", "timestamp",
+       make_timestamptz(list_sort(list_transform(days, lambda d: {{'far': abs(d - us), 'at': d}}))[1].at) AS produced_at,
+       event_no, temperature
+FROM c
+"""

@@ -6,9 +6,10 @@ on batch and streaming frames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.functions.text import reading_message, split_fields
+from tessera.functions.values import to_type
 
 TOPIC = "temperature"
 RECORD_KEYS = ["topic", "partition", "offset"]
@@ -68,3 +69,33 @@ def reading_messages(events: DataFrame, topic: str = TOPIC) -> DataFrame:
     """Messages ``HH:mm:ss.SSS,event_id,value`` from event rows, key equal to value."""
     msg = reading_message(F.col("ts"), F.col("event_id"), F.col("value"))
     return events.select(F.lit(topic).alias("topic"), msg.alias("key"), msg.alias("value"))
+
+
+TIME_OF_DAY = r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"
+DAY_US = 86_400_000_000
+
+
+def nearest_instant(time_of_day: Column, near: Column) -> Column:
+    """The UTC instant with this ``HH:mm:ss.SSS`` time of day that is nearest to ``near``, on whichever day.
+
+    Of two equally near ones it is the earlier.  Null for any other text.
+    """
+    of_day = F.when(time_of_day.rlike(TIME_OF_DAY), F.unix_micros(
+        F.try_to_timestamp(F.concat(F.lit("1970-01-01 "), time_of_day), F.lit("yyyy-MM-dd HH:mm:ss.SSS"))))
+    later_by = F.pmod(of_day - F.unix_micros(near), F.lit(DAY_US))
+    return F.timestamp_micros(F.unix_micros(near) + later_by - F.when(later_by * 2 >= DAY_US, DAY_US).otherwise(0))
+
+
+def typed_readings(messages: DataFrame) -> DataFrame:
+    """Records with ``produced_at``, ``event_no`` and ``temperature``, all three null where the payload cannot be read.
+
+    Pieces may be padded with white space, further pieces are ignored, and numbers may end in a point and zeros.
+    """
+    time_of_day, event_no, degrees = (F.btrim(piece, F.lit(" \t\r\n")) for piece in split_fields(
+        F.col("value").cast("string"), ",", 3))
+    read = F.struct(nearest_instant(time_of_day, F.col("timestamp")).alias("produced_at"),
+                    to_type(event_no, "bigint").alias("event_no"), to_type(degrees, "int").alias("temperature"))
+    parsed = messages.withColumn("_read_", read)
+    readable = F.expr("_read_.produced_at IS NOT NULL AND _read_.event_no IS NOT NULL AND _read_.temperature IS NOT NULL")
+    return parsed.select(*messages.columns, *[F.when(readable, F.col(f"_read_.{c}")).alias(c)
+                                              for c in ("produced_at", "event_no", "temperature")])

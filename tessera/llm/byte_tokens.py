@@ -25,7 +25,8 @@ class Tokenizer:
         self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._bpe.encode_ordinary_batch(texts, num_threads=1)
+        # The batch function starts a thread per text, which takes longer than encoding a short one.
+        return [self._bpe.encode_ordinary(text) for text in texts]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8")

@@ -6,21 +6,22 @@ sums of its two children, so the root has the document's count.  An edit is foun
 the lengths.  Only the leaves that it touches, and a neighbour when the edit reaches the characters
 that keep two leaves apart, are encoded again, and the sums above them are updated.
 
-Leaves are cut before a single space between two other characters: whatever else surrounds
-them, no pre-token crosses such a place.
+Leaves are cut before a single space between two other characters, and where letters, digits and signs
+meet: whatever else surrounds them, no pre-token crosses such a place.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, functions as F
 
 from tessera.llm.byte_tokens import Tokenizer, load
 
-CUT = re.compile(r"(?<=\S) (?=\S)")
+# An apostrophe stays with the letters behind it, as in "it's".
+CUT = regex.compile(r"(?<=\S)(?= \S)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}'])(?=[\p{L}\p{N}])")
 # Characters in a leaf at least, but for the last one.
 LEAF_CHARS = 256
 
@@ -113,7 +114,7 @@ def count_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(ranks)
         for batch in batches:
-            trees = [TokenTree.build(t.as_py(), tokenizer) for t in batch.column("text")]
+            trees = [TokenTree.build(text, tokenizer) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *[pa.array([getattr(t, side) for t in trees], pa.list_(pa.int32()))
                                    for side in ("chars", "tokens")]], names=["doc_id", "text", "chars", "tokens"])
@@ -147,25 +148,28 @@ def apply_edits(trees: DataFrame, edits: DataFrame, ranks: bytes) -> DataFrame:
         tokenizer = load(ranks)
         doc_id, tree, before, count = None, None, 0, 0
 
-        def row() -> dict:
-            return {"doc_id": doc_id, "text": tree.text, "chars": tree.chars, "tokens": tree.tokens,
-                    "tokens_before": before, "n_edits": count, "encoded_chars": tree.encoded}
+        def finished(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows, strict=True) if rows else [()] * len(RESULT)
+            return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, RESULT, strict=True)], schema=RESULT)
+
+        def row() -> tuple:
+            return doc_id, tree.text, tree.chars, tree.tokens, before, count, tree.encoded
 
         for batch in batches:
             done = []
-            for r in map(dict, map(pa.StructScalar.items, batch.to_struct_array())):
-                if r["replacement"].is_valid:
-                    if tree and r["doc_id"].as_py() == doc_id:
-                        tree.replace(r["start"].as_py(), r["length"].as_py(), r["replacement"].as_py(), tokenizer)
+            for row_id, _, start, length, replacement, text, chars, tokens in zip(
+                    *[batch.column(c).to_pylist() for c in columns], strict=True):
+                if replacement is not None:
+                    if tree and row_id == doc_id:
+                        tree.replace(start, length, replacement, tokenizer)
                         count += 1
                     continue
                 done += [row()] if tree else []
-                doc_id, count = r["doc_id"].as_py(), 0
-                tree = TokenTree(r["text"].as_py(), r["chars"].as_py(), r["tokens"].as_py())
+                doc_id, count, tree = row_id, 0, TokenTree(text, chars, tokens)
                 before = tree.tokens[1]
-            yield pa.RecordBatch.from_pylist(done, RESULT)
+            yield finished(done)
         if tree:
-            yield pa.RecordBatch.from_pylist([row()], RESULT)
+            yield finished([row()])
 
     in_order = rows.repartition("doc_id").sortWithinPartitions("doc_id", F.col("replacement").isNotNull(), "edit_no",
                                                                "start", "length", "replacement", "text")

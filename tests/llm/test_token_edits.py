@@ -40,6 +40,14 @@ def test_only_the_edited_region_is_encoded(ranks):
     assert 0 < tree.encoded < 3 * edits.LEAF_CHARS
 
 
+def test_long_text_without_spaces(ranks):
+    tokenizer = byte_tokens.load(ranks)
+    tree = edits.TokenTree.build("長い文、次の文。" * 300_000, tokenizer)
+    before = tree.tokens[1]
+    tree.replace(1_000_000, 3, "x9", tokenizer)
+    assert 0 < tree.encoded < 3 * edits.LEAF_CHARS and abs(tree.tokens[1] - before) < 20
+
+
 def test_edits_apply_in_order_and_odd_rows_have_results(spark, ranks):
     docs = spark.createDataFrame([(1, "one two three", 7), (2, None, 7), (3, "", 7), (None, "no id", 7)],
                                  "doc_id bigint, text string, start int")

@@ -30,6 +30,8 @@ from tessera.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 WORDS = re.compile(r" *[^ ]+| +")
+# Longer words, as in languages without spaces, are cut where no piece can lie across, at the latest after so many characters.
+LONGEST_WORD = 1_000
 # The vocabulary's scores are merge ranks, not probabilities.  Zipf's law turns a rank
 # into a weight; the exponent sharpens the choice towards few, frequent pieces.
 SHARPNESS = 2.0
@@ -64,6 +66,8 @@ class Vocabulary:
         if not self.bytes.all():
             raise ValueError("the vocabulary has no piece for some bytes")
         self.longest = max(map(len, self.weights))
+        # Neighbouring characters that some piece holds together.
+        self.joined = {piece[i:i + 2] for piece in self.weights for i in range(len(piece) - 1)}
         self.byte_weight = min(w for _, w in self.weights.values()) - 1.0
         # Pieces by the hash of their text, and a bit table that rules out most other strings.
         hashes = np.array([text_hash(piece) for piece in self.weights], np.uint64)
@@ -222,18 +226,42 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def cut_words(text: str, vocabulary: Vocabulary) -> list[str]:
+    """The parts of a text whose lattices are independent."""
+    words = WORDS.findall(" " + text)
+    if max(map(len, words)) <= LONGEST_WORD:
+        return words
+    parts = []
+    for word in words:
+        start = 0
+        while len(word) - start > LONGEST_WORD:
+            latest = start + LONGEST_WORD
+            end = next((i for i in range(latest, latest - LONGEST_WORD // 2, -1) if word[i - 1:i + 1] not in vocabulary.joined), latest)
+            parts.append(word[start:end])
+            start = end
+        parts.append(word[start:])
+    return parts
+
+
 def sample_texts(vocabulary: Vocabulary, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's ids end."""
-    words = [WORDS.findall(" " + text) if text else [] for text in texts]
+    words = [cut_words(text, vocabulary) if text else [] for text in texts]
     counts = np.fromiter(map(len, words), np.int64, len(words))
     last = np.cumsum(counts)
     place = np.arange(int(last[-1])) - np.repeat(last - counts, counts)
-    number: dict[str, int] = {}
-    numbers = np.array([number.setdefault(w, len(number)) for text in words for w in text], np.int64)
-    pieces, ends = Lattices(list(number), vocabulary).draw(
-        numbers, mix(np.repeat(keys, counts) + mix(place.astype(np.uint64))))
-    pieces, ends = spell(pieces, ends, vocabulary)
-    return pieces, np.concatenate([[0], ends])[last]
+    keys = mix(np.repeat(keys, counts) + mix(place.astype(np.uint64)))
+    flat = [word for text in words for word in text]
+    # A very long text is sampled part by part, so the lattices in memory stay small.
+    part = np.cumsum(np.fromiter(map(len, flat), np.int64, len(flat))) // (2 * GROUP_CHARS)
+    bounds = np.searchsorted(part, np.arange(int(part[-1]) + 2)) if len(flat) else [0, 0]
+    pieces, ends = [], [np.zeros(1, np.int64)]
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        number: dict[str, int] = {}
+        numbers = np.array([number.setdefault(word, len(number)) for word in flat[a:b]], np.int64)
+        drawn, drawn_ends = spell(*Lattices(list(number), vocabulary).draw(numbers, keys[a:b]), vocabulary)
+        pieces.append(drawn)
+        ends.append(drawn_ends + ends[-1][-1])
+    return np.concatenate(pieces), np.concatenate(ends)[last]
 
 
 def groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -250,18 +278,25 @@ def groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
 def encode(docs: DataFrame, model: bytes, key: str = "doc_id", seed: int = 0, name: str = "pieces") -> DataFrame:
     """``key``, ``text`` and the sampled piece ids ``name`` of every row of ``docs``.
 
-    The same key, text and seed always give the same ids.  A null text gives null, an
+    The same key, text and seed always give the same ids; only copies of a row right behind each other are cut
+    in different ways, so that a repeated document teaches more.  A null text gives null, an
     empty one an empty list.  ``model`` is the content of a SentencePiece model file.
     """
     seeded = docs.select(key, "text", F.xxhash64(key, F.lit(seed)).alias("_key"))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load(model)
+        last, copies = None, 0
         for whole in batches:
+            keys = whole.column("_key").to_numpy().view(np.uint64).copy()
+            for i, value in enumerate(keys.tolist()):
+                copies, last = copies + 1 if value == last else 0, value
+                if copies:
+                    keys[i] = text_hash(f"{value} {copies}")
             for first, end in groups(whole.column("text")) if len(whole) else ():
                 batch = whole.slice(first, end - first)
                 texts = batch.column("text")
-                ids, ends = sample_texts(vocabulary, texts.to_pylist(), batch.column("_key").to_numpy().view(np.uint64))
+                ids, ends = sample_texts(vocabulary, texts.to_pylist(), keys[first:end])
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], ends]).astype(np.int32), mask=None),
                     pa.array(ids.astype(np.int32)))

@@ -22,8 +22,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 # Documents of one source and length are ranked within this many hash ranges.
 HASH_RANGES = 1024
-# Budget left to the knapsack, in lengths of the longest document.
+# Budget left to the knapsack, in lengths of the longest document, and at most in words.
 OPEN_DOCUMENTS = 8
+OPEN_WORDS = 200_000
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
@@ -65,19 +66,28 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
     Every length first gives the same share, rounded down, of the budget less an open part of a few
     longest documents.  A knapsack over the remaining documents finds the largest sum that fits what is open.
+    Where documents are so long that more than ``OPEN_WORDS`` stay open, the longest that fit come first.
     """
     whole = int(np.dot(lengths, counts))
     if whole == 0 or budget <= 0:
         return np.zeros(len(lengths), np.int64)
     budget = min(budget, whole)
-    shared = max(0, budget - OPEN_DOCUMENTS * int(lengths.max())) / whole
+    open_part = min(OPEN_DOCUMENTS * int(lengths.max()), OPEN_WORDS)
+    shared = max(0, budget - open_part) / whole
     taken = np.floor(counts * shared).astype(np.int64)
     gap = budget - int(np.dot(lengths, taken))
     for i in np.argsort(taken - counts * shared, kind="stable"):
-        if 0 < lengths[i] <= gap - OPEN_DOCUMENTS * int(lengths.max()) and taken[i] < counts[i]:
+        if 0 < lengths[i] <= gap - open_part and taken[i] < counts[i]:
             taken[i] += 1
             gap -= int(lengths[i])
-    return taken + knapsack(lengths, counts - taken, gap)
+    for i in np.argsort(-lengths, kind="stable"):
+        if gap <= OPEN_WORDS:
+            return taken + knapsack(lengths, counts - taken, gap)
+        if lengths[i]:
+            more = min(int(counts[i] - taken[i]), gap // int(lengths[i]), -(-(gap - OPEN_WORDS) // int(lengths[i])))
+            taken[i] += more
+            gap -= more * int(lengths[i])
+    return taken if gap > OPEN_WORDS else taken + knapsack(lengths, counts - taken, gap)
 
 
 def knapsack(lengths: np.ndarray, counts: np.ndarray, gap: int) -> np.ndarray:

@@ -1,11 +1,11 @@
 """Replacing personal data by keyed surrogates of the same kind and form.
 
-Addresses, numbers and secrets are rewritten character by character within their
+Electronic and street addresses, numbers of many kinds and secrets are rewritten character by character within their
 alphabets, through a keyed permutation of all strings of the same shape: equal entities get
 equal surrogates everywhere, different ones stay different, and separators, case, script and
 check digits survive.  E-mail surrogates end in the reserved domain ``.example``.
 
-People named after a title get names from a pool of their gender and script, word by
+People named after a title or an introduction ("my name is") get names from a pool of their gender and script, word by
 word, and the same words are replaced wherever else the text has them, so that a full name, a
 surname alone and a mention without title still agree.  A pool is finite: name words of the
 corpus that draw the same pool name are found and told apart by further names after a hyphen.
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 DIGITS = "0123456789"
@@ -37,6 +38,9 @@ TITLES = {
           "Profesora", "Professorin", "Madame", "Mme", "Mademoiselle", "Mlle", "Госпожа"],
     "n": ["Mx", "Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Profesor", "Professeur", "Доктор", "Профессор"],
 }
+# What people introduce themselves with stands before a name as a title does.
+INTRODUCTIONS = ["My name is", "Mein Name ist", "Ich heiße", "Je m'appelle", "Mon nom est", "Me llamo", "Mi nombre es", "Меня зовут"]
+TITLES["n"] += INTRODUCTIONS
 GENDERS = {t.lower(): g for g, titles in TITLES.items() for t in titles}
 # Replacement names by script: given names of each gender, and surnames.
 NAMES = {
@@ -70,9 +74,11 @@ je les leur lorsque mais ne notre nous on ou où par parce pas pendant pour puis
 """.split())
 LOWER = "".join(c for c in map(chr, range(0x530)) if c.islower())
 # Full titles also stand in lower or upper case; a single letter is a title only with its full stop.
-TITLE = "|".join(sorted({rf"{t}(?=\.)" if len(t) == 1 else t for ts in TITLES.values() for title in ts
-                         for t in ([title, title.lower(), title.upper()] if len(title) > 4 else [title])}))
+SPELLINGS = sorted({t for ts in TITLES.values() for title in ts for t in ([title, title.lower(), title.upper()] if len(title) > 4 else [title])})
+TITLE = "|".join(rf"{t}(?=\.)" if len(t) == 1 else t for t in SPELLINGS)
 TITLE = rf"(?:{TITLE})(?!\w)"
+# Most places in a text are ruled out by their first letter, long before word boundaries are looked at.
+TITLE_INSIDE = rf"(?=[{''.join(sorted({t[0] for t in SPELLINGS}))}])\b{TITLE}"
 WORD = r"[^\W\d_]+(?:[-'’](?![sS]\b)[^\W\d_]+)*"
 # A capitalised word or initials.
 NAME_WORD = rf"(?<!\w)(?![{LOWER}])(?:[^\W\d_]\.(?:[ -]?[^\W\d_]\.)*|{WORD})"
@@ -102,18 +108,54 @@ PHONES = [
     # North America.
     r"(?<![\w.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
 ]
-ENTITIES = re.compile("|".join([
+HEX_GROUP, HEX_PAIR = "[0-9a-fA-F]{1,4}", "[0-9a-fA-F]{2}"
+# All eight groups, or fewer around a double colon; digits tell the latter from names in programs.
+IPV6 = (rf"(?<![\w:])(?=[0-9a-fA-F]{{1,4}}:)(?:{HEX_GROUP}(?::{HEX_GROUP}){{7}}|(?=[a-fA-F:]*\d)(?:{HEX_GROUP}:){{1,6}}(?::{HEX_GROUP}){{1,6}})"
+        r"(?![\w:])")
+MAC = rf"(?<![\w:-])(?={HEX_PAIR}[:-])(?:{HEX_PAIR}(?::{HEX_PAIR}){{5}}|{HEX_PAIR}(?:-{HEX_PAIR}){{5}})(?![\w:-])"
+IBAN = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+# Keys of well-known services begin with these letters.
+KEY_PREFIX = r"(?:AKIA|ASIA|gh[opsru]_|xox[abprs]-|sk-|eyJ)"
+ACCESS_KEY = rf"(?<!\w)(?=[AegsxA]){KEY_PREFIX}[\w-]{{16,}}(?:\.[\w-]+)*"
+# Passport numbers and other secrets are known by what stands before them.
+LABELLED = (r"(?<!\w)(?=[PRprast])(?:(?i:(?:reise)?pass(?:port)?|passeport|pasaporte)(?i:nummer| number| no| nr| n[°º]| número| numéro)?"
+            r"[.:#]{0,2}\s{0,2}(?=[A-Z]*\d)[A-Z0-9]{6,9}"
+            r"|(?i:api[_-]?key|secret|token|password)[\"']?\s?[=:]\s?[\"']?(?=[\w+/-]*\d)[\w+/-]{12,}=*)(?!\w)")
+STREET_TYPES = ("Street|Avenue|Road|Lane|Drive|Boulevard|Court|Square|St|Ave|Rd|Blvd|Calle|Avenida|Plaza|Paseo")
+STREET_ENDS = r"straße|strasse|str\.|gasse|allee|platz"
+STREETS = [
+    rf"(?<!\w)\d{{1,5}}[a-z]? (?:{NAME_WORD} ){{1,3}}(?:Street|Avenue|Road|Lane|Drive|Boulevard|Court|Square|(?:St|Ave|Rd|Blvd)\.)(?!\w)",
+    rf"(?<!\w)\d{{1,4}}(?: ?bis)?,? (?:rue|avenue|boulevard|place|chemin|impasse) (?:(?:de la|de|du|des) |de l'|d')?{NAME_WORD}(?: {NAME_WORD}){{0,2}}",
+    rf"(?<!\w)(?=[ACPacp])(?:[Cc]alle|[Aa]venida|[Pp]laza|[Pp]aseo) (?:(?:de la|de los|de|del) )?{NAME_WORD}(?: {NAME_WORD}){{0,2}},? \d{{1,4}}(?!\w)",
+    rf"(?<!\w)(?![{LOWER}\d])[^\W\d_]+(?:{STREET_ENDS}) \d{{1,4}}[a-z]?(?!\w)",
+]
+# The parts of a street address that tell it from others: names and numbers.
+STREET_PARTS = rf"\d+|(?<!\w)(?!(?:{STREET_TYPES})(?!\w))(?![{LOWER}])[^\W\d_]+?(?=(?:{STREET_ENDS})|(?!\w))"
+# No entity begins inside a word, and what may follow depends on the first character; that rules out most patterns at once.
+ENTITIES = re.compile(r"(?<!\w)(?:" + "|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+)",
-    r"(?P<secret>(?<!\w)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?!\w))",
-    rf"(?P<ip>(?<![\w.]){IP})",
-    # Short groups after 00 and a country code are a phone number.
-    rf"(?P<card>(?<![\w+])(?!00[1-9]\d{{0,2}}[ -]\d{{1,3}}[ -])\d(?:(?: (?!{IP})|-)?\d){{12,18}}(?!\w))",
-    rf"(?P<phone>(?=[+(\d])(?:{'|'.join(PHONES)}))",
-    r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
-    rf"(?P<name>{NAME})",
-]))
+    r"(?=[\da-fA-F])(?:" + "|".join([
+        r"(?P<secret>(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?!\w))",
+        rf"(?P<hex>{IPV6}|{MAC})",
+    ]) + ")",
+    r"(?=[\d+(])(?:" + "|".join([
+        rf"(?P<ip>(?<![\w.]){IP})",
+        # Short groups after 00 and a country code are a phone number.
+        rf"(?P<card>(?<![\w+])(?!00[1-9]\d{{0,2}}[ -]\d{{1,3}}[ -])\d(?:(?: (?!{IP})|-)?\d){{12,18}}(?!\w))",
+        rf"(?P<phone>{'|'.join(PHONES)})",
+        r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
+        rf"(?P<house>{'|'.join(STREETS[:2])})",
+    ]) + ")",
+    r"(?=[^\W\d_])(?:" + "|".join([
+        rf"(?P<access>{ACCESS_KEY})",
+        rf"(?P<labelled>{LABELLED})",
+        rf"(?P<iban>{IBAN})",
+        rf"(?P<street>{'|'.join(STREETS[2:])})",
+        rf"(?P<name>(?={TITLE_INSIDE}){NAME})",
+    ]) + ")",
+]) + ")")
 # A text without any of these holds no entity.
-HINT = re.compile(rf"[@\d]|\b{TITLE}|[a-fA-F]{{32}}")
+HINT = re.compile(rf"[@\d]|{TITLE_INSIDE}|[a-fA-F]{{32}}|{HEX_PAIR}[:-]{HEX_PAIR}|{KEY_PREFIX}")
 # In texts with titled names every capitalised word can be a further mention.
 MENTIONS = re.compile(rf"{ENTITIES.pattern}|(?P<mention>(?<!\w)(?![{LOWER}]){WORD})")
 # What inflection adds to names.
@@ -200,6 +242,21 @@ def ip_surrogate(text: str, key: bytes) -> str:
     return ".".join(str(value >> shift & 255) for shift in (24, 16, 8, 0))
 
 
+def iban_surrogate(text: str, key: bytes) -> str:
+    """Another account of the same country; valid check digits stay valid, and others as wrong as they were."""
+
+    def check(country: str, account: str) -> int:
+        return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
+
+    plain = text.replace(" ", "")
+    country, digits, account = plain[:2], int(plain[2:4]), plain[4:]
+    other = rewrite(account, key, "iban")
+    if 2 <= digits <= 98:
+        digits = 2 + (digits - check(country, account) + check(country, other) - 2) % 97
+    left = iter(f"{country}{digits:02d}{other}")
+    return "".join(c if c == " " else next(left) for c in text)
+
+
 def name_words(text: str) -> dict[str, str]:
     """The words of a titled name in lower case, without initials, and their roles; the last word is the surname."""
     head = re.match(TITLES_BEFORE, text)[0]
@@ -262,6 +319,18 @@ def surrogate(match: re.Match, key: bytes, names: dict[str, tuple[str, int]]) ->
         return rewrite(text, key, kind, [HEX])
     if kind == "ip":
         return ip_surrogate(text, key)
+    if kind == "hex":
+        return rewrite(text, key, kind, [HEX])
+    if kind == "iban":
+        return iban_surrogate(text, key)
+    if kind == "access":
+        prefix = re.match(KEY_PREFIX, text)[0]
+        return prefix + rewrite(text[len(prefix):], key, kind)
+    if kind == "labelled":
+        value = re.search(r"[\w+/-]+=*\Z", text)[0]
+        return text[:-len(value)] + rewrite(value, key, kind)
+    if kind in ("house", "street"):
+        return re.sub(STREET_PARTS, lambda part: rewrite(part[0], key, kind), text)
     if kind == "name":
         return name_surrogate(text, key, names)
     if kind == "mention":
@@ -269,6 +338,11 @@ def surrogate(match: re.Match, key: bytes, names: dict[str, tuple[str, int]]) ->
     return number_surrogate(kind, text, key)
 
 
+# Texts with names up to this number have their names sent to all tasks; beyond it, texts and names meet in a shuffle.
+BROADCAST_TEXTS = 20_000
+SPREAD = 16
+
+
 def titled_names(docs: DataFrame, key: bytes) -> DataFrame:
     """Per text with titled names: ``text_key`` and a map from name word to its role and the number that tells it apart.
 
@@ -277,10 +351,12 @@ def titled_names(docs: DataFrame, key: bytes) -> DataFrame:
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = re.compile(NAME)
+        title, name = re.compile(TITLE_INSIDE), re.compile(NAME)
         for batch in batches:
             rows = []
             for text_key, text in zip(batch.column("text_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                if not text or not title.search(text):
+                    continue
                 words = {w for m in name.finditer(text) for w in name_words(m[0]).items()}
                 # Parts of a double name can be mentioned alone.
                 words |= {(part, role) for w, role in words for part in w.split("-") if len(part) > 1}
@@ -291,17 +367,21 @@ def titled_names(docs: DataFrame, key: bytes) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64(), *[pa.string()] * 3, pa.int64()], strict=True)],
                 names=["text_key", "word", "role", "drawn", "order"])
 
-    titled = docs.where(F.col("text").rlike(rf"(?U)\b{TITLE}"))
-    words = titled.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        found, "text_key bigint, word string, role string, drawn string, `order` bigint").distinct()
+    # The texts are searched once; what is found in them is small.
+    words = docs.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        found, "text_key bigint, word string, role string, drawn string, `order` bigint").distinct().checkpoint(eager=True)
     # A role without gender counts only where no other is known.
     roles = words.groupBy("word", "role", "drawn", "order").agg(F.count(F.lit(1)).alias("n")).groupBy("word").agg(
         F.max(F.struct(F.col("role") != "n", "n", "role", "drawn", "order")).alias("most"))
-    numbered = roles.select("word", "most.role", "most.drawn", "most.order").withColumn(
-        "number", F.row_number().over(Window.partitionBy("drawn").orderBy("order", "word")) - 1)
+    # Few pool names are drawn by all words of a corpus, so each one's words are numbered range by range.
+    placed = roles.select("word", "most.role", "most.drawn", "most.order").withColumn("range", F.shiftright("order", 53))
+    ranges = placed.groupBy("drawn", "range").agg(F.count(F.lit(1)).alias("n"))
+    ranges = ranges.withColumn("before", F.sum("n").over(Window.partitionBy("drawn").orderBy("range")) - F.col("n"))
+    inside = Window.partitionBy("drawn", "range").orderBy("order", "word")
+    numbered = placed.join(ranges, ["drawn", "range"]).withColumn("number", F.col("before") + F.row_number().over(inside) - 1)
     return (words.select("text_key", "word").distinct().join(numbered.select("word", "role", "number"), "word")
             .groupBy("text_key").agg(F.map_from_entries(F.collect_list(
-                F.struct("word", F.struct("role", "number").alias("as")))).alias("names")))
+                F.struct("word", F.struct("role", "number").alias("as")))).alias("names")).checkpoint(eager=True))
 
 
 def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
@@ -310,6 +390,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     Texts without entities, empty and null ones stay as they are.  The result depends on the key, the
     text and, for the words of titled names, on the other names in ``docs``.
     """
+    checkpoint_root(docs.sparkSession)
     names = titled_names(docs, key)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
                        if len(docs.columns) > 1 else F.lit(None).cast("struct<x:int>").alias("rest"),
@@ -325,7 +406,13 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
                     texts[i] = (MENTIONS if names else ENTITIES).sub(lambda m, names=names: surrogate(m, key, names), text)
             yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], names=["rest", "text"])
 
-    joined = rows.join(names, "text_key", "left").select("rest", "text", "names")
+    if names.count() <= BROADCAST_TEXTS:
+        joined = rows.join(F.broadcast(names), "text_key", "left")
+    else:
+        # A text that is repeated very often is spread over several tasks.
+        spread = names.withColumn("_spread_", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        joined = rows.withColumn("_spread_", F.spark_partition_id() % SPREAD).join(spread, ["text_key", "_spread_"], "left")
+    joined = joined.select("rest", "text", "names")
     replaced = joined.mapInArrow(replace, f"rest {rows.schema['rest'].dataType.simpleString()}, text string")
     return replaced.select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns])
 

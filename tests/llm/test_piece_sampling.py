@@ -68,3 +68,27 @@ def test_stored_documents_are_restored(spark, tiny):
     got = sampling.document_pieces(spark, tiny)
     assert got.where("NOT restored OR n_pieces = 0").count() == 0
     assert got.count() == spark.read.parquet(f"{tiny}/documents.parquet").count()
+
+
+@pytest.mark.parametrize("unit", ["長い文を区切らずに書く。", "aB3x/", "a", " "])
+def test_very_long_texts_without_spaces(model, unit):
+    vocabulary = sampling.load(model)
+    text = unit * (2_000_000 // len(unit))
+    ids, ends = sampling.sample_texts(vocabulary, [text, "short", None], np.arange(3, dtype=np.uint64))
+    assert vocabulary.decode(ids[:ends[0]].tolist()) == text
+    assert vocabulary.decode(ids[ends[0]:ends[1]].tolist()) == "short" and ends[1] == ends[2]
+
+
+def test_cuts_of_long_words_keep_the_pieces_whole_where_they_can(model, monkeypatch):
+    monkeypatch.setattr(sampling, "LONGEST_WORD", 8)
+    vocabulary = sampling.load(model)
+    text = "thereж" * 50
+    parts = sampling.cut_words(text, vocabulary)
+    assert "".join(parts) == " " + text and max(map(len, parts)) <= 8
+    assert all(a[-1] + b[0] not in vocabulary.joined for a, b in itertools.pairwise(parts))
+
+
+def test_copies_in_a_row_are_cut_differently(spark, model):
+    df = spark.createDataFrame([(1, "some longer words to be cut in many ways " * 9)] * 3, "doc_id bigint, text string").coalesce(1)
+    cuts = [[tuple(r["pieces"]) for r in sampling.encode(df, model).collect()] for _ in range(2)]
+    assert cuts[0] == cuts[1] and len(set(cuts[0])) == 3

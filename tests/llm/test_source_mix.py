@@ -79,3 +79,11 @@ def test_repeating_keeps_columns_and_odd_rows(spark):
     assert out.columns == df.columns
     assert out.where("doc_id = 1").count() in (2, 4)
     assert mix.repeat_documents(df.limit(0)).count() == 0
+
+
+def test_budget_of_very_long_documents_is_met_without_a_table_of_their_length():
+    lengths, counts = np.array([3, 7, 1_000_000, 50_000_000]), np.array([200_000, 5, 200, 3])
+    for share in (0.1, 0.5, 0.99):
+        budget = int(np.dot(lengths, counts) * share)
+        taken = mix.fit_lengths(lengths, counts, budget)
+        assert (taken <= counts).all() and 0 <= budget - np.dot(lengths, taken) <= 1_000_000

@@ -22,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 # Documents of one source and length are ranked within this many hash ranges.
 HASH_RANGES = 1024
-# Budget left to the knapsack, in lengths of the longest document, and at most in words.
+# Budget left to the knapsack, in lengths of the longest document, and the most words that this may be.
 OPEN_DOCUMENTS = 8
 OPEN_WORDS = 200_000
 
@@ -66,28 +66,36 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
     Every length first gives the same share, rounded down, of the budget less an open part of a few
     longest documents.  A knapsack over the remaining documents finds the largest sum that fits what is open.
-    Where documents are so long that more than ``OPEN_WORDS`` stay open, the longest that fit come first.
+    Very long documents are settled before, length by length, so the knapsack never grows with them.
     """
+    taken = np.zeros(len(lengths), np.int64)
     whole = int(np.dot(lengths, counts))
-    if whole == 0 or budget <= 0:
-        return np.zeros(len(lengths), np.int64)
     budget = min(budget, whole)
-    open_part = min(OPEN_DOCUMENTS * int(lengths.max()), OPEN_WORDS)
-    shared = max(0, budget - open_part) / whole
+    for i in np.argsort(-lengths, kind="stable"):
+        if lengths[i] * OPEN_DOCUMENTS <= OPEN_WORDS or budget <= 0:
+            break
+        # The share of this length, but as many as shorter documents cannot make up for, and no more than fit.
+        length, share = int(lengths[i]), counts[i] * budget / whole
+        whole -= length * int(counts[i])
+        taken[i] = min(max(round(share), -(-(budget - whole) // length), 0), budget // length, counts[i])
+        budget -= length * int(taken[i])
+    short = np.flatnonzero(lengths * OPEN_DOCUMENTS <= OPEN_WORDS)
+    if whole > 0 and budget > 0 and len(short):
+        taken[short] = fit_short(lengths[short], counts[short], min(budget, whole))
+    return taken
+
+
+def fit_short(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """:func:`fit_lengths` for lengths that a knapsack can hold."""
+    open_part = OPEN_DOCUMENTS * int(lengths.max())
+    shared = max(0, budget - open_part) / int(np.dot(lengths, counts))
     taken = np.floor(counts * shared).astype(np.int64)
     gap = budget - int(np.dot(lengths, taken))
     for i in np.argsort(taken - counts * shared, kind="stable"):
         if 0 < lengths[i] <= gap - open_part and taken[i] < counts[i]:
             taken[i] += 1
             gap -= int(lengths[i])
-    for i in np.argsort(-lengths, kind="stable"):
-        if gap <= OPEN_WORDS:
-            return taken + knapsack(lengths, counts - taken, gap)
-        if lengths[i]:
-            more = min(int(counts[i] - taken[i]), gap // int(lengths[i]), -(-(gap - OPEN_WORDS) // int(lengths[i])))
-            taken[i] += more
-            gap -= more * int(lengths[i])
-    return taken if gap > OPEN_WORDS else taken + knapsack(lengths, counts - taken, gap)
+    return taken + knapsack(lengths, counts - taken, gap)
 
 
 def knapsack(lengths: np.ndarray, counts: np.ndarray, gap: int) -> np.ndarray:

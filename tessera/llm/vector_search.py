@@ -38,10 +38,15 @@ def usable(vector: Column) -> Column:
 
 
 class PermutationIndex:
-    """Inverted files of one block of vectors: per pivot the rows that have it in their prefix, with its place."""
+    """Inverted files of one block of vectors: per pivot the rows that have it in their prefix, with its place.
 
-    def __init__(self, vectors: np.ndarray, pivots: np.ndarray):
+    Without pivots every query is compared with all vectors.
+    """
+
+    def __init__(self, vectors: np.ndarray, pivots: np.ndarray | None):
         self.vectors, self.pivots = vectors, pivots
+        if pivots is None:
+            return
         self.prefix = min(PREFIX, len(pivots))
         order = self.nearest_pivots(vectors)
         files = np.argsort(order, axis=None, kind="stable")
@@ -66,8 +71,9 @@ class PermutationIndex:
 
     def search(self, queries: np.ndarray, k: int):
         """For each query the rows with the ``k`` largest inner products among those compared, and the products."""
-        for query, order in zip(queries, self.nearest_pivots(queries), strict=True):
-            rows = self.compared(order)
+        orders = self.nearest_pivots(queries) if self.pivots is not None else [None] * len(queries)
+        for query, order in zip(queries, orders, strict=True):
+            rows = self.compared(order) if order is not None else np.arange(len(self.vectors))
             products = self.vectors[rows] @ query
             best = np.lexsort((rows, -products))[:k]
             yield rows[best], products[best]
@@ -82,8 +88,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``.  ``score`` is the inner product in double
     precision; equal scores rank by ``vec_id``.  Rows without id, and vectors that are null,
-    all zero or hold null or non-finite components, take no part; nor do vectors of another length
-    than most have.  With fewer than ``k`` candidates all are returned.
+    all zero or hold null or non-finite components, take no part.  Vectors are compared with those of
+    their own length; the index serves the most frequent one.  With fewer than ``k`` candidates all are returned.
     """
     # Double precision makes 0.0 and equal values of either float type one vector.
     clean = (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
@@ -99,14 +105,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     if not widths:
         return clean.limit(0).select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id",
                                      F.lit(0.0).alias("score"))
-    distinct = distinct.where(F.size("embedding") == widths[0]["width"])
-    sample = distinct.orderBy(F.xxhash64("embedding"), "first").limit(PIVOTS).select("embedding").collect()
+    distinct = distinct.withColumn("width", F.size("embedding"))
+    sample = distinct.where(F.col("width") == widths[0]["width"]).orderBy(F.xxhash64("embedding"), "first").limit(PIVOTS).select("embedding").collect()
     pivots = np.array([r["embedding"] for r in sample])
 
     asking = clean.where("asks").select("vec_id", "embedding").distinct()
     asked = asking.join(distinct.select("embedding", "first"), "embedding").select("vec_id", "first")
     searched = distinct.join(asked.select("first").distinct(), "first", "left_semi").select(
-        F.col("first").alias("asked_by"), F.col("embedding").alias("query"))
+        F.col("first").alias("asked_by"), F.col("embedding").alias("query"), "width")
 
     blocks = -(-distinct.count() // BLOCK_VECTORS)
     groups = max(1, -(-searched.count() // BLOCK_QUERIES))
@@ -115,12 +121,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     sent = (searched.withColumn("part", F.pmod(F.xxhash64("asked_by"), F.lit(groups)).cast("int"))
             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))))
 
-    def search(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    def search(key: tuple, block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = {"first": [], "vec_id": [], "score": []}
         if len(block) and len(queries):
             block = block.sort_values("first", ignore_index=True)
             ids = block["ids"].to_list()
-            index = PermutationIndex(matrix(block["embedding"]), pivots)
+            index = PermutationIndex(matrix(block["embedding"]), pivots if key[0] == pivots.shape[1] else None)
             for asked_by, (rows, products) in zip(
                     queries["asked_by"], index.search(matrix(queries["query"]), k + 1), strict=True):
                 hits = sorted((-p, i) for r, p in zip(rows, products.tolist(), strict=True) for i in ids[r])[:k + 1]
@@ -129,7 +135,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                 found["score"] += [-p for p, _ in hits]
         return pd.DataFrame(found).astype({"first": "int64", "vec_id": "int64", "score": "float64"})
 
-    hits = (stored.groupBy("block", "part").cogroup(sent.groupBy("block", "part"))
+    cell = ["width", "block", "part"]
+    hits = (stored.groupBy(*cell).cogroup(sent.groupBy(*cell))
             .applyInPandas(search, "first bigint, vec_id bigint, score double"))
     best = Window.partitionBy("first").orderBy(F.desc("score"), "vec_id")
     lists = (hits.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k + 1)

@@ -51,11 +51,11 @@ def test_unusable_vectors_take_no_part(spark):
     assert search.nearest(df.where("vec_id = 20"), F.lit(True)).count() == 0
 
 
-def test_few_vectors_of_another_length_do_not_displace_the_others(spark):
-    rows = [(i, [1.0, float(i)]) for i in range(8)]
-    for odd in range(12):
-        got = found(frame(spark, [*rows, (100, [1.0, 2.0, float(odd)])]))
-        assert [i for i, _ in got[0]] == [1, 2, 3, 4, 5, 6, 7]
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(8)] + [(i, [1.0, 2.0, float(i)]) for i in (100, 101, 120)]
+    got = found(frame(spark, rows))
+    assert [i for i, _ in got[0]] == [1, 2, 3, 4, 5, 6, 7]
+    assert got[100] == [(120, 12_005.0), (101, 10_105.0)] and got[120] == [(101, 12_125.0), (100, 12_005.0)]
 
 
 def test_recall_on_stored_embeddings_in_several_blocks(spark, tiny, monkeypatch):

@@ -89,15 +89,20 @@ SEPARATOR = "\x1e\x1f\x1e"
 ACCESS_LOG_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
-def parse_access_log(line: Column) -> dict[str, Column]:
+def access_log_parts(line: Column) -> Column:
+    """A log line cut at its fields, for :func:`parse_access_log`; a line that does not fit is one part."""
+    # One pass puts every group behind a separator; lines that do not fit stay as they are.
+    marks = "".join(f"{SEPARATOR}${i}" for i in range(1, len(ACCESS_LOG.fields) + 1))
+    return F.split(F.regexp_replace(line, rf"\A(?:{ACCESS_LOG.regex})\z", marks), SEPARATOR)
+
+
+def parse_access_log(parts: Column) -> dict[str, Column]:
     """The nine fields of a combined-format log line, typed, plus ``matched`` and ``ts``.
 
+    ``parts`` should be a column of its own, or the line is matched again for every field.
     Unmatched lines give nulls; a missing address is null; ``bytes`` is null for
     ``-`` or anything but digits; ``ts`` parses the bracketed time, null if invalid.
     """
-    # One pass puts every group behind a separator; lines that do not fit stay as they are.
-    marks = "".join(f"{SEPARATOR}${i}" for i in range(1, len(ACCESS_LOG.fields) + 1))
-    parts = F.split(F.regexp_replace(line, rf"\A(?:{ACCESS_LOG.regex})\z", marks), SEPARATOR)
     matched = F.coalesce(F.size(parts) > 1, F.lit(False))
     f = {name: F.when(matched, F.get(parts, i)) for i, name in enumerate(ACCESS_LOG.fields, 1)}
     ip = F.when(f["ip"] != "", f["ip"])

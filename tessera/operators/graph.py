@@ -118,6 +118,31 @@ def connected_groups(df: DataFrame, member: str, group: str, max_rounds: int = 6
         F.col("group").alias(group), F.col("member").alias(member), "group_id")
 
 
+def named_sets(df: DataFrame, member: str, group: str, max_rounds: int = 64) -> DataFrame:
+    """Distinct ``(group, member)`` edges with ``set_name``, the smallest group name of their component."""
+    labelled = connected_groups(df, member, group, max_rounds)
+    names = labelled.groupBy("group_id").agg(F.min(group).alias("set_name"))
+    return labelled.join(names, "group_id").select(group, member, "set_name")
+
+
+def touched_sets(known: DataFrame, new: DataFrame, member: str, group: str, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+    """What ``new`` links do to ``known`` sets (from :func:`named_sets`), without grouping the known links again.
+
+    Each known set counts as one group, so only the new links and the sets they touch are connected.  Returns the new edges
+    with their ``set_name`` from now on, and the touched sets as ``old_name, set_name``.
+    """
+    edges = link_edges(new, member, group)
+    set_of_group = known.select(F.col(group).alias("group"), F.col("set_name").alias("old_name")).distinct()
+    set_of_member = known.select(F.col(member).alias("member"), F.col("set_name").alias("old_name")).distinct()
+    by_group = edges.join(set_of_group, "group", "left").withColumn("node", F.coalesce("old_name", "group")).checkpoint(eager=True)
+    # A member that is known already links its own set too.
+    by_member = edges.select("member").distinct().join(set_of_member, "member").withColumn("node", F.col("old_name"))
+    links = by_group.select("node", "member", "old_name").unionByName(by_member.select("node", "member", "old_name"))
+    now = named_sets(links, "member", "node", max_rounds).select("node", "set_name").distinct().checkpoint(eager=True)
+    merged = links.where("old_name IS NOT NULL").select("node", "old_name").distinct().join(now, "node").select("old_name", "set_name")
+    return by_group.join(now, "node").select(F.col("group").alias(group), F.col("member").alias(member), "set_name"), merged
+
+
 def component_sizes(labelled: DataFrame, member: str, group: str) -> DataFrame:
     """Per ``group_id``: distinct groups, members and links, each counted from a distinct set."""
     n_links = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_links"))

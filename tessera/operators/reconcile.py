@@ -107,13 +107,44 @@ def matched_pairs(left: DataFrame, right: DataFrame, spec: ReconSpec) -> DataFra
                         mismatch_column(pairs, spec, lp, rp, floats).alias("mismatch"))
 
 
+def match_all(left: DataFrame, right: DataFrame, spec: ReconSpec) -> DataFrame:
+    """Every row of both tables, matched once: ``_l_`` and ``_r_`` hold a pair, or one of them is null.
+
+    Rows with a null key match nothing and stay out of the join.
+    """
+    validate(left, right, spec)
+    sides = {"_l_": left.select(F.struct(*spec.keys, *spec.columns).alias("_l_")),
+             "_r_": right.select(F.struct(*spec.keys, *spec.columns).alias("_r_"))}
+    keyed = {s: reduce(lambda a, b: a & b, [F.col(f"{s}.`{k}`").isNotNull() for k in spec.keys]) for s in sides}
+    same = reduce(lambda a, b: a & b, [F.col(f"_l_.`{k}`") == F.col(f"_r_.`{k}`") for k in spec.keys])
+    matched = sides["_l_"].where(keyed["_l_"]).join(sides["_r_"].where(keyed["_r_"]), same, "full_outer")
+    for s, rows in sides.items():
+        matched = matched.unionByName(rows.where(~keyed[s]), allowMissingColumns=True)
+    return matched
+
+
+def split_matches(matched: DataFrame, spec: ReconSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The results of :func:`only_left`, :func:`only_right` and :func:`matched_pairs` from :func:`match_all`."""
+    cols = [*spec.keys, *spec.columns]
+    lp, rp = f"{spec.left_name}_", f"{spec.right_name}_"
+    pairs = matched.where("_l_ IS NOT NULL AND _r_ IS NOT NULL").select(
+        *[F.col(f"_l_.`{c}`").alias(lp + c) for c in cols], *[F.col(f"_r_.`{c}`").alias(rp + c) for c in cols])
+    floats = {c for c in spec.columns if isinstance(pairs.schema[lp + c].dataType, _FLOATS)}
+    return (matched.where("_r_ IS NULL").select("_l_.*"), matched.where("_l_ IS NULL").select("_r_.*"),
+            pairs.withColumn("mismatch", mismatch_column(pairs, spec, lp, rp, floats)))
+
+
 def stacked_pairs(left: DataFrame, right: DataFrame, spec: ReconSpec, sort: bool = True) -> DataFrame:
-    """Each matched pair as two rows, left then right, tagged ``_source_table_``.
+    """Each matched pair as two rows, left then right, tagged ``_source_table_``."""
+    return stack(matched_pairs(left, right, spec), spec, sort)
+
+
+def stack(pairs: DataFrame, spec: ReconSpec, sort: bool = True) -> DataFrame:
+    """Pairs from :func:`matched_pairs` as two rows each.
 
     One pass over the pairs: both rows come out of ``inline`` over a two-element
     array, so the join is not run twice.
     """
-    pairs = matched_pairs(left, right, spec)
     cols = [*spec.keys, *spec.columns]
     lp, rp = f"{spec.left_name}_", f"{spec.right_name}_"
 

@@ -25,6 +25,29 @@ def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.subtract(b)
 
 
+# Rows are compared in this many groups; their fingerprints are small enough to send to every task.
+BUCKETS = 4096
+
+
+def unequal_rows(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of two tables of one layout without those in groups that both hold alike, repeats included.
+
+    Rows are grouped by a hash.  The count and sums of two hashes of a group's rows do not depend on their order, so
+    equal groups are found where the rows are read, and only what may differ has to be shuffled to be compared.
+    """
+    columns = [F.col(f"`{c}`") for c in a.columns]
+    bucket = F.pmod(F.xxhash64(F.lit(0), *columns), F.lit(BUCKETS)).alias("_bucket_")
+    hashes = [F.xxhash64(F.lit(seed), *columns) for seed in (1, 2)]
+    # Halves of hashes add up without overflow.
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    signed = [df.select(bucket, *[(part * sign).alias(f"_s{i}_") for i, part in enumerate([F.lit(1).cast("bigint"), *halves])])
+              for df, sign in ((a, 1), (b, -1))]
+    sums = [f"_s{i}_" for i in range(len(halves) + 1)]
+    unequal = signed[0].unionByName(signed[1]).groupBy("_bucket_").agg(*[F.sum(s).alias(s) for s in sums]).where(
+        " OR ".join(f"{s} <> 0" for s in sums)).select("_bucket_")
+    return tuple(df.withColumn("_bucket_", bucket).join(F.broadcast(unequal), "_bucket_", "left_semi").drop("_bucket_") for df in (a, b))
+
+
 def verify_tables(actual: DataFrame, expected: DataFrame, multiset: bool = False) -> DataFrame:
     """Rows found on only one side, tagged ``_side_`` 'actual' or 'expected'.
 
@@ -35,8 +58,7 @@ def verify_tables(actual: DataFrame, expected: DataFrame, multiset: bool = False
     if set(actual.columns) != set(expected.columns):
         raise ValueError(f"column names differ: {sorted(actual.columns)} vs {sorted(expected.columns)}")
     cols = actual.columns
-    exp = expected.select(*cols)
-    act = actual.select(*cols)
+    act, exp = unequal_rows(actual.select(*cols), expected.select(*cols))
     diff = (lambda x, y: x.exceptAll(y)) if multiset else (lambda x, y: x.subtract(y))
     return (diff(act, exp).select(F.lit("actual").alias("_side_"), *cols)
             .unionByName(diff(exp, act).select(F.lit("expected").alias("_side_"), *cols)))

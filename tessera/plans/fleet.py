@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 KEYS = ("name", "year")
 COMPARED = ("acceleration", "cylinders", "displacement", "horsepower", "miles_per_gallon", "origin",
             "weight_in_lbs")
+# Of the rows of one key, the lowest in these columns stands for it.
+LOWEST_BY = ["weight_in_lbs", "acceleration", "cylinders", "displacement", "horsepower", "miles_per_gallon", "origin"]
 SPEC = reconcile.ReconSpec(KEYS, COMPARED, "Legacy", "Data_Mart")
 BUS_DT = "2026-01-31"
 RUN_ID = "fleet"
@@ -88,10 +90,48 @@ def recon_key_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_dedupe_keys(spark: SparkSession, root: str) -> DataFrame:
     """One row per (name, year), the lowest by weight, then the other compared columns."""
-    legacy = read_table(spark, root, "fleet_legacy")
-    order = ["weight_in_lbs", "acceleration", "cylinders", "displacement", "horsepower",
-             "miles_per_gallon", "origin"]
-    return first_by_order(legacy, list(KEYS), order)
+    return first_by_order(read_table(spark, root, "fleet_legacy"), list(KEYS), LOWEST_BY)
+
+
+def merge_snapshots(left: DataFrame, right: DataFrame, spec: reconcile.ReconSpec) -> DataFrame:
+    """One row per key of either table: the left values, gaps filled from the right, with ``sources``, ``filled`` and ``conflicts``.
+
+    Both tables have at most one row per key and no null keys.  A value is missing when null or NaN.  ``filled`` and
+    ``conflicts`` list the columns taken from the right and those with two unequal values, for keys in both tables.
+    """
+    def present(frame: DataFrame, column: str) -> Column:
+        value = F.col(column)
+        return F.when(~F.isnan(value), value) if dict(frame.dtypes)[column] in ("double", "float") else value
+
+    sides = [frame.select(*spec.keys, F.struct(*[present(frame, c).alias(c) for c in spec.columns]).alias(side))
+             for side, frame in (("_l_", left), ("_r_", right))]
+    both = sides[0].join(sides[1], list(spec.keys), "full_outer")
+    in_both = F.col("_l_").isNotNull() & F.col("_r_").isNotNull()
+
+    def listed(condition) -> Column:
+        names = [F.when(in_both & condition(F.col(f"_l_.`{c}`"), F.col(f"_r_.`{c}`")), F.lit(c)) for c in spec.columns]
+        return F.concat_ws(",", *names)
+
+    return both.select(
+        *spec.keys, *[F.coalesce(f"_l_.{c}", f"_r_.{c}").alias(c) for c in spec.columns],
+        F.when(in_both, "Both").when(F.col("_l_").isNotNull(), spec.left_name).otherwise(spec.right_name).alias("sources"),
+        listed(lambda a, b: a.isNull() & b.isNotNull()).alias("filled"), listed(lambda a, b: a != b).alias("conflicts"))
+
+
+def fleet_merge_job(spark: SparkSession, root: str, catalogue: str | None = None, review: str | None = None) -> DataFrame:
+    """One catalogue out of both snapshots, with its gaps filled and its conflicts named.
+
+    The catalogue is written as a table, and so are the rows without a full key, which are marked with
+    their snapshot for review.
+    """
+    catalogue, review = catalogue or job_dir(spark, "fleet-catalogue"), review or job_dir(spark, "fleet-without-key")
+    sides = dict(zip((SPEC.left_name, SPEC.right_name), _sides(spark, root), strict=True))
+    full_key = F.col("name").isNotNull() & F.col("year").isNotNull()
+    rejected = [df.where(~full_key).withColumn("snapshot", F.lit(name)) for name, df in sides.items()]
+    rejected[0].unionByName(rejected[1]).write.mode("overwrite").parquet(review)
+    left, right = (first_by_order(df.where(full_key), list(KEYS), LOWEST_BY) for df in sides.values())
+    merge_snapshots(left, right, SPEC).write.mode("overwrite").parquet(catalogue)
+    return spark.read.parquet(catalogue)
 
 
 def fleet_distinct_keys_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -297,6 +337,26 @@ QUALIFY row_number() OVER (PARTITION BY name, year ORDER BY weight_in_lbs NULLS
   miles_per_gallon NULLS FIRST, origin NULLS FIRST) = 1
 """
 
+_LOWEST = FLEET_DEDUPE_KEYS_SQL.replace("QUALIFY", "WHERE name IS NOT NULL AND year IS NOT NULL QUALIFY")
+
+
+def _missing(side: str, column: str) -> str:
+    return f"{side}.{column} IS NULL" + ("" if column == "origin" else f" OR isnan({side}.{column}::DOUBLE)")
+
+
+FLEET_MERGE_JOB_SQL = f"""
+WITH l AS ({_LOWEST}), r AS ({_LOWEST.replace('fleet_legacy', 'fleet_mart')})
+SELECT name, year, {', '.join(f"CASE WHEN {_missing('l', c)} THEN CASE WHEN {_missing('r', c)} THEN NULL ELSE r.{c} END ELSE l.{c} END AS {c}"
+                              for c in COMPARED)},
+       CASE WHEN r.year IS NULL THEN 'Legacy' WHEN l.year IS NULL THEN 'Data_Mart' ELSE 'Both' END AS sources,
+       CASE WHEN l.year IS NULL OR r.year IS NULL THEN '' ELSE concat_ws(',', {', '.join(
+           f"CASE WHEN ({_missing('l', c)}) AND NOT ({_missing('r', c)}) THEN '{c}' END" for c in COMPARED)}) END AS filled,
+       CASE WHEN l.year IS NULL OR r.year IS NULL THEN '' ELSE concat_ws(',', {', '.join(
+           f"CASE WHEN NOT ({_missing('l', c)}) AND NOT ({_missing('r', c)}) AND l.{c} <> r.{c} THEN '{c}' END" for c in COMPARED)})
+       END AS conflicts
+FROM l FULL JOIN r USING (name, year)
+"""
+
 FLEET_EXCEPT_SQL = "SELECT * FROM fleet_legacy EXCEPT SELECT * FROM fleet_mart"
 
 FLEET_UNION_ALL_SQL = "SELECT * FROM fleet_legacy UNION ALL SELECT * FROM fleet_mart"

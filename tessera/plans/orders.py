@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.operators.aggregates import first_last_by_time, lifecycle, observe_metrics, tee_side_records
 from tessera.operators.joins import previous_period_join
 from tessera.operators.ranking import nest_sorted, with_next
 from tessera.session import job_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stream_table
+from tessera.streaming.runner import run, with_trigger
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +78,85 @@ def order_commands_side_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/rejected")
 
 
+INTAKE_TOTALS = "commands bigint, null_times bigint, null_types bigint, rejected bigint"
+
+
+def take_in_commands(spark: SparkSession, stream: DataFrame, base: str, trigger: str | None = None,
+                     stop_after_batches: int | None = None) -> None:
+    """Pass order commands on to ``<base>/commands`` as they come, and rejected ones also to ``<base>/rejected`` for review.
+
+    Totals are observed while a batch is written and stored with it, so they can be read at any time with
+    :func:`intake_totals` and go on after a restart.  A batch that is repeated after a failure replaces all that it wrote.
+    """
+    spark.createDataFrame([], INTAKE_TOTALS).write.mode("ignore").parquet(f"{base}/totals/batch_id=-1")
+    rejected = F.col("command_type") == "Rejected"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        observed, totals = observe_metrics(batch, f"commands-{batch_id}", {
+            "commands": F.count(F.lit(1)), "null_times": F.count_if(F.col("system_create_ts").isNull()),
+            "null_types": F.count_if(F.col("command_type").isNull()), "rejected": F.count_if(rejected)})
+        tee_side_records(observed, rejected, f"{base}/commands/batch_id={batch_id}", f"{base}/rejected/batch_id={batch_id}")
+        spark.createDataFrame([totals.get], INTAKE_TOTALS).write.mode("overwrite").parquet(f"{base}/totals/batch_id={batch_id}")
+
+    query = with_trigger(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write), trigger)
+    run(query.start(), stop_after_batches, until_caught_up=trigger is not None and stop_after_batches is None)
+
+
+def intake_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The totals of all batches so far, one row per metric."""
+    names = [field.split()[0] for field in INTAKE_TOTALS.split(", ")]
+    totals = spark.read.schema(INTAKE_TOTALS).parquet(f"{base}/totals").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in names])
+    return totals.unpivot([], names, "metric", "value")
+
+
+def order_intake_job(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of the whole command stream: commands, null times, null types and rejected commands."""
+    base = job_dir(spark, "order-intake")
+    take_in_commands(spark, stream_table(spark, root, "order_commands"), base)
+    return intake_totals(spark, base)
+
+
+def open_by_hour(lives: DataFrame) -> DataFrame:
+    """Per UTC hour in which something opens or closes: open at its start, opened, closed, and the most open at one instant.
+
+    ``lives`` has ``first_ts`` and ``last_ts``, both included.  Running counts are taken inside minutes,
+    carried over from minute to minute and from hour to hour, so a busy hour spreads over many tasks.
+    """
+    instants = (lives.select(F.inline(F.array(
+        F.struct(F.unix_micros("first_ts").alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.unix_micros("last_ts").alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))))
+        .groupBy("at").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .withColumns({"minute": F.floor(F.col("at") / 60_000_000), "hour": F.floor(F.col("at") / 3_600_000_000)}))
+
+    def earlier(*keys: str) -> Window:
+        *within, order = keys
+        return Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def left_open(window) -> Column:
+        return F.coalesce(F.sum(F.col("opened") - F.col("closed")).over(window), F.lit(0))
+
+    minutes = instants.groupBy("hour", "minute").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    # One row per hour: as many as the time span has hours, however many orders there are.
+    hours = minutes.groupBy("hour").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")).withColumn(
+        "open_at_start", left_open(earlier("hour")))
+    carried = minutes.select("minute", left_open(earlier("hour", "minute")).alias("carried"))
+    # An order that closes at an instant is still open then.
+    peaks = (instants.withColumn("running", left_open(earlier("minute", "at")) + F.col("opened"))
+             .groupBy("hour", "minute").agg(F.max("running").alias("running")).join(carried, "minute")
+             .groupBy("hour").agg(F.max(F.col("carried") + F.col("running")).alias("peak")))
+    return hours.join(peaks, "hour").select(
+        F.timestamp_micros(F.col("hour") * 3_600_000_000).alias("hour_start"), "open_at_start", "opened", "closed",
+        (F.col("open_at_start") + F.greatest(F.col("peak"), F.lit(0))).alias("peak_open"))
+
+
+def orders_open_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """How many orders were open at once, hour by hour, with each hour's peak."""
+    lives = (read_table(spark, root, "order_commands").where("system_create_ts IS NOT NULL").groupBy("id")
+             .agg(F.min("system_create_ts").alias("first_ts"), F.max("system_create_ts").alias("last_ts")))
+    return open_by_hour(lives)
+
+
 def order_items_project(spark: SparkSession, root: str) -> DataFrame:
     """Per order, its line items as a sorted list of (line number, part, quantity).
 
@@ -158,3 +238,22 @@ SELECT command_type AS from_command, to_command, count(*) AS steps, count(DISTIN
        avg((epoch_us(later) - epoch_us(ts)) / 1000000.0) AS avg_seconds
 FROM n WHERE to_command IS NOT NULL GROUP BY ALL
 """
+
+ORDER_INTAKE_JOB_SQL = """
+WITH t AS (SELECT count(*) AS commands, count(*) FILTER (system_create_ts IS NULL) AS null_times,
+                  count(*) FILTER (command_type IS NULL) AS null_types, count(*) FILTER (command_type = 'Rejected') AS rejected
+           FROM order_commands)
+UNPIVOT t ON commands, null_times, null_types, rejected INTO NAME metric VALUE value
+"""
+
+ORDERS_OPEN_HOURLY_SQL = """
+WITH o AS (SELECT min(system_create_ts) AS a, max(system_create_ts) AS b FROM order_commands WHERE system_create_ts IS NOT NULL GROUP BY id),
+h AS (SELECT date_trunc('hour', a) AS hour_start FROM o UNION SELECT date_trunc('hour', b) FROM o),
+p AS (SELECT date_trunc('hour', t) AS hour_start, max(n) AS n FROM (
+        SELECT t, (SELECT count(*) FROM o WHERE a <= t AND b >= t) AS n FROM (SELECT a AS t FROM o UNION SELECT hour_start FROM h))
+      GROUP BY 1)
+SELECT hour_start, (SELECT count(*) FROM o WHERE a < hour_start AND b >= hour_start) AS open_at_start,
+       (SELECT count(*) FROM o WHERE date_trunc('hour', a) = hour_start) AS opened,
+       (SELECT count(*) FROM o WHERE date_trunc('hour', b) = hour_start) AS closed, n AS peak_open
+FROM h JOIN p USING (hour_start)
+"""

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from tessera.operators import generic, reconcile
 from tessera.plans.fleet import BUS_DT, COMPARED, KEYS, RUN_ID, summary_queries
-from tessera.session import job_dir
+from tessera.session import checkpoint_root, job_dir
 from tessera.sources.files import CSV_OPTIONS
 from tessera.sources.tables import SCHEMAS, table_path
 
@@ -105,11 +105,14 @@ def run_recon_job(spark: SparkSession, cfg: ReconConfig, bus_dt: str, run_id: st
     right = read_source(spark, cfg.source2, right_schema)
     spec = reconcile.ReconSpec(tuple(cfg.join_columns), tuple(cfg.columns_to_compare),
                                cfg.source1.name, cfg.source2.name)
-    reconcile.validate(left, right, spec)
+    # Keys are matched once, and all results are read from that.
+    checkpoint_root(spark)
+    only_left, only_right, pairs = reconcile.split_matches(
+        reconcile.match_all(left, right, spec).checkpoint(eager=True), spec)
     results = {
-        "only_left": (reconcile.only_left(left, right, spec), f"Only in {spec.left_name}"),
-        "only_right": (reconcile.only_right(left, right, spec), f"Only in {spec.right_name}"),
-        "stacked": (reconcile.stacked_pairs(left, right, spec, sort=False), "Common in both"),
+        "only_left": (only_left, f"Only in {spec.left_name}"),
+        "only_right": (only_right, f"Only in {spec.right_name}"),
+        "stacked": (reconcile.stack(pairs, spec, sort=False), "Common in both"),
     }
     for key, (frame, comment) in results.items():
         generic.append_to_store(generic.encode(frame, run_id, STAGES[key], bus_dt, comment), store, run_id,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import graph
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 MEMBER, GROUP = "trade_ref_id", "trade_ref_group"
@@ -26,6 +27,31 @@ def trade_group_sizes(spark: SparkSession, root: str, max_rounds: int = 64) -> D
     return graph.component_sizes(labelled, MEMBER, GROUP)
 
 
+def update_trade_groups(spark: SparkSession, known: DataFrame, new: DataFrame, folder: str, max_rounds: int = 64) -> DataFrame:
+    """Add a day's new links to the connected sets of the known ones, and report the sets that new trades belong to.
+
+    ``<folder>/known`` has the sets before, ``<folder>/updated`` every link with its set afterwards.  Per set with a new trade:
+    ``set_name`` (its smallest group), ``known_sets`` (0: created, 1: extended, more: merged), ``new_trades`` and ``trades``.
+    """
+    checkpoint_root(spark)
+    graph.named_sets(known, MEMBER, GROUP, max_rounds).write.mode("overwrite").parquet(f"{folder}/known")
+    sets = spark.read.parquet(f"{folder}/known")
+    added, touched = graph.touched_sets(sets, new, MEMBER, GROUP, max_rounds)
+    touched, added = touched.checkpoint(eager=True), added.checkpoint(eager=True)
+    moved = sets.withColumnRenamed("set_name", "old_name").join(touched, "old_name", "left").select(
+        GROUP, MEMBER, F.coalesce("set_name", "old_name").alias("set_name"))
+    moved.unionByName(added).distinct().write.mode("overwrite").parquet(f"{folder}/updated")
+
+    members = sets.select(MEMBER, F.col("set_name").alias("old_name")).distinct()
+    fresh = added.select(MEMBER, "set_name").distinct().join(members.select(MEMBER), MEMBER, "left_anti")
+    sizes = members.join(touched, "old_name").groupBy("set_name").agg(F.count(F.lit(1)).alias("known_trades"))
+    merged = touched.groupBy("set_name").agg(F.count(F.lit(1)).alias("known_sets"))
+    return (fresh.groupBy("set_name").agg(F.count(F.lit(1)).alias("new_trades")).join(merged, "set_name", "left")
+            .join(sizes, "set_name", "left")
+            .select("set_name", F.coalesce("known_sets", F.lit(0)).alias("known_sets"), "new_trades",
+                    (F.coalesce("known_trades", F.lit(0)) + F.col("new_trades")).alias("trades")))
+
+
 def trade_group_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Distinct groups numbered 1..n in binary string order."""
     ranks = graph.group_ranks(_links(spark, root).withColumnRenamed(GROUP, "group"))

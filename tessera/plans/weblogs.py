@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.functions.text import parse_access_log
+from tessera.functions.text import access_log_parts, parse_access_log
 from tessera.session import job_dir
 from tessera.sources.tables import read_table
 
@@ -16,8 +16,9 @@ def parse_lines(lines: DataFrame, column: str = "value", *kept: str) -> DataFram
 
     ``kept`` names columns of ``lines`` that stay beside the fields.
     """
-    f = parse_access_log(F.col(column))
-    return lines.select(*kept, *[f[k].alias(k) for k in FIELDS])
+    f = parse_access_log(F.col("_parts_"))
+    return (lines.select(*kept, access_log_parts(F.col(column)).alias("_parts_"))
+            .select(*kept, *[f[k].alias(k) for k in FIELDS]))
 
 
 def weblog_parse(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:

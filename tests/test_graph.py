@@ -1,11 +1,15 @@
 """Connected groups: a hand-worked graph, hubs, long chains, the round limit and union-find agreement."""
 
+import random
+
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
 from tessera.operators.ranking import global_ordinal
+from tessera.plans.trades import update_trade_groups
+from tessera.session import job_dir
 
 SCHEMA = "trade_ref_id string, trade_ref_group string"
 
@@ -112,3 +116,47 @@ def test_label_round_and_checks(spark):
     counts = {r.column_name: (r.distinct_values, r.has_null)
               for r in graph.distinct_counts(df, ["trade_ref_id", "trade_ref_group"]).collect()}
     assert counts == {"trade_ref_id": (3, True), "trade_ref_group": (3, False)}
+
+
+def by_hand(links):
+    """Sets of (group, member) links by union-find: group to its set's smallest group name."""
+    parent = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for group, member in links:
+        a, b = root(("g", group)), root(("m", member))
+        parent[max(a, b)] = min(a, b)
+    return {group: root(("g", group))[1] for group, _ in links}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_daily_update_equals_grouping_from_scratch(spark, seed):
+    # Made-up links; some new ones go to known trades, as amended trades do.
+    rng = random.Random(seed)
+    links = sorted({(f"G{rng.randrange(60):02d}", f"T{rng.randrange(70):02d}") for _ in range(75)})
+    new_trades = {f"T{i:02d}" for i in range(0, 70, 6)}
+    new = [link for link in links if link[1] in new_trades or rng.random() < 0.1]
+    known = [link for link in links if link not in new]
+    frame = lambda rows: spark.createDataFrame([*rows, (None, "T99"), ("G99", None)], "trade_ref_group string, trade_ref_id string")
+    folder = job_dir(spark, "t-update")
+    report = update_trade_groups(spark, frame(known), frame(new), folder)
+    before, after, old_trades = by_hand(known), by_hand(links), {m for _, m in known}
+    updated = {tuple(r) for r in spark.read.parquet(f"{folder}/updated").select("trade_ref_group", "trade_ref_id", "set_name").collect()}
+    assert updated == {(g, m, after[g]) for g, m in links}
+    want = set()
+    for name in set(after.values()):
+        trades = {m for g, m in links if after[g] == name}
+        if trades - old_trades:
+            want.add((name, len({before[g] for g, _ in known if after[g] == name}), len(trades - old_trades), len(trades)))
+    assert {tuple(r) for r in report.collect()} == want
+
+
+def test_daily_update_stops_at_its_round_limit(spark):
+    chain = [(f"G{i // 2:03d}", f"T{(i + 1) // 2:03d}") for i in range(200)]
+    frame = lambda rows: spark.createDataFrame(rows, "trade_ref_group string, trade_ref_id string")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        update_trade_groups(spark, frame(chain[:1]), frame(chain[1:]), job_dir(spark, "t-limit"), max_rounds=1)

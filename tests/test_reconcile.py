@@ -92,3 +92,14 @@ def test_counts_agree_with_brute_force(spark, left_rows, right_rows):
     per_col = {r.column_name: r.pairs_differing for r in reconcile.column_mismatch_counts(left, right, SPEC).collect()}
     assert per_col == {"a": sum(1 for l, r in pairs if not (same(l[2], r[2]) or (l[2] is None and r[2] is None))),
                        "b": sum(1 for l, r in pairs if l[3] != r[3])}
+
+
+def test_one_match_gives_all_row_results(spark):
+    left, right = frames(spark, [("x", 1, 1.0, "p")] * 2 + [("y", 1, float("nan"), None), (None, 1, 2.0, "q"), ("z", None, None, None), ("l", 1, 3.0, "r")],
+                         [("x", 1, 1.0, "p"), ("x", 1, None, "P"), ("y", 1, float("nan"), None), (None, 1, 2.0, "q"), ("r", 2, 3.0, "r")])
+    matched = reconcile.match_all(left, right, SPEC)
+    want = reconcile.only_left(left, right, SPEC), reconcile.only_right(left, right, SPEC), reconcile.matched_pairs(left, right, SPEC)
+    for got, expected in zip(reconcile.split_matches(matched, SPEC), want, strict=True):
+        assert got.columns == expected.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert matched._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1

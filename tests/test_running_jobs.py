@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import posts, sensors
+from tessera.plans import orders, posts, sensors
 from tessera.session import job_dir
 from tessera.sources.tables import SCHEMAS, read_table, stream_table
 from tessera.streaming import posts as feed, readings, summaries
@@ -89,6 +89,23 @@ def test_ingest_of_shuffled_records_with_a_restart(spark, odd):
     assert held.count() and held.select(*records.columns).exceptAll(records).count() == 0
 
 
+def test_order_intake_with_a_restart(spark, odd):
+    root, base = shuffled(spark, odd, "order_commands"), job_dir(spark, "t-intake")
+    orders.take_in_commands(spark, one_by_one(spark, root, "order_commands"), base, stop_after_batches=2)
+    early = {r["metric"]: r["value"] for r in orders.intake_totals(spark, base).collect()}
+    orders.take_in_commands(spark, one_by_one(spark, root, "order_commands"), base, trigger="1 second")
+    assert_matches_sql(orders.intake_totals(spark, base), odd, orders.ORDER_INTAKE_JOB_SQL)
+    commands = read_table(spark, odd, "order_commands")
+    assert 0 < early["commands"] < commands.count()
+    assert rows_of(spark.read.parquet(f"{base}/commands").drop("batch_id")) == rows_of(commands)
+    assert rows_of(spark.read.parquet(f"{base}/rejected").drop("batch_id")) == rows_of(commands.where("command_type = 'Rejected'"))
+
+
+def test_order_intake_without_commands(spark):
+    root = in_files(spark, "order_commands", [[]])
+    assert {r["value"] for r in orders.order_intake_job(spark, root).collect()} == {0}
+
+
 @pytest.mark.parametrize("text,near,want", [
     ("23:59:59.500", (2, 0, 0, 1), (1, 23, 59, 59.5)), ("00:00:00.000", (1, 23, 59, 59), (2, 0, 0, 0)),
     ("12:00:00.000", (2, 0, 0, 0), (1, 12, 0, 0)), ("12:00:00.001", (2, 0, 0, 0), (1, 12, 0, 0.001)),

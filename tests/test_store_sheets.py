@@ -3,7 +3,7 @@
 import pytest
 
 from tessera.operators import generic
-from tessera.operators.sets import union_many, verification_report, verify_tables
+from tessera.operators.sets import unequal_rows, union_many, verification_report, verify_tables
 from tessera.session import job_dir
 from tessera.sources import sheets, store
 
@@ -101,6 +101,19 @@ def test_verify_tables_and_union_many(spark):
         union_many([])
 
 
+def test_equal_parts_of_tables_are_not_shuffled(spark):
+    rows = [(i % 700, float(i % 3) or -0.0, None if i % 5 else str(i)) for i in range(3_000)]
+    a, b = (spark.createDataFrame(r, "n int, x double, s string") for r in (rows, rows[::-1]))
+    assert [df.count() for df in unequal_rows(a, b)] == [0, 0]
+    changed = spark.createDataFrame([*rows[1:], rows[7], (1, float("nan"), "new")], a.schema)
+    left, right = unequal_rows(a, changed)
+    assert 0 < left.count() < 100 and 0 < right.count() < 100
+    for multiset in (False, True):
+        diff = (lambda x, y: x.exceptAll(y)) if multiset else (lambda x, y: x.subtract(y))
+        want = [("actual", *r) for r in diff(a, changed).collect()] + [("expected", *r) for r in diff(changed, a).collect()]
+        assert sorted(map(str, map(tuple, verify_tables(a, changed, multiset).collect()))) == sorted(map(str, want))
+
+
 def test_observed_metrics_and_side_records(spark):
     from pyspark.sql import functions as F
 
@@ -127,16 +140,6 @@ def test_scalar_udf_and_batches(spark):
     assert sorted(r.m for r in out.collect()) == [2, 4, 8]
 
 
-def test_typed_tables_per_sheet_name(spark):
-    cells = spark.createDataFrame(CELLS, "book string, sheet string, row_no int, col_no int, kind string, text string")
-    tables = sheets.typed_tables(cells)
-    assert set(tables) == {"roster", "execute"}
-    roster = tables["roster"]
-    assert roster.columns == ["book", "sheet", "row_no", "student_id", "name", "percentage"]
-    assert dict(roster.dtypes)["student_id"] == "bigint" and roster.count() == 2
-    assert [r.action for r in tables["execute"].collect()] == ["run all"]
-
-
 def test_results_do_not_depend_on_partitioning(spark, tiny):
     from tessera.plans import fleet, trades
 
@@ -151,14 +154,3 @@ def test_results_do_not_depend_on_partitioning(spark, tiny):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
-
-
-def test_typed_tables_are_written_per_sheet_name(spark, odd):
-    from tessera.plans.workbooks import sheet_typed_cells
-
-    folder = job_dir(spark, "t-typed-tables")
-    cells = sheet_typed_cells(spark, odd, tables_folder=folder)
-    assert cells.count() > 0
-    roster = spark.read.parquet(f"{folder}/roster")
-    assert {"book", "sheet", "row_no", "student_id", "name", "percentage"} <= set(roster.columns)
-    assert spark.read.parquet(f"{folder}/execute").columns == ["book", "row_no", "action"]

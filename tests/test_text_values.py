@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.text import Pattern, hashtags, parse_access_log, regex_cascade, utf16_length, words
+from tessera.functions.text import Pattern, access_log_parts, hashtags, parse_access_log, regex_cascade, utf16_length, words
 from tessera.functions.values import conform_schema, project_array_fields, stringify_columns, to_type
 
 
@@ -39,7 +39,7 @@ def test_access_log_fields(spark):
     lines = ['10.0.0.1 - bob [10/Oct/2024:13:55:36 -0700] "GET /a HTTP/1.0" 200 2326 "-" "curl"',
              ' - - [10/Oct/2024:13:55:36 +0000] "GET / HTTP/1.1" 304 - "http://x" "Mozilla"',
              'junk line']
-    f = parse_access_log(F.col("t"))
+    f = parse_access_log(access_log_parts(F.col("t")))
     rows = one(spark, lines).select(*[f[k].alias(k) for k in f]).collect()
     assert rows[0].ip == "10.0.0.1" and rows[0].status == 200 and rows[0].bytes == 2326
     assert rows[0].ts == dt.datetime(2024, 10, 10, 20, 55, 36)

@@ -36,7 +36,7 @@ from tessera.session import checkpoint_root, job_dir
 from tessera.sources.tables import read_table
 
 # Shingles multiplied in one task: about 100 bytes of memory each at the peak.
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 1_000_000
 MAX_CACHED_WORDS = 500_000
 # Documents in which frequent shingles are looked for, in how many of them a shingle counts as
 # frequent, and the longest list of such shingles (8 bytes each in every task).

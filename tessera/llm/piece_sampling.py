@@ -133,7 +133,7 @@ class Lattices:
         code[inner] = codes[begin[word[inner]] + place[inner] - 1]
         ids = self.pieces_by_end(vocabulary, code, place, word, first, reaching)
         node, back = np.nonzero(ids)
-        self.ids = ids[node, back] - (ids[node, back] > 0)
+        self.ids = ids[node, back].astype(np.int64) - (ids[node, back] > 0)
         self.start = first[place[node] - back - 1] + word[node]
         self.share = self.filter_forward(node, self.weigh(vocabulary), first)
 
@@ -148,7 +148,7 @@ class Lattices:
         for p in range(1, len(reaching)):
             before = prefix[first[p - 1]:first[p - 1] + reaching[p]]
             prefix[first[p]:first[p + 1]] = before * base + code[first[p]:first[p + 1]].astype(np.uint64) + np.uint64(1)
-        ids = np.zeros((len(place), vocabulary.longest), np.int64)
+        ids = np.zeros((len(place), vocabulary.longest), np.int32)
         power = np.ones(1, np.uint64)
         for size in range(1, min(vocabulary.longest, len(reaching) - 1) + 1):
             power = power * base

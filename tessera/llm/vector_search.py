@@ -112,7 +112,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     asking = clean.where("asks").select("vec_id", "embedding").distinct()
     asked = asking.join(distinct.select("embedding", "first"), "embedding").select("vec_id", "first")
     searched = distinct.join(asked.select("first").distinct(), "first", "left_semi").select(
-        F.col("first").alias("asked_by"), F.col("embedding").alias("query"), "width")
+        F.col("first").alias("asked_by"), F.col("embedding").alias("query"), F.size("embedding").alias("width"))
 
     blocks = -(-distinct.count() // BLOCK_VECTORS)
     groups = max(1, -(-searched.count() // BLOCK_QUERIES))

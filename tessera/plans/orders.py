@@ -82,11 +82,14 @@ INTAKE_TOTALS = "commands bigint, null_times bigint, null_types bigint, rejected
 
 
 def take_in_commands(spark: SparkSession, stream: DataFrame, base: str, trigger: str | None = None,
-                     stop_after_batches: int | None = None) -> None:
+                     stop_after_batches: int | None = None, until_caught_up: bool = False) -> None:
     """Pass order commands on to ``<base>/commands`` as they come, and rejected ones also to ``<base>/rejected`` for review.
 
     Totals are observed while a batch is written and stored with it, so they can be read at any time with
     :func:`intake_totals` and go on after a restart.  A batch that is repeated after a failure replaces all that it wrote.
+
+    By default the available input is processed and the job ends.  With a ``trigger`` such as ``"1 second"`` it runs until it
+    is stopped, after ``stop_after_batches`` batches or ``until_caught_up``.
     """
     spark.createDataFrame([], INTAKE_TOTALS).write.mode("ignore").parquet(f"{base}/totals/batch_id=-1")
     rejected = F.col("command_type") == "Rejected"
@@ -99,7 +102,7 @@ def take_in_commands(spark: SparkSession, stream: DataFrame, base: str, trigger:
         spark.createDataFrame([totals.get], INTAKE_TOTALS).write.mode("overwrite").parquet(f"{base}/totals/batch_id={batch_id}")
 
     query = with_trigger(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write), trigger)
-    run(query.start(), stop_after_batches, until_caught_up=trigger is not None and stop_after_batches is None)
+    run(query.start(), stop_after_batches, until_caught_up=until_caught_up)
 
 
 def intake_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -99,12 +99,15 @@ OFFSET_RANGE = 1_000_000
 
 
 def ingest_readings(spark: SparkSession, stream: DataFrame, base: str, trigger: str | None = None,
-                    stop_after_batches: int | None = None) -> None:
+                    stop_after_batches: int | None = None, until_caught_up: bool = False) -> None:
     """Split the temperature topic into typed readings and a quarantine of unreadable records, each record once.
 
     ``<base>/readings`` and ``<base>/quarantine`` are partitioned by batch and offset range.  A record is new if neither
     has its partition and offset from an earlier batch, so replays are dropped however late they come.  A batch
     that is repeated after a failure replaces its own files, and a stopped job goes on from its checkpoint.
+
+    By default the available input is processed and the job ends.  With a ``trigger`` such as ``"1 second"`` it runs until it
+    is stopped, after ``stop_after_batches`` batches or ``until_caught_up``.
     """
     tables = {f"{base}/readings": INGESTED_SCHEMA, f"{base}/quarantine": SCHEMAS["sensor_messages"]}
     for path, schema in tables.items():
@@ -126,7 +129,7 @@ def ingest_readings(spark: SparkSession, stream: DataFrame, base: str, trigger:
         records.unpersist()
 
     query = with_trigger(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write), trigger)
-    run(query.start(), stop_after_batches, until_caught_up=trigger is not None and stop_after_batches is None)
+    run(query.start(), stop_after_batches, until_caught_up=until_caught_up)
 
 
 def sensor_ingest_job(spark: SparkSession, root: str) -> DataFrame:

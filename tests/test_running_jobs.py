@@ -3,10 +3,14 @@
 All rows are made up for the tests.
 """
 
+import contextlib
 import datetime as dt
 import random
+import threading
+import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tessera.plans import orders, posts, sensors
@@ -34,7 +38,7 @@ def test_monitor_of_shuffled_posts_with_a_restart(spark, odd):
     posts.run_post_monitor(spark, one_by_one(spark, root, "posts"), base, trigger="1 second", stop_after_batches=2)
     early = {r["item"]: r["value"] for r in posts.monitor_reports(spark, base).where("report = 'lengths'").collect()}
     assert 0 < early["total_posts"] < read_table(spark, odd, "posts").where("text IS NOT NULL").count()
-    posts.run_post_monitor(spark, one_by_one(spark, root, "posts"), base, trigger="1 second")
+    posts.run_post_monitor(spark, one_by_one(spark, root, "posts"), base, trigger="1 second", until_caught_up=True)
     assert_matches_sql(posts.monitor_reports(spark, base), odd, posts.POST_MONITOR_JOB_SQL)
     texts = spark.read.parquet(f"{base}/feed").select("post_id", "ts", "text")
     assert rows_of(texts) == rows_of(read_table(spark, odd, "posts").select("post_id", "ts", "text"))
@@ -51,6 +55,29 @@ def test_monitor_publishes_every_second_once_as_the_feed_passes_it(spark):
     assert slides.select("batch_id").distinct().count() == 4
 
 
+def test_monitor_runs_until_stopped_and_takes_in_what_arrives(spark):
+    root, base = in_files(spark, "posts", [[post(1, 0, "#a first")]]), job_dir(spark, "t-running")
+    running = threading.Thread(target=posts.run_post_monitor, args=(spark, one_by_one(spark, root, "posts"), base, "1 second"))
+    running.start()
+
+    def wait_for(total):
+        for _ in range(300):
+            with contextlib.suppress(AnalysisException):
+                found = posts.monitor_reports(spark, base).where("item = 'total_posts'").first()
+                if found and found["value"] == total:
+                    return True
+            time.sleep(0.2)
+
+    try:
+        assert wait_for(1)
+        spark.createDataFrame([post(2, 5, "#a second")], SCHEMAS["posts"]).write.mode("append").parquet(f"{root}/posts.parquet")
+        assert wait_for(2) and running.is_alive()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        running.join()
+
+
 def test_monitor_without_posts(spark):
     base = job_dir(spark, "t-no-posts")
     posts.run_post_monitor(spark, one_by_one(spark, in_files(spark, "posts", [[post(1, 0, None)]]), "posts"), base)
@@ -93,7 +120,7 @@ def test_order_intake_with_a_restart(spark, odd):
     root, base = shuffled(spark, odd, "order_commands"), job_dir(spark, "t-intake")
     orders.take_in_commands(spark, one_by_one(spark, root, "order_commands"), base, stop_after_batches=2)
     early = {r["metric"]: r["value"] for r in orders.intake_totals(spark, base).collect()}
-    orders.take_in_commands(spark, one_by_one(spark, root, "order_commands"), base, trigger="1 second")
+    orders.take_in_commands(spark, one_by_one(spark, root, "order_commands"), base, trigger="1 second", until_caught_up=True)
     assert_matches_sql(orders.intake_totals(spark, base), odd, orders.ORDER_INTAKE_JOB_SQL)
     commands = read_table(spark, odd, "order_commands")
     assert 0 < early["commands"] < commands.count()

@@ -23,7 +23,8 @@ def connected_trade_groups(spark: SparkSession, root: str, max_rounds: int = 64)
 
 def trade_group_sizes(spark: SparkSession, root: str, max_rounds: int = 64) -> DataFrame:
     """Groups, members and links of every connected set of trade groups."""
-    labelled = graph.connected_groups(_links(spark, root), MEMBER, GROUP, max_rounds)
+    checkpoint_root(spark)
+    labelled = graph.connected_groups(_links(spark, root), MEMBER, GROUP, max_rounds).checkpoint(eager=True)
     return graph.component_sizes(labelled, MEMBER, GROUP)
 
 

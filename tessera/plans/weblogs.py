@@ -53,12 +53,27 @@ def weblog_status_hourly(spark: SparkSession, root: str) -> DataFrame:
 def weblog_visits(spark: SparkSession, root: str) -> DataFrame:
     """Requests grouped into visits: runs of one address with at most 30 minutes between requests."""
     good = parse_lines(read_table(spark, root, "weblog_lines")).where("matched AND ip IS NOT NULL AND ts IS NOT NULL")
-    # A session window ends before its gap has passed, so a request after exactly 30 minutes needs a little more.
-    visits = good.groupBy("ip", F.session_window("ts", "30 minutes 1 microsecond")).agg(
+    return visits(good.select("ip", "ts", "status", "bytes"))
+
+
+def visits(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Visits per address from ``ip, ts, status, bytes``.
+
+    Requests are grouped inside each hour first, and what is left of an hour across hours, so one busy address
+    spreads over many tasks.
+    """
+    # A session window ends before its gap has passed, so a request after exactly the pause needs a little more.
+    pause = f"{pause_minutes} minutes 1 microsecond"
+    inside = requests.groupBy("ip", F.floor(F.unix_micros("ts") / 3_600_000_000).alias("hour"), F.session_window("ts", pause)).agg(
         F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") >= 400).alias("errors"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"))
-    return visits.drop("session_window")
-
+    lasted = (F.unix_micros("visit_end") - F.unix_micros("visit_start") + F.lit(1)).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    parts = inside.drop("session_window").withColumn(
+        "gap", F.make_interval(mins=F.lit(pause_minutes), secs=lasted.cast("decimal(18,6)")))
+    whole = parts.groupBy("ip", F.session_window("visit_start", F.col("gap"))).agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+        *[F.sum(c).alias(c) for c in ("requests", "errors", "total_bytes")])
+    return whole.drop("session_window")
 
 
 _LOG = r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$'

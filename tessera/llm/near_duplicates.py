@@ -37,7 +37,9 @@ from tessera.sources.tables import read_table
 
 # Shingles multiplied in one task: about 100 bytes of memory each at the peak.
 BLOCK_SHINGLES = 1_000_000
-MAX_CACHED_WORDS = 500_000
+# Word hashes kept in a task (about 150 bytes each), and documents whose shingles it holds at once.
+MAX_CACHED_WORDS = 100_000
+DOCS_AT_ONCE = 1_000
 # Documents in which frequent shingles are looked for, in how many of them a shingle counts as
 # frequent, and the longest list of such shingles (8 bytes each in every task).
 SAMPLE_DOCS = 10_000
@@ -57,15 +59,22 @@ def digest(data: bytes) -> int:
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, computed when first seen."""
+    """64-bit hash of each word, computed once for the words seen first, among which are the frequent ones."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        value = self[word] = digest(word)
+        value = digest(word)
+        if len(self) < MAX_CACHED_WORDS:
+            self[word] = value
         return value
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of ``DOCS_AT_ONCE`` documents."""
+    for batch in batches:
+        for first in range(0, len(batch), DOCS_AT_ONCE):
+            yield batch.slice(first, DOCS_AT_ONCE)
+
+
 def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles of ``words`` words.
 
@@ -137,7 +146,7 @@ def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in sliced(batches):
             sets = (shingle_set(text.as_py(), words, hashes) for text in batch.column("text"))
             rows = np.array([(len(grams), digest(grams.tobytes())) for grams in sets], np.uint64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
@@ -156,7 +165,7 @@ def frequent_shingles(docs: DataFrame, n_docs: int, words: int) -> np.ndarray:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [shingle_set(text.as_py(), words, hashes) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64))],
                                              names=["shingle"])
@@ -172,7 +181,7 @@ def set_parts(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
-        for batch in batches:
+        for batch in sliced(batches):
             keys, parts = [], [np.empty(0, np.uint64)]
             for text in batch.column("text"):
                 grams = shingle_set(text.as_py(), words, hashes)

@@ -34,10 +34,10 @@ def sensor_parse_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(READINGS_SCHEMA).parquet(f"{base}/out")
 
 
-def sensor_dedupe_replays(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (topic, partition, offset) of the record stream, state bounded by broker time."""
+def sensor_dedupe_replays(spark: SparkSession, root: str, lateness: str = readings.LATENESS) -> DataFrame:
+    """One row per (topic, partition, offset) of the record stream, with state bounded by the ``lateness`` allowance."""
     base = job_dir(spark, "dedupe-records")
-    run(start_append(readings.dedupe_records(_records(spark, root)), f"{base}/out", f"{base}/checkpoint"))
+    run(start_append(readings.dedupe_records(_records(spark, root), lateness=lateness), f"{base}/out", f"{base}/checkpoint"))
     return spark.read.schema(SCHEMAS["sensor_messages"]).parquet(f"{base}/out")
 
 
@@ -48,11 +48,11 @@ def deliver(stream: DataFrame, writer, checkpoint: str) -> int:
     return run(q)
 
 
-def sensor_receiver(spark: SparkSession, root: str) -> DataFrame:
+def sensor_receiver(spark: SparkSession, root: str, lateness: str = readings.LATENESS) -> DataFrame:
     """Distinct temperature records split into fields and delivered to a per-partition writer."""
     base = job_dir(spark, "receiver")
     cols = ["partition", "offset", "date_formatted", "event_no", "temperature"]
-    deliver(readings.receiver_rows(_records(spark, root)), PartitionFileWriter(f"{base}/delivered", cols),
+    deliver(readings.receiver_rows(_records(spark, root), lateness), PartitionFileWriter(f"{base}/delivered", cols),
             f"{base}/checkpoint")
     got = spark.read.schema(", ".join(f"`{c}` string" for c in cols)).parquet(f"{base}/delivered")
     return got.select(F.col("partition").cast("int").alias("partition"),
@@ -69,7 +69,7 @@ def sensor_foreach_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minute_stats_job(spark: SparkSession, stream: DataFrame, batch: DataFrame, base: str,
-                     stop_after_batches: int | None = None) -> DataFrame:
+                     stop_after_batches: int | None = None, lateness: str = readings.LATENESS) -> DataFrame:
     """Run the minute statistics over ``stream``, then close the windows still open at its end.
 
     The stream appends a window once the watermark passes its end.  When the
@@ -77,7 +77,7 @@ def minute_stats_job(spark: SparkSession, stream: DataFrame, batch: DataFrame, b
     query over the rows of ``batch`` (the same input) from the end of the last
     emitted window on, so the result holds every window exactly once.
     """
-    read = run(start_append(readings.minute_stats(stream), f"{base}/out", f"{base}/checkpoint"), stop_after_batches)
+    read = run(start_append(readings.minute_stats(stream, lateness), f"{base}/out", f"{base}/checkpoint"), stop_after_batches)
     if not read and not batch.isEmpty():
         raise RuntimeError("the stream read nothing although the table has rows")
     emitted = spark.read.schema(MINUTE_SCHEMA).parquet(f"{base}/out")
@@ -86,10 +86,10 @@ def minute_stats_job(spark: SparkSession, stream: DataFrame, batch: DataFrame, b
     return emitted.unionByName(readings.minute_stats(rest))
 
 
-def sensor_minute_stats(spark: SparkSession, root: str) -> DataFrame:
+def sensor_minute_stats(spark: SparkSession, root: str, lateness: str = readings.LATENESS) -> DataFrame:
     """Records and temperature statistics per broker minute, each window emitted once complete."""
     return minute_stats_job(spark, _records(spark, root), read_table(spark, root, "sensor_messages"),
-                            job_dir(spark, "minute-stats"))
+                            job_dir(spark, "minute-stats"), lateness=lateness)
 
 
 INGESTED_SCHEMA = ("`partition` int, `offset` bigint, `timestamp` timestamp, produced_at timestamp, event_no bigint, "

@@ -11,6 +11,8 @@ is found once for all leaves below it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.operators.ranking import global_ordinal
@@ -50,27 +52,23 @@ def leaves_in_order(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
             .withColumn("lo", F.col("_n_") - F.col("_first_")).drop("_tie_", "_n_", "_first_", "_group_"))
 
 
-def parents(nodes: DataFrame, group: str, level: int, kept: list[str]) -> DataFrame:
-    """The nodes of ``level``, with the ``kept`` columns of their children by rank.
-
-    The only leaf of a group stays as it is.
-    """
+def parents(nodes: DataFrame, group: str, level: int) -> DataFrame:
+    """The nodes of ``level``, with the digests of their children by rank."""
     width = FANOUT ** level
-    below = F.array_sort(F.collect_list(F.struct("lo", "digest", *kept)))
-    joined = digest(F.array_join(F.col("children.digest"), ""))
+    below = F.array_sort(F.collect_list(F.struct("lo", "digest")))
     return (nodes.groupBy(group, "size", F.floor(F.col("lo") / width).alias("_bucket_")).agg(below.alias("children"))
             .select(group, "size", (F.col("_bucket_") * width).alias("lo"),
                     F.least((F.col("_bucket_") + 1) * width, F.col("size")).alias("hi"), "children",
-                    F.when(F.col("size") == 1, F.col("children")[0]["digest"]).otherwise(joined).alias("digest")))
+                    digest(F.array_join(F.col("children.digest"), "")).alias("digest")))
 
 
-def grow(leaves: DataFrame, group: str, kept: list[str]) -> list[DataFrame]:
-    """All levels above the leaves, lowest first; a group is in them up to the node that covers it whole."""
+def grow(leaves: DataFrame, group: str) -> list[DataFrame]:
+    """All levels from the leaves up; a group is in them up to the node that covers it whole, which may be its only leaf."""
     largest = leaves.agg(F.max("size")).first()[0] or 0
-    levels = [parents(leaves, group, 1, kept).checkpoint(eager=True)]
-    while FANOUT ** len(levels) < largest:
+    levels = [leaves.withColumn("hi", F.col("lo") + 1)]
+    while FANOUT ** (len(levels) - 1) < largest:
         open_nodes = levels[-1].where(F.col("hi") - F.col("lo") < F.col("size"))
-        levels.append(parents(open_nodes, group, len(levels) + 1, []).checkpoint(eager=True))
+        levels.append(parents(open_nodes, group, len(levels)).checkpoint(eager=True))
     return levels
 
 
@@ -83,12 +81,12 @@ def step(children: Column, lo: Column) -> Column:
 
 
 def with_paths(levels: list[DataFrame], group: str, tops: DataFrame) -> DataFrame:
-    """The lowest level with ``path``, the steps from each node to the root, and all else that ``tops`` has by group."""
+    """The leaves with ``path``, the steps from each to the root, and all else that ``tops`` has by group."""
     carried = [c for c in tops.columns if c not in (group, "path")]
     tops = tops.select(F.col(group).alias("_group_"), "path", *carried)
     found = None
-    for level in range(len(levels), 0, -1):
-        nodes = levels[level - 1]
+    for level in reversed(range(len(levels))):
+        nodes = levels[level]
         whole = F.col("hi") - F.col("lo") == F.col("size")
         placed = nodes.where(whole).join(tops, F.col(group).eqNullSafe(F.col("_group_"))).drop("_group_")
         if found is not None:
@@ -114,37 +112,26 @@ def verify_rows(rows: DataFrame, group: str, key: str) -> DataFrame:
     """Prove every row against the manifest of all rows.
 
     ``rows`` has the ``group`` and ``key`` columns, ``digest`` (the row as recorded) and ``found`` (the row as it is
-    now).  Returns the key, ``leaf``, ``subroot`` (of the group), ``root``, ``proof_sha256`` (of the siblings' digests from the leaf
-    to the root), ``folded_root`` (what the found row leads to) and ``verified``.  Rows with equal keys are ordered by
-    digest.  An empty table has no root and gives no rows.
+    now).  Every row, changed or not, is folded with its siblings up to a root.  Returns the key, ``leaf``, ``subroot``
+    (of the group), ``root``, ``proof_sha256`` (of the siblings' digests from the leaf to the root), ``folded_root`` (what
+    the found row leads to) and ``verified``.  Rows with equal keys are ordered by digest.  An empty table has no root
+    and gives no rows.
     """
     checkpoint_root(rows.sparkSession)
     # Sorting samples its input first; a checkpoint keeps it from hashing all texts again for that.
     rows = rows.select(F.col(group).alias("_tree_"), F.col(key).alias("_key_"), "digest",
                        F.when(F.col("found") != F.col("digest"), F.col("found")).alias("found")).checkpoint(eager=True)
-    levels = grow(leaves_in_order(rows, "_tree_", ["_key_", "digest"]), "_tree_", ["_key_", "found"])
+    levels = grow(leaves_in_order(rows, "_tree_", ["_key_", "digest"]), "_tree_")
 
-    subroots = levels[0].where("hi - lo = size").select("_tree_", "digest")
-    for level in levels[1:]:
-        subroots = subroots.unionByName(level.where("hi - lo = size").select("_tree_", "digest"))
-    subroots = leaves_in_order(subroots.withColumn("_all_", F.lit(0)), "_all_", ["_tree_"])
-    upper = grow(subroots, "_all_", ["_tree_"])
+    whole = [level.where("hi - lo = size").select("_tree_", "digest") for level in levels]
+    upper = grow(leaves_in_order(reduce(DataFrame.unionByName, whole).withColumn("_all_", F.lit(0)), "_all_", ["_tree_"]), "_all_")
     root = upper[-1].select("_all_", F.array().cast("array<struct<before:string,after:string>>").alias("path"),
                             F.col("digest").alias("root"))
-
-    def leaf_rows(lowest: DataFrame, *columns: Column) -> DataFrame:
-        leaf = F.col("leaf")
-        own = F.when(F.col("size") > 1, F.array(step(F.col("children"), leaf["lo"]))).otherwise(
-            F.array().cast("array<struct<before:string,after:string>>"))
-        return (lowest.withColumn("leaf", F.explode("children")).withColumn("path", F.concat(own, "path")).select(*columns))
-
-    tops = leaf_rows(with_paths(upper, "_all_", root), F.col("leaf._tree_"), F.col("path"),
-                     F.col("leaf.digest").alias("subroot"), F.col("root"))
-    proven = leaf_rows(
-        with_paths(levels, "_tree_", tops), F.col("leaf._key_").alias(key), F.col("leaf.digest").alias("leaf"), F.col("subroot"),
-        F.col("root"),
+    tops = with_paths(upper, "_all_", root).select("_tree_", "path", F.col("digest").alias("subroot"), "root")
+    proven = with_paths(levels, "_tree_", tops).select(
+        F.col("_key_").alias(key), F.col("digest").alias("leaf"), "subroot", "root",
         digest(F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")).alias("proof_sha256"),
-        F.when(F.col("leaf.found").isNull(), F.col("root")).otherwise(fold(F.col("leaf.found"), F.col("path"))).alias("folded_root"))
+        fold(F.coalesce("found", "digest"), F.col("path")).alias("folded_root"))
     return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 

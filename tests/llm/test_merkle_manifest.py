@@ -76,3 +76,10 @@ def test_a_single_row_is_its_own_root(spark):
 
 def test_no_rows(spark):
     assert proofs(spark, []) == Counter()
+
+
+def test_unchanged_rows_are_folded_too(spark, monkeypatch):
+    """With a fold that goes wrong, no row may pass as verified."""
+    monkeypatch.setattr(manifest, "fold", lambda start, path: F.concat(start, F.lit("?")))
+    df = spark.createDataFrame([(i, "s", "en", 1, "x", "x") for i in range(20)], SCHEMA)
+    assert [r["verified"] for r in manifest.verify_documents(df).collect()] == [False] * 20

@@ -29,14 +29,21 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.operators.graph import component_roots
 from tessera.session import checkpoint_root, job_dir
 from tessera.sources.tables import read_table
 
-# Shingles multiplied in one task: about 100 bytes of memory each at the peak.
+# Shingles multiplied in one task: about 60 bytes of memory each at the peak.
 BLOCK_SHINGLES = 1_000_000
+# Shingles whose parts are matched in one task.  Parts have 32 bits inside a bucket, so larger buckets
+# bring together more sets by chance.
+BUCKET_SHINGLES = 500_000
+# The bits of a set key that travel with its parts.
+TAG_BITS = 0xFFFFFFFF
+# Up to so many compared rows are sent to all tasks, which spares the texts of all others a shuffle.
+BROADCAST_ROWS = 2_000_000
 # Word hashes kept in a task (about 150 bytes each), and documents whose shingles it holds at once.
 MAX_CACHED_WORDS = 100_000
 DOCS_AT_ONCE = 1_000
@@ -176,8 +183,17 @@ def frequent_shingles(docs: DataFrame, n_docs: int, words: int) -> np.ndarray:
     return np.sort(often.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def set_parts(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Rows ``(part, set_key)`` for the parts of every different set; a task gives those of equal texts once."""
+def set_tag(set_key: Column) -> Column:
+    """The low bits of a set key.  Sets that share a tag by chance are compared once more, which changes no result."""
+    return set_key.bitwiseAND(F.lit(TAG_BITS))
+
+
+def set_parts(docs: DataFrame, words: int, percent: int, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """Rows ``(bucket, packed)`` with the parts of every different set; a task gives those of equal texts once.
+
+    Nearly all parts occur once in the corpus, so they travel packed, eight bytes each: 32 bits of the part's key
+    and the 32 bits of its set's tag.
+    """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
@@ -190,12 +206,33 @@ def set_parts(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -
                     seen.add(key)
                     keys.append(key)
                     parts.append(part_keys(grams, percent, frequent))
-            owner = np.repeat(np.array(keys, np.uint64), [len(p) for p in parts[1:]])
+            tags = np.repeat(np.array(keys, np.uint64) & np.uint64(TAG_BITS), [len(p) for p in parts[1:]])
+            flat = np.concatenate(parts)
+            bucket = ((flat & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            packed = ((flat & np.uint64(0xFFFFFFFF00000000)) | tags)[order]
+            filled, starts = np.unique(bucket[order], return_index=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(parts).view(np.int64)), pa.array(owner.view(np.int64))],
-                names=["part", "set_key"])
+                [pa.array(filled, pa.int32()), pa.array([p.tobytes() for p in np.split(packed, starts[1:])][:len(filled)], pa.binary())],
+                names=["bucket", "packed"])
+
+    return docs.where("doc_id IS NOT NULL").select("text").mapInArrow(compute, "bucket int, packed binary")
+
+
+def part_links(parts: DataFrame) -> DataFrame:
+    """Links ``(hi, lo)`` between the tags of sets that share a part: each to the part's smallest tag."""
+
+    def match(bucket: pd.DataFrame) -> pd.DataFrame:
+        pairs = np.frombuffer(b"".join(bucket["packed"]), np.uint64).copy()
+        pairs.sort()
+        part, tag = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
+        starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        smallest = np.repeat(tag[starts], np.diff(np.append(starts, len(part))))
+        links = np.unique((tag << np.uint64(32) | smallest)[tag > smallest])
+        return pd.DataFrame({"hi": (links >> np.uint64(32)).astype(np.int64),
+                             "lo": (links & np.uint64(0xFFFFFFFF)).astype(np.int64)})
 
-    return docs.where("doc_id IS NOT NULL").select("text").mapInArrow(compute, "part bigint, set_key bigint")
+    return parts.groupBy("bucket").applyInPandas(match, "hi bigint, lo bigint")
 
 
 def linked_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -206,8 +243,13 @@ def linked_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     flat = np.concatenate(sets)
-    _, column, count = np.unique(flat, return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(flat)
+    new = np.concatenate([[True], np.diff(flat[order]) != 0])
+    column = np.empty(len(flat), np.int32)
+    column[order] = np.cumsum(new, dtype=np.int32) - 1
+    del flat, order, new
+    count = np.bincount(column)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     shared = count[column] > 1
     column, owner = column[shared], owner[shared]
     row_ends = np.searchsorted(owner, np.arange(len(sets) + 1))
@@ -279,22 +321,25 @@ def linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sets = usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("first")).select(
         "set_key", "first.doc_id", "first.n_shingles")
 
-    # Rows that share a part are chained to the part's smallest key.
+    # Sets that share a part, directly or through others, form a block.
     frequent = frequent_shingles(docs, features.count(), words)
-    together = set_parts(docs, words, percent, frequent).withColumn("lo", F.first("set_key").over(Window.partitionBy("part").orderBy("set_key")))
-    blocks = component_roots(together.where("set_key > lo").select(F.col("set_key").alias("hi"), "lo"))
-    inside = blocks.select(F.col("node").alias("set_key"), F.col("root").alias("block"))
-    inside = inside.unionByName(inside.select(F.col("block").alias("set_key"), "block").distinct()).join(sets, "set_key")
+    buckets = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
+    blocks = component_roots(part_links(set_parts(docs, words, percent, frequent, buckets)))
+    inside = (sets.withColumn("tag", set_tag(F.col("set_key"))).join(blocks.withColumnRenamed("node", "tag"), "tag", "left")
+              .select("set_key", "doc_id", "n_shingles", F.coalesce("root", "tag").alias("block")))
 
     # Chunks of large blocks: each row goes to every pair of chunks that holds its own.
-    sized = inside.groupBy("block").agg(F.ceil(2 * F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("n"))
+    sized = inside.groupBy("block").agg(
+        F.ceil(2 * F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("n"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     chunks = F.when(F.col("n") <= 2, F.lit(1)).otherwise(F.col("n"))
     dealt = (inside.join(sized, "block").withColumn("chunks", chunks)
              .withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("chunks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)))
              .where("chunks = 1 OR own <> other")
              .select("doc_id", "set_key", "block", F.least("own", "other").alias("left"),
-                     F.greatest("own", "other").alias("right")))
+                     F.greatest("own", "other").alias("right"))).checkpoint(eager=True)
+    if dealt.count() <= BROADCAST_ROWS:
+        dealt = F.broadcast(dealt)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(dealt, "doc_id")
     roots = component_roots(multiply_blocks(texts, words, percent))
 

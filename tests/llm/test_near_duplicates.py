@@ -107,3 +107,21 @@ def test_one_document_of_each_component_stays(spark):
     kept = near.keep_one_per_component(df)
     assert kept.columns == df.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [4, 8, 9]
+
+
+def test_parts_travel_in_eight_bytes_each(spark):
+    texts = varied_texts(7)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    none = np.empty(0, np.uint64)
+    packed = near.set_parts(df.coalesce(1), 5, 80, none, buckets=3).collect()
+    sets = {near.shingle_set(t, 5, near.WordHashes()).tobytes() for t in texts}
+    parts = sum(len(near.part_keys(np.frombuffer(s, np.uint64), 80, none)) for s in sets)
+    assert sum(len(r["packed"]) for r in packed) == 8 * parts
+    assert {r["bucket"] for r in packed} == {0, 1, 2}
+
+
+def test_sets_whose_tags_agree_by_chance_stay_apart_or_linked_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(near, "TAG_BITS", 7)
+    rows = list(enumerate(varied_texts(8)))
+    got = near.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 90).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == by_hand(rows, 3, 90)

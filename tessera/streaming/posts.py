@@ -65,9 +65,10 @@ def windows_from_panes(panes: DataFrame, length_seconds: int = 300, slide_second
     windows with one count each, and every run is exploded straight into its
     output rows, so the output is never aggregated or shuffled.
 
-    The running sums are taken per tag and time bucket (``bucket_seconds``, at
-    least twice the window length), with the sum of all earlier buckets carried
-    in, so one heavily used tag still spreads over many tasks.
+    The running sums are taken per tag and time bucket of window starts (``bucket_seconds``, at
+    least twice the window length), so one heavily used tag still spreads over many tasks.  A pane goes
+    to each bucket that has windows with it, and its change points are held to the bucket's bounds;
+    buckets need nothing from each other, and the panes are shuffled once.
     """
     if length_seconds % slide_seconds:
         raise ValueError("window length must be a whole number of slides")
@@ -75,29 +76,25 @@ def windows_from_panes(panes: DataFrame, length_seconds: int = 300, slide_second
     slide_us = slide_seconds * 1_000_000
     width = max(bucket_seconds // slide_seconds, 2 * n)
     keys = [*by, "hashtag"]
+
+    def bucket_of(window: Column) -> Column:
+        return F.floor(window / F.lit(width))
+
     pane = F.expr(f"unix_micros(pane_start) div {slide_us}")
-    changes = panes.select(*keys, F.inline(F.array(
-        F.struct((pane - n + 1).alias("e"), F.col("count").alias("d")),
-        F.struct((pane + 1).alias("e"), (-F.col("count")).alias("d")))))
-    changes = (changes.groupBy(*keys, "e").agg(F.sum("d").alias("d"))
-               .withColumn("bucket", F.expr(f"e div {width}")))
-    buckets = changes.groupBy(*keys, "bucket").agg(F.sum("d").alias("bd"), F.min("e").alias("first_e"))
-    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("carry", F.coalesce(F.sum("bd").over(earlier), F.lit(0)))
-    inside = Window.partitionBy(*keys, "bucket").orderBy("e")
-    runs = (changes.join(buckets.select(*keys, "bucket", "carry"), [*keys, "bucket"])
-            .select(*keys, F.col("e").alias("start"),
-                    F.coalesce(F.lead("e").over(inside), (F.col("bucket") + 1) * width).alias("stop"),
-                    (F.col("carry") + F.sum("d").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-                    .alias("level")))
-    # Windows from a bucket's start up to its first change point keep the carried count.
-    heads = buckets.select(*keys, (F.col("bucket") * width).alias("start"), F.col("first_e").alias("stop"),
-                           F.col("carry").alias("level"))
-    runs = runs.unionByName(heads).where((F.col("level") > 0) & (F.col("stop") > F.col("start")))
-    # The runs are few and the window rows many, so the partition count is fixed here rather than
+    # The panes are few and the window rows many, so the partition count is fixed here rather than
     # left to adaptive coalescing, which would put all generated rows in one task.
     parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (runs.repartition(parts, *keys, F.expr(f"start div {width}"))
+    placed = (panes.select(*keys, pane.alias("pane"), "count", F.explode(F.sequence(bucket_of(pane - n + 1), bucket_of(pane))).alias("bucket"))
+              .repartition(parts, *keys, "bucket"))
+    first, end = F.col("bucket") * width, (F.col("bucket") + 1) * width
+    changes = placed.select(*keys, "bucket", F.inline(F.array(
+        F.struct(F.greatest(F.col("pane") - n + 1, first).alias("e"), F.col("count").alias("d")),
+        F.struct(F.least(F.col("pane") + 1, end).alias("e"), (-F.col("count")).alias("d")))))
+    # Of several changes at one place the last has their whole sum; the others start runs without windows.
+    inside = Window.partitionBy(*keys, "bucket").orderBy("e")
+    runs = changes.select(*keys, F.col("e").alias("start"), F.coalesce(F.lead("e").over(inside), end).alias("stop"),
+                          F.sum("d").over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("level"))
+    rows = (runs.where((F.col("level") > 0) & (F.col("stop") > F.col("start")))
             .select(*keys, F.explode(F.sequence("start", F.col("stop") - 1)).alias("_w_"), "level"))
     start_us = F.col("_w_") * F.lit(slide_us)
     return rows.select(F.timestamp_micros(start_us).alias("window_start"),

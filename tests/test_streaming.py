@@ -1,6 +1,7 @@
 """Stream jobs give the batch result, also across a restart, with late and replayed rows."""
 
 import datetime as dt
+from collections import Counter
 
 from tessera.plans.posts import sliding_counts_job
 from tessera.plans.sensors import minute_stats_job
@@ -54,6 +55,23 @@ def test_sliding_counts_stream_equals_batch_across_restart(spark):
     assert [(r.rank, r.hashtag) for r in top] == [(1, "#a"), (2, "#")]
 
 
+def test_windows_come_from_one_shuffle_of_the_panes(spark):
+    """Made-up panes on both sides of bucket bounds, before 1970 too; each window is the sum of its panes."""
+    seconds = {"a": [-601, -600, -299, -1, 0, 1, 299, 300, 599, 600, 601, 899, 5000], "b": [600], None: [0]}
+    rows = [(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s), country, "#t", i + 1)
+            for country, at in seconds.items() for i, s in enumerate(at)]
+    panes = spark.createDataFrame(rows, "pane_start timestamp, country string, hashtag string, count bigint").coalesce(1)
+    windows = feed.windows_from_panes(panes, by=("country",))
+    want = Counter()
+    for country, at in seconds.items():
+        for i, s in enumerate(at):
+            for start in range(s - 299, s + 1):
+                want[country, start] += i + 1
+    got = windows.selectExpr("country", "unix_seconds(window_start)", "count", "unix_seconds(window_end)").collect()
+    assert sorted(map(str, ((r[0], r[1], r[2], r[3]) for r in got))) == sorted(str((c, s, n, s + 300)) for (c, s), n in want.items())
+    assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_word_counts_and_length_stats_stream_equal_batch(spark):
     rows = made_up_posts()
     folder = write_files(spark, rows)

@@ -36,8 +36,8 @@ LONGEST_WORD = 1_000
 # into a weight; the exponent sharpens the choice towards few, frequent pieces.
 SHARPNESS = 2.0
 RANK_OFFSET = 10.0
-# Texts are sampled in groups of about this many characters.
-GROUP_CHARS = 500_000
+# Texts are sampled in groups of about this many characters.  A group's lattices take about 200 bytes for each.
+GROUP_CHARS = 100_000
 HASH_BASE = 0x9E3779B97F4A7C15
 FILTER_BITS = 22
 

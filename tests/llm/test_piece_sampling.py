@@ -3,9 +3,11 @@
 import itertools
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +94,17 @@ def test_copies_in_a_row_are_cut_differently(spark, model):
     df = spark.createDataFrame([(1, "some longer words to be cut in many ways " * 9)] * 3, "doc_id bigint, text string").coalesce(1)
     cuts = [[tuple(r["pieces"]) for r in sampling.encode(df, model).collect()] for _ in range(2)]
     assert cuts[0] == cuts[1] and len(set(cuts[0])) == 3
+
+
+def test_sampling_many_different_words_takes_little_memory(model):
+    """Made-up texts without repeated words, so that every word needs a lattice of its own."""
+    vocabulary = sampling.load(model)
+    texts = [" ".join(f"{sampling.text_hash(f'{i} {j}'):x}" for j in range(100)) for i in range(400)]
+    tracemalloc.start()
+    try:
+        for first, end in sampling.groups(pa.array(texts)):
+            sampling.sample_texts(vocabulary, texts[first:end], np.arange(first, end, dtype=np.uint64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50_000_000

@@ -275,6 +275,41 @@ def groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
     yield first, len(texts)
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], model: bytes, key: str, name: str) -> Iterator[pa.RecordBatch]:
+    """Batches of ``key, text, name`` from batches that have the rows' ``_key`` besides key and text."""
+    vocabulary = load(model)
+    last, copies = None, 0
+    for whole in batches:
+        keys = whole.column("_key").to_numpy().view(np.uint64).copy()
+        for i, value in enumerate(keys.tolist()):
+            copies, last = copies + 1 if value == last else 0, value
+            if copies:
+                keys[i] = text_hash(f"{value} {copies}")
+        for first, end in groups(whole.column("text")) if len(whole) else ():
+            batch = whole.slice(first, end - first)
+            texts = batch.column("text")
+            ids, ends = sample_texts(vocabulary, texts.to_pylist(), keys[first:end])
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], ends]).astype(np.int32), mask=None),
+                pa.array(ids.astype(np.int32)))
+            lists = pa.compute.if_else(texts.is_valid(), lists, pa.scalar(None, lists.type))
+            yield pa.RecordBatch.from_arrays([batch.column(key), texts, lists], names=[key, "text", name])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], model: bytes, pieces: str, name: str) -> Iterator[pa.RecordBatch]:
+    """The batches with the text of their piece ids in the new last column ``name``."""
+    vocabulary = load(model)
+    for batch in batches:
+        texts = [vocabulary.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None
+                 for ids in batch.column(pieces)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                         names=[*batch.schema.names, name])
+
+
+def with_keys(docs: DataFrame, key: str, seed: int) -> DataFrame:
+    return docs.select(key, "text", F.xxhash64(key, F.lit(seed)).alias("_key"))
+
+
 def encode(docs: DataFrame, model: bytes, key: str = "doc_id", seed: int = 0, name: str = "pieces") -> DataFrame:
     """``key``, ``text`` and the sampled piece ids ``name`` of every row of ``docs``.
 
@@ -282,44 +317,17 @@ def encode(docs: DataFrame, model: bytes, key: str = "doc_id", seed: int = 0, na
     in different ways, so that a repeated document teaches more.  A null text gives null, an
     empty one an empty list.  ``model`` is the content of a SentencePiece model file.
     """
-    seeded = docs.select(key, "text", F.xxhash64(key, F.lit(seed)).alias("_key"))
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load(model)
-        last, copies = None, 0
-        for whole in batches:
-            keys = whole.column("_key").to_numpy().view(np.uint64).copy()
-            for i, value in enumerate(keys.tolist()):
-                copies, last = copies + 1 if value == last else 0, value
-                if copies:
-                    keys[i] = text_hash(f"{value} {copies}")
-            for first, end in groups(whole.column("text")) if len(whole) else ():
-                batch = whole.slice(first, end - first)
-                texts = batch.column("text")
-                ids, ends = sample_texts(vocabulary, texts.to_pylist(), keys[first:end])
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], ends]).astype(np.int32), mask=None),
-                    pa.array(ids.astype(np.int32)))
-                lists = pa.compute.if_else(texts.is_valid(), lists, pa.scalar(None, lists.type))
-                yield pa.RecordBatch.from_arrays([batch.column(key), texts, lists], names=[key, "text", name])
-
-    return seeded.mapInArrow(sample, f"`{key}` {docs.schema[key].dataType.simpleString()}, text string, `{name}` array<int>")
+    return with_keys(docs, key, seed).mapInArrow(
+        lambda batches: encode_batches(batches, model, key, name),
+        f"`{key}` {docs.schema[key].dataType.simpleString()}, text string, `{name}` array<int>")
 
 
 def decode(encoded: DataFrame, model: bytes, pieces: str = "pieces", name: str = "decoded") -> DataFrame:
     """``encoded`` with the text of its piece ids in the new last column ``name``; null for null."""
     fields = [f for f in encoded.schema.fields if f.name != name]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{name}` string"
-
-    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load(model)
-        for batch in batches:
-            texts = [vocabulary.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None
-                     for ids in batch.column(pieces)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names, name])
-
-    return encoded.select(*[f"`{f.name}`" for f in fields]).mapInArrow(restore, schema)
+    return encoded.select(*[f"`{f.name}`" for f in fields]).mapInArrow(
+        lambda batches: decode_batches(batches, model, pieces, name), schema)
 
 
 def read_model(folder: str | None = None) -> bytes:
@@ -334,9 +342,17 @@ def sample_documents(docs: DataFrame, tokenizer_dir: str | None = None, seed: in
     ``restored`` says whether decoding the pieces gives back the text (null without a text).
     """
     model = read_model(tokenizer_dir)
-    both = decode(encode(docs, model, seed=seed), model)
-    return both.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                       (F.col("decoded") == F.col("text")).alias("restored"))
+
+    # As two steps of Spark, encoding and decoding would hold two Python processes per task, each with the vocabulary.
+    def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in decode_batches(encode_batches(batches, model, "doc_id", "pieces"), model, "pieces", "decoded"):
+            restored = pa.compute.equal(batch.column("decoded"), batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("pieces"), restored],
+                                             names=["doc_id", "pieces", "restored"])
+
+    both = with_keys(docs, "doc_id", seed).mapInArrow(
+        encode_and_decode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, pieces array<int>, restored boolean")
+    return both.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "restored")
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:

@@ -57,6 +57,16 @@ def test_round_trip_and_repeatable_rows(spark, model):
     assert sampling.sample_documents(df.limit(0)).count() == 0
 
 
+def test_documents_are_cut_and_restored_in_one_python_step(spark, model, capsys):
+    df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string")
+    got = sampling.sample_documents(df)
+    got.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    want = {r["doc_id"]: (r["pieces"], None if r["text"] is None else r["decoded"] == r["text"])
+            for r in sampling.decode(sampling.encode(df, model), model).collect()}
+    assert {r["doc_id"]: (r["pieces"], r["restored"]) for r in got.collect()} == want
+
+
 def test_rows_do_not_depend_on_their_neighbours(model):
     vocabulary = sampling.Vocabulary(model)
     texts = ["some words here", None, "and others there", "some more words", ""] * 20

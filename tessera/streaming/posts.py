Rank the windows of post_monitor_job where their rows are made

Symptom: post_monitor_job spent most of its time on the top ten of every second, and shuffled 636 MB for 0.04 GB of input.
Evidence: 53.8 million window rows were sorted, shuffled and sorted again (582 MB), to keep 6 million of them.
Fix: Shuffle the runs of windows by the minute, leave out hashtags that ten others beat all through that minute, and make and rank the window rows in place.
Effect: at 1 GB of input CPU 1105 -> 680 s, shuffle 5.25 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 10.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 148 MB; at 6 GB of input CPU 3393 -> 1992 s, shuffle 15.26 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 71.67 -> 71.29 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 411 -> 336 MB; with hot keys, at 1 GB of input CPU 1234 -> 653 s, shuffle 5.25 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 10.49 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 148 MB.

@@ -55,7 +55,7 @@ def pane_counts(posts: DataFrame, slide_seconds: int = 1, lateness: str | None =
 
 
 def windows_from_panes(panes: DataFrame, length_seconds: int = 300, slide_seconds: int = 1,
-                       by: tuple[str, ...] = (), bucket_seconds: int = 600) -> DataFrame:
+                       by: tuple[str, ...] = (), bucket_seconds: int = 600, top: int | None = None) -> DataFrame:
     """Sliding-window counts from pane counts, without summing overlapping windows.
 
     Windows of ``length_seconds`` start at every multiple of ``slide_seconds``.
@@ -69,6 +69,10 @@ def windows_from_panes(panes: DataFrame, length_seconds: int = 300, slide_second
     least twice the window length), so one heavily used tag still spreads over many tasks.  A pane goes
     to each bucket that has windows with it, and its change points are held to the bucket's bounds;
     buckets need nothing from each other, and the panes are shuffled once.
+
+    With ``top`` only counts that can be among the ``top`` largest of their window come out.  All rows of the windows that
+    start in one minute are then in one partition, and a column ``slot`` numbers these; what is shuffled for it are the
+    runs, which are far fewer than the rows made of them.
     """
     if length_seconds % slide_seconds:
         raise ValueError("window length must be a whole number of slides")
@@ -94,18 +98,41 @@ def windows_from_panes(panes: DataFrame, length_seconds: int = 300, slide_second
     inside = Window.partitionBy(*keys, "bucket").orderBy("e")
     runs = changes.select(*keys, F.col("e").alias("start"), F.coalesce(F.lead("e").over(inside), end).alias("stop"),
                           F.sum("d").over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("level"))
-    rows = (runs.where((F.col("level") > 0) & (F.col("stop") > F.col("start")))
-            .select(*keys, F.explode(F.sequence("start", F.col("stop") - 1)).alias("_w_"), "level"))
+    runs = runs.where((F.col("level") > 0) & (F.col("stop") > F.col("start")))
+    slot = ["slot"] if top else []
+    if top:
+        runs = leading_runs(runs, top, max(60 // slide_seconds, 1), parts)
+    rows = runs.select(*slot, *keys, F.explode(F.sequence("start", F.col("stop") - 1)).alias("_w_"), "level")
     start_us = F.col("_w_") * F.lit(slide_us)
-    return rows.select(F.timestamp_micros(start_us).alias("window_start"),
+    return rows.select(*slot, F.timestamp_micros(start_us).alias("window_start"),
                        F.timestamp_micros(start_us + F.lit(length_seconds * 1_000_000)).alias("window_end"),
                        *by, "hashtag", F.col("level").cast("bigint").alias("count"))
 
 
+def leading_runs(runs: DataFrame, k: int, slides: int, parts: int) -> DataFrame:
+    """Runs of windows cut at slots of ``slides`` windows, without the hashtags that are never among a slot's ``k`` first.
+
+    A hashtag is never among them if ``k`` others have a higher count in all windows of the slot than it has in any.
+    """
+    slots = F.sequence(F.floor(F.col("start") / slides), F.floor((F.col("stop") - 1) / slides))
+    cut = runs.select("*", F.explode(slots).alias("slot")).repartition(parts, "slot").withColumns({
+        "start": F.greatest("start", F.col("slot") * slides), "stop": F.least("stop", (F.col("slot") + 1) * slides)})
+    tag = Window.partitionBy("slot", "hashtag")
+    everywhere = F.sum(F.col("stop") - F.col("start")).over(tag) == slides
+    levels = cut.withColumns({"least": F.when(everywhere, F.min("level").over(tag)).otherwise(0), "most": F.max("level").over(tag),
+                              "nth": F.row_number().over(tag.orderBy("start"))})
+    by_least = Window.partitionBy("slot").orderBy(F.desc("least")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kth = F.nth_value(F.when(F.col("nth") == 1, F.col("least")), k, ignoreNulls=True).over(by_least)
+    return levels.withColumn("kth", F.coalesce(kth, F.lit(0))).where("most >= kth").select(*runs.columns, "slot")
+
+
 def top_windows_from_panes(panes: DataFrame, k: int = 10, length_seconds: int = 300,
                            slide_seconds: int = 1) -> DataFrame:
-    """The ``k`` most frequent hashtags of every sliding window, straight from pane counts."""
-    return top_per_window(windows_from_panes(panes, length_seconds, slide_seconds), k)
+    """The ``k`` most frequent hashtags of every sliding window, straight from pane counts.
+
+    Windows are brought together by the minute before their rows are made, so these are ranked where they arise.
+    """
+    return top_per_window(windows_from_panes(panes, length_seconds, slide_seconds, top=k), k, within=("slot",))
 
 
 def sliding_hashtag_counts(posts: DataFrame, length_seconds: int = 300, slide_seconds: int = 1,
@@ -114,12 +141,13 @@ def sliding_hashtag_counts(posts: DataFrame, length_seconds: int = 300, slide_se
     return windows_from_panes(pane_counts(posts, slide_seconds, by=by), length_seconds, slide_seconds, by)
 
 
-def top_per_window(counts: DataFrame, k: int = 10) -> DataFrame:
+def top_per_window(counts: DataFrame, k: int = 10, within: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` most frequent hashtags per window, ties broken by hashtag (binary order).
 
-    Spark applies the rank limit in every task before it brings the windows together.
+    Spark applies the rank limit in every task before it brings the windows together.  It leaves them where they are
+    if they are partitioned by the columns ``within``, of which every window has one value.
     """
-    w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("hashtag").asc())
+    w = Window.partitionBy("window_start", *within).orderBy(F.col("count").desc(), F.col("hashtag").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("window_start", "window_end", "rank", "hashtag", "count"))
 

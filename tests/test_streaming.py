@@ -72,6 +72,20 @@ def test_windows_come_from_one_shuffle_of_the_panes(spark):
     assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_top_windows_are_ranked_where_their_rows_are_made(spark):
+    """Made-up tags: steady ones, ties, one that leads for a few windows only, and moments with fewer than the asked for."""
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(epoch + dt.timedelta(seconds=s), f"#{i:02}", 1 + i // 4) for i in range(12) for s in range(-400 + i, 900, 40 + i)]
+    rows += [(epoch + dt.timedelta(seconds=200), "#peak", 500), (epoch + dt.timedelta(seconds=5000), "#alone", 1)]
+    panes = spark.createDataFrame(rows, "pane_start timestamp, hashtag string, count bigint").coalesce(1)
+    for k in (1, 3, 20):
+        top = feed.top_windows_from_panes(panes, k)
+        # The panes and the runs of windows are shuffled, but not the rows of every window.
+        assert top._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+        assert rows_of(top) == rows_of(feed.top_per_window(feed.windows_from_panes(panes), k))
+    assert feed.windows_from_panes(panes, top=3).count() < feed.windows_from_panes(panes).count()
+
+
 def test_word_counts_and_length_stats_stream_equal_batch(spark):
     rows = made_up_posts()
     folder = write_files(spark, rows)

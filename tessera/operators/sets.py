@@ -59,9 +59,13 @@ def verify_tables(actual: DataFrame, expected: DataFrame, multiset: bool = False
         raise ValueError(f"column names differ: {sorted(actual.columns)} vs {sorted(expected.columns)}")
     cols = actual.columns
     act, exp = unequal_rows(actual.select(*cols), expected.select(*cols))
-    diff = (lambda x, y: x.exceptAll(y)) if multiset else (lambda x, y: x.subtract(y))
-    return (diff(act, exp).select(F.lit("actual").alias("_side_"), *cols)
-            .unionByName(diff(exp, act).select(F.lit("expected").alias("_side_"), *cols)))
+    if multiset:
+        return (act.exceptAll(exp).select(F.lit("actual").alias("_side_"), *cols)
+                .unionByName(exp.exceptAll(act).select(F.lit("expected").alias("_side_"), *cols)))
+    # One aggregate finds the extra rows of both sides, and repeats are merged before they are shuffled.
+    tagged = [df.select(F.lit(side).alias("_side_"), *cols) for side, df in (("actual", act), ("expected", exp))]
+    sides = tagged[0].unionByName(tagged[1]).groupBy(*cols).agg(F.min("_side_").alias("_side_"), F.max("_side_").alias("_last_"))
+    return sides.where("_side_ = _last_").select("_side_", *cols)
 
 
 def verification_report(diff: DataFrame) -> dict:

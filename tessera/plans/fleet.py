@@ -48,9 +48,9 @@ def recon_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.matched_pairs(*_sides(spark, root), SPEC)
 
 
-def recon_stacked(spark: SparkSession, root: str) -> DataFrame:
+def recon_stacked(spark: SparkSession, root: str, sort: bool = True) -> DataFrame:
     """Matched pairs as two rows each (Legacy first), sorted by key, for review."""
-    return reconcile.stacked_pairs(*_sides(spark, root), SPEC)
+    return reconcile.stacked_pairs(*_sides(spark, root), SPEC, sort)
 
 
 def summary_queries(store_table: str, run_id: str, bus_dt: str, n_keys: int = len(KEYS)) -> dict[str, str]:
@@ -177,7 +177,7 @@ def recon_control_job(spark: SparkSession, root: str) -> DataFrame:
     The report is stored as a table, and the extra rows of each check that could compare its tables beside it.
     """
     legacy, mart = _sides(spark, root)
-    stacked = recon_stacked(spark, root)
+    stacked = recon_stacked(spark, root, sort=False)
 
     def accounted(only: DataFrame, source: str) -> DataFrame:
         return only.unionByName(stacked.where(F.col("_source_table_") == source).drop("_source_table_", "mismatch"))

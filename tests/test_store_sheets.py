@@ -90,6 +90,17 @@ def test_typed_cells_and_roster_rows(spark):
     assert rows == [(3, 7, "Ann", None), (5, None, None, 55.5)]
 
 
+def test_verify_tables_merges_repeats_before_one_shuffle(spark):
+    nan = float("nan")
+    a = spark.createDataFrame([(1, nan), (1, nan), (None, None), (2, 0.0), (3, 1.0), (3, 1.0)], "k int, v double")
+    b = spark.createDataFrame([(1.0, 4), (nan, 1), (None, None), (-0.0, 2), (None, 5), (None, 5)], "v double, k int")
+    diff = verify_tables(a, b)
+    plan = diff._jdf.queryExecution().executedPlan().toString()
+    # The other exchanges find the groups of rows that may differ.
+    assert plan.count("Exchange hashpartitioning(k#") == 1 and "LeftAnti" not in plan
+    assert sorted(map(tuple, diff.collect())) == [("actual", 3, 1.0), ("expected", 4, 1.0), ("expected", 5, None)]
+
+
 def test_verify_tables_and_union_many(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "n int, s string")
     b = spark.createDataFrame([("x", 1), (None, 3)], "s string, n int")
